@@ -24,6 +24,7 @@ session apart (one per environment or per test run).
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -76,6 +77,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.db_prefix = db_prefix.lower()
+        self._databases: set[str] = set()
 
     # -- names -------------------------------------------------------------
     @property
@@ -107,8 +109,10 @@ class Warehouse:
         declared ones, :class:`SchemaConflict` is raised.
         """
         db = self.database(dataset)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} "
-                       f"LOCATION '{self.root}/catalog/{db}'")
+        if db not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} "
+                           f"LOCATION '{self.root}/catalog/{db}'")
+            self._databases.add(db)
         if self.exists(dataset, table):
             found = self.columns_of(dataset, table)
             if [(n.lower(), t) for n, t in found.columns] != [(n.lower(), t) for n, t in schema.columns]:
@@ -150,10 +154,20 @@ class Warehouse:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         writer.partitionBy("dataset", "table_name", "commit_id").parquet(self.data_root)
         written = observation.addresses()
-        for dataset, table in written:
+
+        def publish(address):
             if create:
-                self.create_table(dataset, table, schema)
-            self.register_commit(dataset, table, commit_id)
+                self.create_table(address[0], address[1], schema)
+            self.register_commit(address[0], address[1], commit_id)
+
+        # Catalog calls are small and independent per table: issue them from a
+        # few driver threads so a commit to many destinations is not serial.
+        if len(written) > 4:
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(publish, written))
+        else:
+            for address in written:
+                publish(address)
         return Commit(commit_id, tuple(written), observation.n_rows)
 
     def register_commit(self, dataset: str, table: str, commit_id: str) -> None:
