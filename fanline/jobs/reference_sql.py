@@ -64,6 +64,10 @@ UNION ALL
 SELECT 'INDIVIDUAL_TEST_' || {SHARED_KEY}, 'gps_test', id, name, NULL FROM decoded WHERE reason IS NULL
 """
 
+SHARED_KEY_FANOUT_ROWS_NO_TABLE = f"""
+SELECT dataset, id, name, extra_field FROM ({SHARED_KEY_FANOUT_ROWS})
+"""
+
 BRANCHED_FANOUT_ROWS = f"""
 WITH {DECODED_MESSAGES_CTE}
 SELECT 'ALL_TEST' AS dataset, 'gps_test' AS table_name, id, name, extra_field FROM decoded WHERE reason IS NULL

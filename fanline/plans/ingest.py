@@ -75,7 +75,7 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
                   writer_id: str, batch_id: int, *, write_rejects: bool = True,
                   commit_log: CommitLog | None = None,
                   on_sink_written: Callable[[str, Commit], None] | None = None,
-                  max_records_per_file: int | None = None) -> BatchResult:
+                  max_records_per_file: int | None = None, persist: bool = True) -> BatchResult:
     """Write one commit of ``elements`` to every sink of ``fanout``.
 
     ``elements`` carry ``element_id``, the wide row columns and ``reason``
@@ -87,7 +87,7 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
     cid = commit_id(writer_id, batch_id)
     result = BatchResult(cid)
     started = dt.datetime.now(dt.timezone.utc)
-    cached = elements.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = elements.persist(StorageLevel.MEMORY_AND_DISK) if persist else elements
     try:
         good = cached.where(F.col("reason").isNull()) if "reason" in cached.columns else cached
         for sink in fanout.sinks:
@@ -106,7 +106,8 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
                    .withColumn("table_name", F.lit(REJECTS_TABLE)))
             result.rejects = warehouse.write_commit(bad, REJECTS, cid)
     finally:
-        cached.unpersist()
+        if persist:
+            cached.unpersist()
     return result
 
 
