@@ -161,8 +161,12 @@ def incremental_append_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("id", F.col("k.message_id").alias("message_id")))
     chosen = candidates.join(first, ["id", "message_id"], "left_semi")
     chosen = chosen.unionByName(candidates.where(F.col("id").isNull()))
-    writer = new_writer_id()
-    result = I.ingest_commit(wh, chosen, TAGGED, "message_id", writer, 0, write_rejects=False)
+    # The selection reads the table it appends to: cut the lineage to a stored
+    # copy, or the first sink's commit would change what the second one sees.
+    staged = f"{wh.root}/staging/incremental"
+    chosen.write.mode("overwrite").parquet(staged)
+    result = I.ingest_commit(wh, spark.read.parquet(staged), TAGGED, "message_id", new_writer_id(), 0,
+                             write_rejects=False)
     frames = [wh.read(d, t, with_commit=True).where(F.col("commit_id") == result.commit_id)
               for d, t in sorted({a for c in result.sinks.values() for a in c.tables})]
     out = frames[0].select("dataset", "id", "name", F.col("extra_field") if "extra_field" in frames[0].columns

@@ -40,10 +40,19 @@ fitted AS (
                   THEN 'out of range' ELSE 'not an integer' END
       WHEN coalesce(_nt, 'NULL') NOT IN ('NULL', 'VARCHAR') OR coalesce(_et, 'NULL') NOT IN ('NULL', 'VARCHAR')
         THEN 'not a string'
-    END AS reason
+    END AS reason,
+    octet_length(payload) = 0 OR _t IS NULL OR _j IS NULL OR _jt <> 'OBJECT' AS _undecodable,
+    NOT (_it IS NULL OR _it = 'NULL'
+         OR (_it IN ('BIGINT', 'UBIGINT') AND TRY_CAST(_is AS BIGINT) IS NOT NULL)
+         OR (_it = 'VARCHAR' AND regexp_full_match(_is, '-?[0-9]+') AND TRY_CAST(_is AS BIGINT) IS NOT NULL)) AS _bad_id
   FROM typed),
 decoded AS (
   SELECT message_id, publish_ts, ordering_key, attributes, payload, delivery_attempt, reason,
+         CASE WHEN NOT _undecodable THEN _j END AS doc,
+         _undecodable AS undecodable,
+         CASE WHEN NOT _undecodable AND NOT _bad_id THEN TRY_CAST(_is AS BIGINT) END AS id_only,
+         CASE WHEN NOT _undecodable AND NOT _bad_id AND coalesce(_nt, 'NULL') IN ('NULL', 'VARCHAR')
+              THEN true ELSE false END AS narrow_ok,
          octet_length(payload) AS payload_bytes,
          CASE WHEN reason IS NULL THEN TRY_CAST(_is AS BIGINT) END AS id,
          CASE WHEN reason IS NULL THEN _j->>'$.name' END AS name,
@@ -341,3 +350,190 @@ SELECT p.message_id, p.sink,
        WHEN s.at11 THEN (SELECT reason FROM a WHERE a.message_id = p.message_id AND a.sink = p.sink AND a.attempt = 11) END
 FROM p LEFT JOIN s USING (message_id, sink)
 """
+
+
+def _floor_ts(col: str, micros: int) -> str:
+    return f"make_timestamp((epoch_us({col}) // {micros}) * {micros})"
+
+
+def _attribute(name: str) -> str:
+    """Attribute value by case-insensitive key, the exact lower-case key first, trimmed, '' as NULL."""
+    raw = (f"CASE WHEN list_contains(map_keys(attributes), '{name}') THEN attributes['{name}'] "
+           f"ELSE (list_filter(map_entries(attributes), lambda e: lower(e.key) = '{name}'))[1].value END")
+    return f"nullif(regexp_replace({raw}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+FLUSH_WINDOW_COUNTS = f"""
+WITH {DECODED_MESSAGES_CTE}, ok AS (SELECT * FROM decoded WHERE reason IS NULL),
+r AS (SELECT {_floor_ts('publish_ts', 300_000_000)} AS w, 'ALL_TEST' AS ds FROM ok
+      UNION ALL SELECT {_floor_ts('publish_ts', 300_000_000)}, 'INDIVIDUAL_TEST_' || {SHARED_KEY} FROM ok)
+SELECT w, ds, count(*) FROM r GROUP BY ALL
+"""
+
+MESSAGES_PER_MINUTE = f"""
+SELECT {_floor_ts('publish_ts', 60_000_000)} AS m, count(DISTINCT message_id), count(*),
+       count(DISTINCT message_id) / 60.0
+FROM messages GROUP BY 1
+"""
+
+TOP_DEVICES = f"""
+WITH d AS (SELECT DISTINCT ON (message_id) message_id, {_attribute('device_id')} AS device_id FROM messages),
+c AS (SELECT device_id, count(*) AS n FROM d WHERE device_id IS NOT NULL GROUP BY 1),
+r AS (SELECT row_number() OVER (ORDER BY n DESC, device_id ASC) AS rank, device_id, n FROM c)
+SELECT rank::INT, device_id, n FROM r WHERE rank <= 10
+"""
+
+HEAVY_HITTERS = """
+WITH d AS (SELECT DISTINCT ON (message_id) message_id, ordering_key FROM messages WHERE ordering_key IS NOT NULL),
+c AS (SELECT ordering_key, count(*) AS n FROM d GROUP BY 1)
+SELECT ordering_key, n FROM c WHERE n >= 0.05 * (SELECT count(*) FROM d)
+"""
+
+REDELIVERIES_COLLAPSED = """
+SELECT message_id, any_value(publish_ts), any_value(ordering_key), any_value(attributes), any_value(payload),
+       count(*), max(delivery_attempt)
+FROM messages GROUP BY message_id
+"""
+
+PUBLISHER_RETRIES = f"""
+WITH {DECODED_MESSAGES_CTE}, ok AS (SELECT * FROM decoded WHERE id_only IS NOT NULL)
+SELECT id_only, count(*), arg_min(message_id, (publish_ts, message_id)), min(publish_ts), max(publish_ts)
+FROM ok GROUP BY id_only
+"""
+
+DEVICE_LATEST_ROWS = f"""
+WITH {DECODED_MESSAGES_CTE}, ok AS (SELECT * FROM decoded WHERE reason IS NULL AND ordering_key IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ordering_key ORDER BY publish_ts DESC, message_id DESC) AS rn FROM ok)
+SELECT ordering_key, message_id, publish_ts, id, name, extra_field FROM r WHERE rn = 1
+"""
+
+REJECT_RATE_BY_DEVICE = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT ordering_key, count(*), count(*) FILTER (WHERE reason IS NOT NULL),
+       (count(*) FILTER (WHERE reason IS NOT NULL))::DOUBLE / count(*)
+FROM decoded WHERE ordering_key IS NOT NULL GROUP BY 1
+"""
+
+NORMALIZED_ATTRIBUTES = f"""
+SELECT message_id, {_attribute('device_id')}, lower({_attribute('event_type')}),
+       CASE WHEN regexp_full_match({_attribute('schema_version')}, '[0-9]+')
+            THEN TRY_CAST({_attribute('schema_version')} AS INTEGER) END,
+       {_attribute('content_type')}, {_attribute('source_region')}
+FROM (SELECT DISTINCT ON (message_id) message_id, attributes FROM messages)
+"""
+
+DECODED_PAYLOADS = f"""
+WITH {DECODED_MESSAGES_CTE},
+k AS (SELECT *, list_distinct(json_keys(doc)) AS keys FROM decoded)
+SELECT message_id, payload_bytes::INT, NOT undecodable,
+       CASE WHEN NOT undecodable THEN len(keys)::INT END,
+       CASE WHEN NOT undecodable THEN
+         array_to_string(list_sort(list_filter(keys, lambda x: x NOT IN ('id', 'name', 'extra_field'))), ',') END
+FROM k
+"""
+
+UNKNOWN_FIELDS = f"""
+WITH {DECODED_MESSAGES_CTE},
+k AS (SELECT message_id, unnest(list_distinct(json_keys(doc))) AS field FROM decoded WHERE NOT undecodable)
+SELECT field, count(*) FROM k WHERE field NOT IN ('id', 'name', 'extra_field') GROUP BY 1
+"""
+
+EVENT_TYPE_ROUTES = f"""
+WITH {DECODED_MESSAGES_CTE},
+e AS (SELECT *, lower({_attribute('event_type')}) AS et FROM decoded),
+r AS (SELECT *, CASE WHEN NOT narrow_ok THEN 'bad payload' WHEN et IS NULL THEN 'no destination' END AS why FROM e)
+SELECT message_id, CASE WHEN why IS NULL THEN 'EVENT_' || upper(et) END,
+       CASE WHEN why IS NULL THEN 'gps_test' END,
+       CASE WHEN why IS NULL THEN id_only END,
+       CASE WHEN why IS NULL THEN doc->>'$.name' END, why
+FROM r
+"""
+
+EVENTS_AS_MESSAGES = """
+SELECT event_id::VARCHAR, ts,
+       map_from_entries(list_filter([{'key': 'user_id', 'value': user_id::VARCHAR},
+                                     {'key': 'event_type', 'value': event_type}], lambda e: e.value IS NOT NULL)),
+       encode(props)
+FROM events
+"""
+
+CATALOG_VALIDATION = """
+WITH d AS (SELECT *, list_transform(fields, lambda f: {'name': f.name, 'type': f.type,
+                                                  'mode': coalesce(f.mode, 'NULLABLE')}) AS decl FROM destinations),
+g AS (SELECT sink, destination, count(*) AS n, count(DISTINCT decl) AS s,
+             count(DISTINCT (upper(dataset), table_name)) AS t, bool_or(dataset <> upper(dataset)) AS lower_case
+      FROM d GROUP BY ALL)
+SELECT sink, destination, n, s, t,
+  CASE WHEN s > 1 OR t > 1 THEN 'conflict' WHEN n > 1 THEN 'repeated' WHEN lower_case THEN 'case' ELSE 'ok' END
+FROM g
+"""
+
+PROVISION_PLAN = """
+WITH d AS (SELECT DISTINCT * FROM destinations),
+a AS (SELECT upper(dataset) AS dataset, table_name,
+             list_transform(fields, lambda f: {'name': f.name, 'type': f.type}) AS decl FROM d),
+v AS (SELECT *, list_bool_or(list_transform(decl, lambda f: coalesce(f.type NOT IN ('INTEGER', 'STRING'), true)
+                                                     OR coalesce(f.name = '', true)))
+               OR len(list_distinct(list_transform(decl, lambda f: f.name))) <> len(decl) AS bad FROM a),
+g AS (SELECT dataset, table_name, count(DISTINCT decl) AS n, bool_or(bad) AS bad, any_value(decl) AS decl
+      FROM v GROUP BY ALL)
+SELECT dataset, table_name,
+  CASE WHEN n = 1 AND NOT bad THEN array_to_string(list_transform(decl, lambda f: f.name || ' ' ||
+       CASE f.type WHEN 'INTEGER' THEN 'BIGINT' ELSE f.type END), ', ') END,
+  CASE WHEN n > 1 THEN 'conflict' WHEN bad THEN 'invalid' ELSE 'created' END
+FROM g
+"""
+
+UPSERTED_TABLES = f"""
+WITH {DECODED_MESSAGES_CTE}, ok AS (SELECT * FROM decoded WHERE reason IS NULL),
+rows AS (
+  SELECT upper(dataset) AS dataset, id, name, extra_field, 0 AS src, NULL::TIMESTAMPTZ AS ts, NULL AS mid
+  FROM landed_rows
+  UNION ALL SELECT 'ALL_TEST', id, name, extra_field, 1, publish_ts, message_id FROM ok
+  UNION ALL SELECT 'INDIVIDUAL_TEST_' || {SHARED_KEY}, id, name, NULL, 1, publish_ts, message_id FROM ok),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset, id ORDER BY src DESC, ts DESC NULLS LAST,
+             mid DESC NULLS LAST, name DESC NULLS LAST, extra_field DESC NULLS LAST) AS rn
+           FROM rows WHERE id IS NOT NULL)
+SELECT dataset, 'gps_test', id, name, extra_field FROM ranked WHERE rn = 1
+UNION ALL SELECT dataset, 'gps_test', id, name, extra_field FROM rows WHERE id IS NULL
+"""
+
+NEW_IDS_APPENDED = f"""
+WITH {DECODED_MESSAGES_CTE}, ok AS (SELECT * FROM decoded WHERE reason IS NULL),
+have AS (SELECT DISTINCT id FROM landed_rows WHERE upper(dataset) = 'ALL_TEST' AND id IS NOT NULL),
+fresh AS (SELECT * FROM ok WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM have)),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY publish_ts, message_id) AS rn
+                         FROM fresh) WHERE rn = 1),
+chosen AS (SELECT message_id, id, name, extra_field FROM first
+           UNION ALL SELECT message_id, id, name, extra_field FROM ok WHERE id IS NULL)
+SELECT 'ALL_TEST', id, name, extra_field FROM chosen
+UNION ALL SELECT 'INDIVIDUAL_TEST_' || {SHARED_KEY}, id, name, NULL FROM chosen
+"""
+
+_RUNNABLE_SCHEDULES = """
+d AS (SELECT DISTINCT * FROM tick_schedules),
+g AS (SELECT schedule_id, count(*) AS n, any_value(start_ts) AS s, any_value(interval_ms) AS i,
+             any_value(stop_after_ms) AS st, any_value(enabled) AS e FROM d GROUP BY schedule_id),
+ok AS (SELECT * FROM g WHERE n = 1 AND s IS NOT NULL AND i > 0 AND st >= 0 AND e),
+ticks AS (SELECT schedule_id, s, i, range AS tick_id FROM ok, range(0, CAST(ceil(st / i) AS BIGINT)))
+"""
+
+TICKS_OF_RUNNABLE_SCHEDULES = f"""
+WITH {_RUNNABLE_SCHEDULES}
+SELECT schedule_id, tick_id, s + to_microseconds(tick_id * i * 1000) FROM ticks
+"""
+
+TICK_FANOUT_ROWS = f"""
+WITH {_RUNNABLE_SCHEDULES}
+SELECT 'ALL_TEST', 'gps_test', tick_id, 'Long', 'test' FROM ticks WHERE schedule_id = 1
+UNION ALL
+SELECT 'INDIVIDUAL_TEST_' || {_key('i', 'tick_id')}, 'gps_test', tick_id, 'Long', NULL FROM ticks WHERE schedule_id = 1
+"""
+
+SPLIT_BY_TARGET = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT message_id, CASE WHEN reason IS NULL THEN 'ALL_TEST.gps_test' ELSE 'ALL_TEST.gps_rejects' END,
+       CASE WHEN reason IN ('empty', 'not utf-8', 'not json', 'not an object') THEN 'undecodable' ELSE reason END,
+       CASE WHEN NOT undecodable THEN doc->>'$.id' END, id
+FROM decoded
+"""
