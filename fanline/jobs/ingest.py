@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fanline.functions.keys import SHARED_SALT, route_key
 from fanline.jobs.common import count_tables, fresh_warehouse, provision
 from fanline.plans import ingest as I
+from fanline.plans import maintenance as M
 from fanline.plans.sinks import CONSOLIDATED, KEYED_TEMPLATE, TABLE, TAGGED, FanOut, SinkSpec
 from fanline.plans.warehouse import NARROW, WIDE
 from fanline.session import new_writer_id
@@ -106,35 +107,10 @@ def append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(CONSOLIDATED, TABLE).select("id", "name", "extra_field")
 
 
-def landed_elements(landed: DataFrame) -> DataFrame:
-    """landed_rows as table contents: (dataset, table_name, commit_id, id, name, extra_field)."""
-    return landed.select("dataset", "table_name", "commit_id", "id", "name", "extra_field")
-
-
-def load_landed(wh, landed: DataFrame) -> list[tuple[str, str]]:
-    """Materialise earlier runs' rows into the warehouse, one commit per stored commit id.
-
-    One write pass: the commit id of each row becomes its partition.
-    """
-    shaped = landed_elements(landed).select(
-        F.col("id").cast("bigint"), "name", "extra_field", F.upper("dataset").alias("dataset"),
-        "table_name", "commit_id")
-    (shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset", "table_name", "commit_id").parquet(wh.data_root))
-    pairs = [(r.dataset, r.table_name, r.commit_id) for r in
-             shaped.select("dataset", "table_name", "commit_id").distinct().collect()]
-    tables = sorted({(d, t) for d, t, _ in pairs})
-    for d, t in tables:
-        wh.create_table(d, t, WIDE if d == CONSOLIDATED else NARROW if d.startswith(KEYED_TEMPLATE) else WIDE)
-    for d, t, c in pairs:
-        wh.register_commit(d, t, c)
-    return tables
-
-
 def append_to_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables start with earlier runs' rows; a batch ingest appends under a new commit."""
     wh = fresh_warehouse(spark, "append_existing")
-    load_landed(wh, S.read_table(spark, data_dir, "landed_rows"))
+    M.load_rows(wh, S.read_table(spark, data_dir, "landed_rows"))
     elements = I.message_elements(S.messages(spark, data_dir))
     I.ingest_commit(wh, elements, TAGGED, "message_id", new_writer_id(), 0, write_rejects=False)
     return wh.read_many(wh.tables(TABLE), ["id", "name", "extra_field"]).select(*ROWS)

@@ -26,11 +26,13 @@ ROWS = ["dataset", "table_name", "id", "name", "extra_field"]
 
 def ingest_stream(spark: SparkSession, data_dir: str, fanout: FanOut, wh: Warehouse,
                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                  checkpoint: str | None = None, on_sink_written=None) -> G.MessageIngest:
+                  checkpoint: str | None = None, on_sink_written=None,
+                  pattern: str | None = None) -> G.MessageIngest:
     """Stream the messages folder through ``fanout`` into ``wh`` until caught up."""
     job = G.MessageIngest(wh, fanout, checkpoint or f"{wh.root}/checkpoint", on_sink_written=on_sink_written)
-    rows_at_start = S.messages(spark, data_dir).count()
-    stream = S.stream_table(spark, data_dir, "messages", max_files_per_trigger)
+    rows_at_start = (spark.read.schema(S.MESSAGE_SCHEMA).option("pathGlobFilter", pattern or "messages*.parquet")
+                     .parquet(data_dir).count())
+    stream = S.stream_table(spark, data_dir, "messages", max_files_per_trigger, pattern)
     query = job.start(stream, trigger)
     if trigger and trigger.get("availableNow"):
         G.run_to_end(query)

@@ -105,17 +105,25 @@ class Warehouse:
     def create_table(self, dataset: str, table: str, schema: TableSchema) -> bool:
         """Create the database and table if missing; True if the table was made.
 
-        An existing table is never replaced; if its columns differ from the
-        declared ones, :class:`SchemaConflict` is raised.
+        An existing table is never replaced.  It may have more (nullable)
+        columns than declared; a declared column it lacks, or has with another
+        type, raises :class:`SchemaConflict`.
         """
         db = self.database(dataset)
+        new_database = False
         if db not in self._databases:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} "
-                           f"LOCATION '{self.root}/catalog/{db}'")
+            new_database = not self.spark.catalog.databaseExists(db)
+            if new_database:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} "
+                               f"LOCATION '{self.root}/catalog/{db}'")
             self._databases.add(db)
-        if self.exists(dataset, table):
+        # A database made just now holds no tables, so no need to look.
+        if not new_database and self.exists(dataset, table):
             found = self.columns_of(dataset, table)
-            if [(n.lower(), t) for n, t in found.columns] != [(n.lower(), t) for n, t in schema.columns]:
+            have = {n.lower(): t for n, t in found.columns}
+            # Rows may omit nullable columns the table has (they read as NULL),
+            # but every declared column must exist with the declared type.
+            if any(have.get(n.lower()) != t for n, t in schema.columns):
                 raise SchemaConflict(f"{dataset}.{table} has ({found.ddl()}), declared ({schema.ddl()})")
             return False
         self.spark.sql(

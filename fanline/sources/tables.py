@@ -102,14 +102,14 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """Stream the files of one table from its folder with the declared schema.
 
-    The folder may hold other tables, so only files named like the table are
-    picked up; files added later join the stream.
+    The folder may hold other tables, so only files named like the table
+    (or matching ``pattern``) are picked up; files added later join the stream.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", pattern or f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(data_dir.rstrip("/"))

@@ -107,10 +107,11 @@ class MessageIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         cid = I.commit_id(self.writer_id, batch_id)
-        elements = (I.message_elements(batch)
-                    .withColumn("publish_hour", F.floor(F.unix_micros("publish_ts") / F.lit(HOUR_MICROS))))
-        # Only the distinct publish hours of the batch reach the driver.
-        hours = [r[0] for r in elements.select("publish_hour").distinct().collect()]
+        hour = F.floor(F.unix_micros("publish_ts") / F.lit(HOUR_MICROS))
+        # Only the distinct publish hours of the batch reach the driver; they
+        # come from the raw rows, before any decoding.
+        hours = [r[0] for r in batch.select(hour.alias("h")).distinct().collect()]
+        elements = I.message_elements(batch).withColumn("publish_hour", hour)
         fresh = elements.join(self.ledger.seen(hours, cid), "message_id", "left_anti").persist()
 
         def published(sink: str, commit: Commit) -> None:
