@@ -193,3 +193,78 @@ def ingest_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         F.percentile_approx("latency", 0.5, accuracy).alias("p50"),
         F.percentile_approx("latency", 0.9, accuracy).alias("p90"),
         F.percentile_approx("latency", 0.99, accuracy).alias("p99"))
+
+
+def _table_rows(wh, tables) -> DataFrame:
+    """Committed rows of ``tables`` with their commit and sink."""
+    return (wh.read_many(tables, ["id", "name", "extra_field"], with_commit=True)
+            .withColumn("sink", C.sink_of(F.col("dataset"))))
+
+
+def repair_until_reconciled(spark: SparkSession, data_dir: str, max_rounds: int = 5) -> DataFrame:
+    """Replay finished commits whose landed rows disagree with the commit log until they agree.
+
+    A commit is replayed from the messages that carried its record ids: their
+    rows are fanned out again with the shared key and written under the same
+    commit id, which replaces the commit's partial or duplicated files in
+    every table.  Rounds repeat while some finished commit still disagrees
+    and the last round changed something.  Output: per (commit, sink) that
+    disagreed at the start, the counts and status before and after and the
+    round that fixed it (NULL if none did).
+    """
+    wh = fresh_warehouse(spark, "repair")
+    tables = M.load_rows(wh, _t(spark, data_dir, "landed_rows").select(*LANDED))
+    log = _t(spark, data_dir, "commit_log")
+    carriers = (conforming_messages(S.messages(spark, data_dir)).where(F.col("id").isNotNull())
+                .groupBy("id").agg(F.min(F.struct("publish_ts", "message_id", "name", "extra_field")).alias("m"))
+                .select("id", "m.publish_ts", "m.message_id", "m.name", "m.extra_field"))
+    staged = f"{wh.root}/staging/carriers"
+    carriers.write.mode("overwrite").parquet(staged)
+    carriers = spark.read.parquet(staged)
+
+    def status():
+        return C.commit_reconcile(_table_rows(wh, tables), log)
+
+    def broken(report):
+        return sorted({r.commit_id for r in report.where(F.col("status").isin("missing rows", "extra rows"))
+                       .select("commit_id").collect()})
+
+    # Snapshot the starting report: a cached plan would be recomputed once the
+    # tables it reads change.
+    status().write.mode("overwrite").parquet(f"{wh.root}/staging/before")
+    before = spark.read.parquet(f"{wh.root}/staging/before")
+    fixed_in: dict[str, int] = {}
+    todo = broken(before)
+    for round_no in range(1, max_rounds + 1):
+        if not todo:
+            break
+        rows = _table_rows(wh, tables)
+        for cid in todo:
+            ids = rows.where((F.col("commit_id") == cid) & F.col("id").isNotNull()).select("id").distinct()
+            replay = fanned_rows(carriers.join(ids, "id", "left_semi"))
+            staged_replay = f"{wh.root}/staging/replay-{round_no}-{abs(hash(cid))}"
+            replay.write.mode("overwrite").parquet(staged_replay)
+            replay = spark.read.parquet(staged_replay)
+            for d, t in tables:
+                wh.drop_commits(d, t, [cid])
+            written = wh.write_commit(replay.where(F.col("dataset") == CONSOLIDATED)
+                                      .withColumn("table_name", F.lit(TABLE)), M.WIDE, cid)
+            narrow = wh.write_commit(replay.where(F.col("dataset") != CONSOLIDATED)
+                                     .withColumn("table_name", F.lit(TABLE)), M.NARROW, cid)
+            tables = sorted(set(tables) | set(written.tables) | set(narrow.tables))
+        still = broken(status())
+        for cid in todo:
+            if cid not in still:
+                fixed_in[cid] = round_no
+        if still == todo:
+            break
+        todo = still
+    after = status()
+    fixed = spark.createDataFrame([(c, r) for c, r in fixed_in.items()], "commit_id string, fixed_in_round int")
+    start = before.where(F.col("status").isin("missing rows", "extra rows"))
+    return (start.alias("b").join(after.alias("a"), ["commit_id", "sink"], "left")
+            .join(fixed, "commit_id", "left")
+            .select("commit_id", "sink", F.col("b.logged_rows").alias("logged_rows"),
+                    F.col("b.landed").alias("landed_before"), F.col("a.landed").alias("landed_after"),
+                    F.col("b.status").alias("status_before"), F.col("a.status").alias("status_after"),
+                    "fixed_in_round"))
