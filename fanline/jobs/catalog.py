@@ -25,7 +25,7 @@ def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_destination_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each decodable message to the catalog schema of its shared-key destination, per sink."""
-    parsed = P.with_parsed(R.distinct_messages(S.messages(spark, data_dir)).select("message_id", "payload"))
+    parsed = P.with_parsed(R.distinct_messages(S.messages(spark, data_dir), ["payload"]))
     derr = P.decode_error(F.col("payload"), F.col(P.TEXT), F.col(P.JSON))
     objects = parsed.where(derr.isNull())
     key = route_key(F.col("message_id"))

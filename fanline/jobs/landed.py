@@ -181,7 +181,8 @@ def ingest_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     """Publish-to-commit latency per sink: exact count, approximate quantiles."""
     landed = _t(spark, data_dir, "landed_rows")
     finished = C.finished_commits(_t(spark, data_dir, "commit_log")).select("commit_id", "sink", "finished_ts")
-    ids = P.decode_fields(R.distinct_messages(S.messages(spark, data_dir)), "payload", (("id", "INTEGER"),))
+    ids = P.decode_fields(R.distinct_messages(S.messages(spark, data_dir), ["publish_ts", "payload"]), "payload",
+                          (("id", "INTEGER"),))
     first_publish = (ids.where(F.col("reason").isNull() & F.col("id").isNotNull())
                      .groupBy("id").agg(F.min("publish_ts").alias("p")))
     rows = (landed.withColumn("sink", C.sink_of(F.col("dataset"))).where(F.col("sink").isNotNull())

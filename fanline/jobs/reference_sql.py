@@ -14,10 +14,23 @@ def _key(salt: str, element: str, n: int = 10) -> str:
     return f"((('0x' || substr(md5('{salt}:' || ({element})::VARCHAR), 1, 8))::BIGINT % {n}) + 1)"
 
 
+_ATTEMPT = "coalesce(delivery_attempt, 2147483647)"
+
+
+def _pick(col: str) -> str:
+    """A message's value of ``col``: from its earliest delivery that has one."""
+    return f"arg_min({col}, ({col} IS NULL, {_ATTEMPT})) AS {col}"
+
+
+# One row per message_id, each column from the earliest delivery that has a value.
+DISTINCT_MESSAGES = f"""(SELECT message_id, {_pick('publish_ts')}, {_pick('ordering_key')}, {_pick('attributes')},
+       {_pick('payload')}, min(delivery_attempt) AS delivery_attempt FROM messages GROUP BY message_id)"""
+
+
 # Distinct messages with the first reason the body cannot become a wide row
 # (NULL when it fits) and the decoded id, name and extra_field.
 DECODED_MESSAGES_CTE = r"""
-dm AS (SELECT DISTINCT ON (message_id) * FROM messages),
+dm AS (SELECT * FROM DISTINCT_MESSAGES),
 txt AS (SELECT *, CASE WHEN octet_length(payload) > 0 THEN try(decode(payload)) END AS _t FROM dm),
 parsed AS (SELECT *, CASE WHEN _t IS NOT NULL AND json_valid(_t) THEN _t::JSON END AS _j FROM txt),
 typed AS (
@@ -58,7 +71,7 @@ decoded AS (
          CASE WHEN reason IS NULL THEN _j->>'$.name' END AS name,
          CASE WHEN reason IS NULL THEN _j->>'$.extra_field' END AS extra_field
   FROM fitted)
-"""
+""".replace("DISTINCT_MESSAGES", DISTINCT_MESSAGES)
 
 SHARED_KEY = _key("shared", "message_id")
 WIDE_KEY = _key("a", "message_id")
@@ -173,7 +186,7 @@ DEVICE_ROUTES = f"""
 SELECT message_id, ordering_key,
        CASE WHEN ordering_key IS NOT NULL THEN 'INDIVIDUAL_TEST_' || {DEVICE_KEY} END AS dataset,
        CASE WHEN ordering_key IS NULL THEN 'no destination' END AS reason
-FROM (SELECT DISTINCT ON (message_id) message_id, ordering_key FROM messages)
+FROM {DISTINCT_MESSAGES}
 """
 
 KEY_AGREEMENT = f"""
@@ -197,7 +210,7 @@ FROM counts, n GROUP BY salt, n.n
 """
 
 SKEW_BY_ROUTING = f"""
-WITH ids AS (SELECT DISTINCT ON (message_id) message_id, ordering_key FROM messages),
+WITH ids AS (SELECT * FROM {DISTINCT_MESSAGES}),
 r AS (SELECT 'hash' AS routing, {SHARED_KEY} AS k FROM ids
       UNION ALL SELECT 'device', {DEVICE_KEY} FROM ids WHERE ordering_key IS NOT NULL),
 c AS (SELECT routing, k, count(*) AS n_rows FROM r GROUP BY ALL)
@@ -209,7 +222,7 @@ FROM c
 PAYLOAD_SIZE_BY_DESTINATION = f"""
 SELECT 'INDIVIDUAL_TEST_' || {SHARED_KEY} AS dataset, count(*), sum(octet_length(payload)),
        max(octet_length(payload)), count(*) FILTER (WHERE octet_length(payload) = 0)
-FROM (SELECT DISTINCT ON (message_id) message_id, payload FROM messages) GROUP BY 1
+FROM {DISTINCT_MESSAGES} GROUP BY 1
 """
 
 EVENTS_FANOUT_COUNTS = f"""
@@ -377,20 +390,20 @@ FROM messages GROUP BY 1
 """
 
 TOP_DEVICES = f"""
-WITH d AS (SELECT DISTINCT ON (message_id) message_id, {_attribute('device_id')} AS device_id FROM messages),
+WITH d AS (SELECT message_id, {_attribute('device_id')} AS device_id FROM {DISTINCT_MESSAGES}),
 c AS (SELECT device_id, count(*) AS n FROM d WHERE device_id IS NOT NULL GROUP BY 1),
 r AS (SELECT row_number() OVER (ORDER BY n DESC, device_id ASC) AS rank, device_id, n FROM c)
 SELECT rank::INT, device_id, n FROM r WHERE rank <= 10
 """
 
-HEAVY_HITTERS = """
-WITH d AS (SELECT DISTINCT ON (message_id) message_id, ordering_key FROM messages WHERE ordering_key IS NOT NULL),
+HEAVY_HITTERS = f"""
+WITH d AS (SELECT * FROM {DISTINCT_MESSAGES} WHERE ordering_key IS NOT NULL),
 c AS (SELECT ordering_key, count(*) AS n FROM d GROUP BY 1)
 SELECT ordering_key, n FROM c WHERE n >= 0.05 * (SELECT count(*) FROM d)
 """
 
-REDELIVERIES_COLLAPSED = """
-SELECT message_id, any_value(publish_ts), any_value(ordering_key), any_value(attributes), any_value(payload),
+REDELIVERIES_COLLAPSED = f"""
+SELECT message_id, {_pick('publish_ts')}, {_pick('ordering_key')}, {_pick('attributes')}, {_pick('payload')},
        count(*), max(delivery_attempt)
 FROM messages GROUP BY message_id
 """
@@ -419,7 +432,7 @@ SELECT message_id, {_attribute('device_id')}, lower({_attribute('event_type')}),
        CASE WHEN regexp_full_match({_attribute('schema_version')}, '[0-9]+')
             THEN TRY_CAST({_attribute('schema_version')} AS INTEGER) END,
        {_attribute('content_type')}, {_attribute('source_region')}
-FROM (SELECT DISTINCT ON (message_id) message_id, attributes FROM messages)
+FROM {DISTINCT_MESSAGES}
 """
 
 DECODED_PAYLOADS = f"""

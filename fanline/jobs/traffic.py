@@ -169,7 +169,7 @@ def throughput_anomaly(spark: SparkSession, data_dir: str, threshold: float = 3.
 
 def hourly_rows(messages: DataFrame) -> DataFrame:
     """Rows each destination receives per publish hour under the shared key."""
-    ok = R.decoded(R.distinct_messages(messages.select("message_id", "publish_ts", "payload"))) \
+    ok = R.decoded(R.distinct_messages(messages, ["publish_ts", "payload"])) \
         .where(F.col("reason").isNull())
     keyed = F.concat(F.lit(KEYED_TEMPLATE), key_number(F.col("message_id"), SHARED_SALT).cast("string"))
     return (ok.select(T.floor_ts(F.col("publish_ts"), HOUR_MICROS).alias("hour"),
@@ -201,7 +201,7 @@ def writer_shard_autotune(spark: SparkSession, data_dir: str, target_rows: int =
     """Write shards per destination and flush: enough that no shard exceeds
     ``target_rows``; scaling up is immediate, scaling down waits one quiet
     flush (the larger of this flush and the previous one decides)."""
-    ok = R.decoded(R.distinct_messages(_m(spark, data_dir).select("message_id", "publish_ts", "payload"))) \
+    ok = R.decoded(R.distinct_messages(_m(spark, data_dir), ["publish_ts", "payload"])) \
         .where(F.col("reason").isNull())
     keyed = F.concat(F.lit(KEYED_TEMPLATE), key_number(F.col("message_id"), SHARED_SALT).cast("string"))
     flows = (ok.select(T.floor_ts(F.col("publish_ts"), T.FLUSH_MICROS).alias("window_start"),

@@ -23,7 +23,7 @@ def _unknown(keys: F.Column) -> F.Column:
 
 def decode_payload(messages: DataFrame) -> DataFrame:
     """Size, decodability, field count and undeclared fields of each distinct message."""
-    parsed = P.with_parsed(R.distinct_messages(messages).select("message_id", "payload"))
+    parsed = P.with_parsed(R.distinct_messages(messages, ["payload"]))
     derr = P.decode_error(F.col("payload"), F.col(P.TEXT), F.col(P.JSON))
     ok = derr.isNull()
     keys = _top_level_keys()
@@ -37,7 +37,7 @@ def decode_payload(messages: DataFrame) -> DataFrame:
 
 def unknown_field_report(messages: DataFrame) -> DataFrame:
     """How many distinct messages carry each field the declared schema drops."""
-    parsed = P.with_parsed(R.distinct_messages(messages).select("message_id", "payload"))
+    parsed = P.with_parsed(R.distinct_messages(messages, ["payload"]))
     derr = P.decode_error(F.col("payload"), F.col(P.TEXT), F.col(P.JSON))
     return (parsed.where(derr.isNull())
             .select("message_id", F.explode(_unknown(_top_level_keys())).alias("field"))
@@ -46,7 +46,7 @@ def unknown_field_report(messages: DataFrame) -> DataFrame:
 
 def normalize_attributes(messages: DataFrame) -> DataFrame:
     """Typed attribute columns per distinct message, tolerant of case, blanks and missing maps."""
-    ids = messages.select("message_id", "attributes").dropDuplicates(["message_id"])
+    ids = R.distinct_messages(messages, ["attributes"])
     attrs = F.col("attributes")
     version = A.clean_attribute(attrs, "schema_version")
     return ids.select(

@@ -83,7 +83,7 @@ def resolve_templated_table(messages: DataFrame) -> DataFrame:
 
 def route_by_device(messages: DataFrame) -> DataFrame:
     """Key by tracker (ordering_key) so a tracker's rows stay in one table."""
-    ids = messages.select("message_id", "ordering_key").dropDuplicates(["message_id"])
+    ids = R.distinct_messages(messages, ["ordering_key"])
     k = key_number(F.col("ordering_key"), DEVICE_SALT)
     return ids.select("message_id", "ordering_key",
                       F.when(F.col("ordering_key").isNotNull(),
@@ -144,7 +144,7 @@ def route_key_uniformity(messages: DataFrame, salts=(SHARED_SALT, WIDE_SALT, NAR
 
 def destination_skew_report(messages: DataFrame) -> DataFrame:
     """Load per keyed table under hash routing and under device routing."""
-    ids = messages.select("message_id", "ordering_key").dropDuplicates(["message_id"])
+    ids = R.distinct_messages(messages, ["ordering_key"])
     routed = ids.select(F.explode(F.array(
         F.struct(F.lit("hash").alias("routing"), key_number(F.col("message_id"), SHARED_SALT).alias("k")),
         F.struct(F.lit("device").alias("routing"),
@@ -161,8 +161,8 @@ def destination_skew_report(messages: DataFrame) -> DataFrame:
 def payload_size_by_destination(messages: DataFrame) -> DataFrame:
     """Messages and body bytes per keyed destination under the shared key."""
     # Sizes are taken before the de-duplicating shuffle so bodies never move.
-    ids = (messages.select("message_id", F.octet_length("payload").alias("b"))
-           .dropDuplicates(["message_id"]))
+    ids = R.distinct_messages(messages.select("message_id", "delivery_attempt",
+                                              F.octet_length("payload").alias("b")), ["b"])
     return (ids.select(F.concat(F.lit(KEYED_TEMPLATE), route_key(F.col("message_id"))).alias("dataset"), "b")
             .groupBy("dataset").agg(F.count(F.lit(1)).alias("n_messages"),
                                     F.sum("b").cast("bigint").alias("total_bytes"),

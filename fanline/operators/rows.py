@@ -11,12 +11,26 @@ UNDECODABLE = "undecodable"
 ROUTING_COLUMNS = ("route_key", "destination", "dataset", "table_name", "output", "sink")
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+LAST_ATTEMPT = 2**31 - 1
+
+
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per message_id: redeliveries and exact repeats collapse.
 
-    All deliveries of a message carry the same body, so any one stands for it.
+    Only rows equal in (message_id, delivery_attempt) are guaranteed to be
+    copies, so each column takes the value of the earliest delivery that
+    has one (non-NULL first, then lowest delivery_attempt).  The choice
+    depends on the rows alone, never on partitioning or arrival, so a
+    replayed batch picks the same values.  One aggregation, combined
+    map-side, however many deliveries a message has.
     """
-    return messages.dropDuplicates(["message_id"])
+    cols = [c for c in (columns or messages.columns) if c != "message_id"]
+    attempt = (F.coalesce(F.col("delivery_attempt"), F.lit(LAST_ATTEMPT))
+               if "delivery_attempt" in messages.columns else F.lit(0))
+    picks = [F.min_by(F.col(c), F.struct(F.col(c).isNull(), attempt)).alias(c) for c in cols]
+    if not picks:
+        return messages.select("message_id").distinct()
+    return messages.groupBy("message_id").agg(*picks)
 
 
 def decoded(messages: DataFrame, fields=P.WIDE_FIELDS) -> DataFrame:

@@ -63,7 +63,7 @@ def late_message_report(messages: DataFrame, late_after_micros: int = LATE_AFTER
 
 def flush_window_counts(messages: DataFrame) -> DataFrame:
     """Rows each destination receives per five-minute window of publish time."""
-    ok = (R.decoded(R.distinct_messages(messages.select("message_id", "publish_ts", "payload")))
+    ok = (R.decoded(R.distinct_messages(messages, ["publish_ts", "payload"]))
           .where(F.col("reason").isNull()))
     keyed = F.concat(F.lit(KEYED_TEMPLATE), key_number(F.col("message_id"), SHARED_SALT).cast("string"))
     return (ok.select(floor_ts(F.col("publish_ts"), FLUSH_MICROS).alias("window_start"),
@@ -80,8 +80,9 @@ def per_minute(messages: DataFrame) -> DataFrame:
 
 def top_devices(messages: DataFrame, k: int = 10) -> DataFrame:
     """The k trackers (device_id attribute) with the most distinct messages."""
-    devices = (messages.select("message_id", A.device_id(F.col("attributes")).alias("device_id"))
-               .dropDuplicates(["message_id"]).where(F.col("device_id").isNotNull()))
+    devices = (R.distinct_messages(messages, ["attributes"])
+               .select("message_id", A.device_id(F.col("attributes")).alias("device_id"))
+               .where(F.col("device_id").isNotNull()))
     counts = devices.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_messages"))
     # A top-k report: Spark keeps k rows per partition and merges them.
     top = counts.orderBy(F.col("n_messages").desc(), F.col("device_id").asc()).limit(k)
@@ -95,8 +96,7 @@ def heavy_hitters(messages: DataFrame, share: float = 0.05) -> DataFrame:
     Counting is one aggregation with map-side combining, so a tracker with
     a third of all rows costs one partial count per task, not one task.
     """
-    ids = messages.select("message_id", "ordering_key").where(F.col("ordering_key").isNotNull()) \
-        .dropDuplicates(["message_id"])
+    ids = R.distinct_messages(messages.where(F.col("ordering_key").isNotNull()), ["ordering_key"])
     counts = ids.groupBy("ordering_key").agg(F.count(F.lit(1)).alias("est_messages"))
     # The total is a scalar subquery: one number, evaluated once and inlined.
     total = ids.agg(F.count(F.lit(1))).scalar()
@@ -105,8 +105,7 @@ def heavy_hitters(messages: DataFrame, share: float = 0.05) -> DataFrame:
 
 def approx_devices_per_destination(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact messages and estimated distinct trackers per keyed table (HyperLogLog++)."""
-    ids = (messages.select("message_id", "ordering_key").where(F.col("ordering_key").isNotNull())
-           .dropDuplicates(["message_id"]))
+    ids = R.distinct_messages(messages.where(F.col("ordering_key").isNotNull()), ["ordering_key"])
     ds = F.concat(F.lit(KEYED_TEMPLATE), key_number(F.col("message_id"), SHARED_SALT).cast("string"))
     return (ids.groupBy(ds.alias("dataset"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
@@ -115,9 +114,9 @@ def approx_devices_per_destination(messages: DataFrame, rsd: float = 0.01) -> Da
 
 def approx_payload_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Body size quantiles per event type, from one pass of approximate percentiles."""
-    ids = (messages.select("message_id", A.event_type(F.col("attributes")).alias("event_type"),
-                           F.octet_length("payload").alias("b"))
-           .dropDuplicates(["message_id"]))
+    ids = (R.distinct_messages(messages.select("message_id", "delivery_attempt", "attributes",
+                                               F.octet_length("payload").alias("b")), ["attributes", "b"])
+           .select("message_id", A.event_type(F.col("attributes")).alias("event_type"), "b"))
     q = F.percentile_approx("b", [0.5, 0.95, 0.99], accuracy)
     return (ids.groupBy(F.coalesce("event_type", F.lit("unknown")).alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n"), F.max("b").cast("bigint").alias("max_bytes"), q.alias("q"))
@@ -127,16 +126,17 @@ def approx_payload_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     """One row per message with its delivery count and highest delivery attempt."""
+    attempt = F.coalesce(F.col("delivery_attempt"), F.lit(R.LAST_ATTEMPT))
+    pick = [F.min_by(F.col(c), F.struct(F.col(c).isNull(), attempt)).alias(c)
+            for c in ("publish_ts", "ordering_key", "attributes", "payload")]
     return (messages.groupBy("message_id")
-            .agg(F.first("publish_ts").alias("publish_ts"), F.first("ordering_key").alias("ordering_key"),
-                 F.first("attributes").alias("attributes"), F.first("payload").alias("payload"),
-                 F.count(F.lit(1)).alias("n_rows"), F.max("delivery_attempt").alias("max_attempt")))
+            .agg(*pick, F.count(F.lit(1)).alias("n_rows"), F.max("delivery_attempt").alias("max_attempt")))
 
 
 def dedupe_publisher_retries(messages: DataFrame) -> DataFrame:
     """Record ids carried by several message ids: first and last publication."""
     from fanline.functions import payload as P
-    ids = P.decode_fields(R.distinct_messages(messages.select("message_id", "publish_ts", "payload")),
+    ids = P.decode_fields(R.distinct_messages(messages, ["publish_ts", "payload"]),
                           "payload", (("id", "INTEGER"),))
     ok = ids.where(F.col("reason").isNull() & F.col("id").isNotNull())
     return (ok.groupBy("id").agg(
@@ -158,8 +158,8 @@ def device_latest_row(messages: DataFrame) -> DataFrame:
 
 def reject_rate_by_device(messages: DataFrame) -> DataFrame:
     """Share of each tracker's messages whose body can never become a row."""
-    d = (R.decoded(R.distinct_messages(messages.where(F.col("ordering_key").isNotNull())
-                                        .select("message_id", "ordering_key", "payload"))))
+    d = R.decoded(R.distinct_messages(messages.where(F.col("ordering_key").isNotNull()),
+                                      ["ordering_key", "payload"]))
     return (d.groupBy("ordering_key")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"))
