@@ -32,5 +32,5 @@ def apply_destination_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     both = objects.select("*", key.alias("destination"),
                           F.explode(F.array(F.lit("all"), F.lit("individual"))).alias("sink"))
     fitted = C.fit_to_catalog(both, S.read_table(spark, data_dir, "destinations"))
-    return fitted.select("message_id", "sink", "dataset", "table_name", F.col("id").cast("bigint").alias("id"),
+    return fitted.select("message_id", "sink", "dataset", "table_name", F.col("id").try_cast("bigint").alias("id"),
                          "name", "extra_field", "reason")

@@ -62,6 +62,7 @@ fitted AS (
 decoded AS (
   SELECT message_id, publish_ts, ordering_key, attributes, payload, delivery_attempt, reason,
          CASE WHEN NOT _undecodable THEN _j END AS doc,
+         _bad_id AS bad_id, _nt AS name_type, _et AS extra_type,
          _undecodable AS undecodable,
          CASE WHEN NOT _undecodable AND NOT _bad_id THEN TRY_CAST(_is AS BIGINT) END AS id_only,
          CASE WHEN NOT _undecodable AND NOT _bad_id AND coalesce(_nt, 'NULL') IN ('NULL', 'VARCHAR')
@@ -335,7 +336,8 @@ FROM (SELECT DISTINCT * FROM insert_errors) GROUP BY error_reason
 """
 
 ERRORS_BY_DESTINATION_HOUR = f"""
-SELECT sink, destination, date_trunc('hour', attempt_ts), count(*), count(DISTINCT message_id),
+SELECT sink, destination, make_timestamp((epoch_us(attempt_ts) // 3600000000) * 3600000000), count(*),
+       count(DISTINCT message_id),
        count(*) FILTER (WHERE error_reason IN {_PERMANENT})
 FROM (SELECT DISTINCT * FROM insert_errors) GROUP BY ALL
 """
@@ -550,3 +552,36 @@ SELECT message_id, CASE WHEN reason IS NULL THEN 'ALL_TEST.gps_test' ELSE 'ALL_T
        CASE WHEN NOT undecodable THEN doc->>'$.id' END, id
 FROM decoded
 """
+
+
+_TYPE_OF = "(list_filter(cat.fields, lambda f: f.name = '{0}'))[1].type"
+
+CATALOG_FITTED_ROWS = f"""
+WITH {DECODED_MESSAGES_CTE},
+el AS (SELECT d.*, s.sink, {SHARED_KEY}::VARCHAR AS destination
+       FROM decoded d, (VALUES ('all'), ('individual')) s(sink) WHERE NOT undecodable),
+cat AS (SELECT sink, destination, count(*) AS n, any_value(dataset) AS dataset, any_value(table_name) AS table_name,
+               any_value(fields) AS fields FROM (SELECT DISTINCT * FROM destinations) GROUP BY ALL),
+j AS (SELECT el.*, cat.n, cat.dataset AS ds, cat.table_name AS tn,
+             {_TYPE_OF.format('id')} AS t_id, {_TYPE_OF.format('name')} AS t_name,
+             {_TYPE_OF.format('extra_field')} AS t_extra
+      FROM el LEFT JOIN cat USING (sink, destination)),
+r AS (SELECT *, CASE
+        WHEN n IS NULL THEN 'no destination'
+        WHEN n > 1 THEN 'schema conflict'
+        WHEN (t_id = 'INTEGER' AND bad_id)
+          OR (t_id = 'STRING' AND coalesce(json_type(doc, '$.id'), 'NULL') NOT IN ('NULL', 'VARCHAR'))
+          OR (t_name = 'STRING' AND coalesce(name_type, 'NULL') NOT IN ('NULL', 'VARCHAR'))
+          OR (t_name = 'INTEGER' AND NOT (coalesce(name_type, 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+                                          OR (name_type = 'VARCHAR' AND regexp_full_match(doc->>'$.name', '-?[0-9]+'))))
+          OR (t_extra = 'STRING' AND coalesce(extra_type, 'NULL') NOT IN ('NULL', 'VARCHAR'))
+          THEN 'bad value' END AS why FROM j)
+SELECT message_id, sink,
+       CASE WHEN why IS NULL THEN ds END, CASE WHEN why IS NULL THEN tn END,
+       CASE WHEN why IS NULL AND t_id = 'INTEGER' THEN TRY_CAST(doc->>'$.id' AS BIGINT)
+            WHEN why IS NULL AND t_id = 'STRING' THEN TRY_CAST(doc->>'$.id' AS BIGINT) END,
+       CASE WHEN why IS NULL AND t_name IS NOT NULL THEN doc->>'$.name' END,
+       CASE WHEN why IS NULL AND t_extra IS NOT NULL THEN doc->>'$.extra_field' END,
+       why
+FROM r
+"""

@@ -145,7 +145,8 @@ class Warehouse:
 
     # -- commits -----------------------------------------------------------
     def write_commit(self, rows: DataFrame, schema: TableSchema, commit_id: str,
-                     create: bool = True, max_records_per_file: int | None = None) -> "Commit":
+                     create: bool = True, max_records_per_file: int | None = None,
+                     balance: bool = True) -> "Commit":
         """Write ``rows`` (declared columns plus dataset, table_name) as one commit.
 
         One pass writes every destination; writing the same commit id again
@@ -155,6 +156,10 @@ class Warehouse:
         shaped = rows.select(*[F.col(n).cast(t).alias(n) for n, t in schema.columns],
                              F.upper(F.col("dataset")).alias("dataset"), F.col("table_name"),
                              F.lit(commit_id).alias("commit_id"))
+        if balance:
+            # Adaptive rebalance on the destination: small destinations share a
+            # writer (few files), hot ones are split by size over several.
+            shaped = shaped.hint("rebalance", "dataset", "table_name")
         observation = _Observed()
         writer = (observation.watch(shaped).write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic"))
@@ -180,9 +185,15 @@ class Warehouse:
 
     def register_commit(self, dataset: str, table: str, commit_id: str) -> None:
         """Make a commit whose files are complete visible to readers."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(dataset, table)} ADD IF NOT EXISTS "
-                       f"PARTITION (commit_id = '{commit_id}') "
-                       f"LOCATION '{self.location(dataset, table)}/commit_id={commit_id}'")
+        self.register_commits(dataset, table, [commit_id])
+
+    def register_commits(self, dataset: str, table: str, commit_ids: Sequence[str]) -> None:
+        """Register several complete commits of one table in one catalog statement."""
+        if not commit_ids:
+            return
+        parts = " ".join(f"PARTITION (commit_id = '{c}') LOCATION '{self.location(dataset, table)}/commit_id={c}'"
+                         for c in commit_ids)
+        self.spark.sql(f"ALTER TABLE {self.qualified(dataset, table)} ADD IF NOT EXISTS {parts}")
 
     def drop_commits(self, dataset: str, table: str, commit_ids: Sequence[str]) -> None:
         """Remove whole commits from a table in one catalog change."""

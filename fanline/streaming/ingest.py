@@ -79,7 +79,10 @@ class Ledger:
         return entries.where(F.col("commit_id") != exclude_commit).select("message_id")
 
     def record(self, elements: DataFrame, commit_id: str) -> None:
+        # Rebalance on the hour: one file per touched hour for small batches,
+        # split by size for large ones, instead of one file per task and hour.
         (elements.select("message_id", "publish_hour", F.lit(commit_id).alias("commit_id"))
+         .hint("rebalance", "publish_hour")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("publish_hour", "commit_id").parquet(self.path))
 

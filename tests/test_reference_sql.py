@@ -76,6 +76,8 @@ CASES = {
     "reject_rate_by_device": (traffic.reject_rate_by_device, Q.REJECT_RATE_BY_DEVICE),
     "destination_catalog_validate": (catalog.destination_catalog_validate, Q.CATALOG_VALIDATION),
     "provision_tables": (catalog.provision_tables, Q.PROVISION_PLAN),
+    "apply_destination_schema": (catalog.apply_destination_schema, Q.CATALOG_FITTED_ROWS),
+    "tick_day_backfill": (streams.tick_day_backfill, Q.TICK_FANOUT_ROWS),
 }
 
 
