@@ -136,7 +136,9 @@ def landed_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "upsert")
     landed = _t(spark, data_dir, "landed_rows").select(*LANDED)
     M.load_rows(wh, landed)
-    new = fanned_rows(conforming_messages(S.messages(spark, data_dir)))
+    # Decode the messages once: the new rows are staged and read twice below.
+    fanned_rows(conforming_messages(S.messages(spark, data_dir))).write.parquet(f"{wh.root}/staging/new")
+    new = spark.read.parquet(f"{wh.root}/staging/new")
     tables = sorted(set(wh.tables()) | {(r[0].upper(), TABLE) for r in new.select("dataset").distinct().collect()})
     for d, t in tables:
         wh.create_table(d, t, M.schema_for(d))

@@ -134,13 +134,14 @@ class Warehouse:
 
     def tables(self, table_name: str | None = None) -> list[tuple[str, str]]:
         """(dataset, table) of the warehouse's tables (named ``table_name`` if given)."""
+        like = f" LIKE '{self.db_prefix}*'" if self.db_prefix else ""
         out = []
-        for db in self.spark.catalog.listDatabases():
-            if db.name == "default" or not db.name.startswith(self.db_prefix):
+        for db in [r[0] for r in self.spark.sql(f"SHOW DATABASES{like}").collect()]:
+            if db == "default" or not db.startswith(self.db_prefix):
                 continue
-            for t in self.spark.catalog.listTables(db.name):
-                if table_name is None or t.name == table_name:
-                    out.append((db.name[len(self.db_prefix):].upper(), t.name))
+            for row in self.spark.sql(f"SHOW TABLES IN {_quote(db)}").collect():
+                if not row["isTemporary"] and (table_name is None or row["tableName"] == table_name):
+                    out.append((db[len(self.db_prefix):].upper(), row["tableName"]))
         return sorted(out)
 
     # -- commits -----------------------------------------------------------
