@@ -52,6 +52,12 @@ def destination_inventory(spark, data_dir):
     return C.destination_inventory(_t(spark, data_dir, "destinations"), _t(spark, data_dir, "landed_rows"))
 
 
+def destination_freshness(spark, data_dir):
+    """How current each destination table is: its last finished commit against the newest message."""
+    return C.destination_freshness(_t(spark, data_dir, "landed_rows"), _t(spark, data_dir, "commit_log"),
+                                   S.messages(spark, data_dir))
+
+
 def error_reason_summary(spark, data_dir):
     return C.error_reason_summary(_t(spark, data_dir, "insert_errors"))
 

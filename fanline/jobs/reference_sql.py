@@ -585,3 +585,60 @@ SELECT message_id, sink,
        why
 FROM r
 """
+
+
+DESTINATION_FRESHNESS = f"""
+WITH f AS (SELECT commit_id, sink, min(finished_ts) AS fin FROM commit_log WHERE finished_ts IS NOT NULL GROUP BY ALL),
+l AS (SELECT upper(dataset) AS dataset, table_name, fin FROM landed_rows
+      JOIN f ON f.commit_id = landed_rows.commit_id AND f.sink = ({_SINK})),
+t AS (SELECT dataset, table_name, count(*) AS n, max(fin) AS last_finished FROM l GROUP BY ALL)
+SELECT dataset, table_name, n, last_finished,
+       (epoch_us((SELECT max(publish_ts) FROM messages)) - epoch_us(last_finished)) / 1e6
+FROM t
+"""
+
+REJECTS_BY_DESTINATION_WINDOW = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT {_floor_ts('publish_ts', 300_000_000)}, 'INDIVIDUAL_TEST_' || {SHARED_KEY}, reason, count(*)
+FROM decoded WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
+_CONFORMING_PER_DESTINATION = """
+r AS (SELECT FLOOR AS w, 'ALL_TEST' AS ds FROM decoded WHERE reason IS NULL
+      UNION ALL SELECT FLOOR, 'INDIVIDUAL_TEST_' || KEY FROM decoded WHERE reason IS NULL)
+"""
+
+WRITER_SHARDS = f"""
+WITH {DECODED_MESSAGES_CTE}, {_CONFORMING_PER_DESTINATION.replace('FLOOR', _floor_ts('publish_ts', 300_000_000))
+                                                         .replace('KEY', SHARED_KEY)},
+f AS (SELECT ds, w, count(*) AS n FROM r GROUP BY ALL),
+g AS (SELECT f.w, f.ds, f.n, greatest(1, ceil(greatest(f.n, coalesce(p.n, 0)) / 500))::INT AS shards
+      FROM f LEFT JOIN f p ON p.ds = f.ds AND p.w = f.w - INTERVAL 5 MINUTE)
+SELECT w, ds, n, shards, n / shards FROM g
+"""
+
+MINUTE_ANOMALIES = f"""
+WITH c AS (SELECT epoch_us({_floor_ts('publish_ts', 60_000_000)}) // 60000000 AS m, count(DISTINCT message_id) AS n
+           FROM messages GROUP BY 1),
+span AS (SELECT range AS m FROM range((SELECT min(m) FROM c), (SELECT max(m) FROM c) + 1)),
+s AS (SELECT span.m, coalesce(c.n, 0) AS n, ((span.m // 60 + 72) % 168)::INT AS how FROM span LEFT JOIN c USING (m)),
+norm AS (SELECT how, avg(n) AS e, stddev_pop(n) AS sd FROM s GROUP BY how)
+SELECT make_timestamp(s.m * 60000000), s.how, s.n, norm.e,
+       CASE WHEN sd > 0 THEN (s.n - e) / sd ELSE 0.0 END AS z,
+       abs(CASE WHEN sd > 0 THEN (s.n - e) / sd ELSE 0.0 END) > 3.0
+FROM s JOIN norm USING (how)
+"""
+
+NEXT_HOUR_FORECAST = f"""
+WITH {DECODED_MESSAGES_CTE}, {_CONFORMING_PER_DESTINATION.replace('FLOOR', _floor_ts('publish_ts', 3_600_000_000))
+                                                         .replace('KEY', SHARED_KEY)},
+h AS (SELECT ds, w, count(*) AS n FROM r GROUP BY ALL),
+nxt AS (SELECT ds, max(w) + INTERVAL 1 HOUR AS fh FROM h GROUP BY ds),
+j AS (SELECT h.*, nxt.fh, (epoch_us(nxt.fh) - epoch_us(h.w)) / 3600000000 AS age FROM h JOIN nxt USING (ds))
+SELECT ds, fh,
+       round(coalesce(avg(n) FILTER (WHERE age % 24 = 0 AND age <= 168), sum(n) FILTER (WHERE age <= 24) / 24.0), 2),
+       CASE WHEN count(*) FILTER (WHERE age % 24 = 0 AND age <= 168) > 0 THEN 'same hour of day'
+            ELSE 'last 24 hours' END
+FROM j GROUP BY ds, fh
+"""

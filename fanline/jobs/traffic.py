@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanline.functions.keys import DEVICE_SALT, SHARED_SALT, key_number
@@ -105,6 +105,11 @@ def _latest(rows: DataFrame) -> DataFrame:
     return best.select("ordering_key", "r.message_id", "r.publish_ts", "r.id", "r.name", "r.extra_field")
 
 
+def rejects_by_destination_window(spark, data_dir):
+    """Rejected messages per keyed table, reason and five-minute flush window."""
+    return T.rejects_by_destination_window(_m(spark, data_dir))
+
+
 def reject_rate_by_device(spark, data_dir):
     return T.reject_rate_by_device(_m(spark, data_dir))
 
@@ -207,8 +212,12 @@ def writer_shard_autotune(spark: SparkSession, data_dir: str, target_rows: int =
     flows = (ok.select(T.floor_ts(F.col("publish_ts"), T.FLUSH_MICROS).alias("window_start"),
                        F.explode(F.array(F.lit(CONSOLIDATED), keyed)).alias("dataset"))
              .groupBy("dataset", "window_start").agg(F.count(F.lit(1)).alias("n_rows")))
-    w = Window.partitionBy("dataset").orderBy("window_start")
-    load = F.greatest(F.col("n_rows"), F.coalesce(F.lag("n_rows").over(w), F.lit(0)))
+    # The previous flush of the same destination comes from an equi-join on the
+    # shifted window, so no task ever holds a destination's whole history.
+    prev = flows.select("dataset", (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_start"),
+                        F.col("n_rows").alias("prev_rows"))
+    load = F.greatest(F.col("n_rows"), F.coalesce(F.col("prev_rows"), F.lit(0)))
     shards = F.greatest(F.lit(1), F.ceil(load / F.lit(target_rows))).cast("int")
-    return (flows.select("window_start", "dataset", "n_rows", shards.alias("shards"))
+    return (flows.join(prev, ["dataset", "window_start"], "left")
+            .select("window_start", "dataset", "n_rows", shards.alias("shards"))
             .withColumn("rows_per_shard", F.col("n_rows") / F.col("shards")))

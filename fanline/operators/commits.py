@@ -199,3 +199,17 @@ def write_with_retry(errors: DataFrame) -> DataFrame:
                    .when(F.col("last_try").isNotNull(), F.col("last_try.x")))
     return j.select("message_id", "sink", status.alias("status"), tries.cast("int").alias("tries"),
                     last_reason.alias("last_reason"))
+
+
+def destination_freshness(landed: DataFrame, commit_log: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per destination table: committed rows, its last finished commit, and how far
+    that commit trails the newest published message (seconds)."""
+    finished = finished_commits(commit_log).select("commit_id", "sink", "finished_ts")
+    committed = (landed.withColumn("sink", sink_of(F.col("dataset"))).where(F.col("sink").isNotNull())
+                 .join(finished, ["commit_id", "sink"]))
+    per_table = (committed.groupBy(F.upper("dataset").alias("dataset"), "table_name")
+                 .agg(F.count(F.lit(1)).alias("n_committed_rows"), F.max("finished_ts").alias("last_finished")))
+    newest = messages.agg(F.max("publish_ts")).scalar()
+    lag = (F.unix_micros(newest) - F.unix_micros("last_finished")) / F.lit(1e6)
+    return per_table.select("dataset", "table_name", "n_committed_rows", "last_finished",
+                            lag.alias("lag_seconds"))

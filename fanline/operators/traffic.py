@@ -164,3 +164,12 @@ def reject_rate_by_device(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"))
             .withColumn("reject_share", F.col("n_rejected") / F.col("n_messages")))
+
+
+def rejects_by_destination_window(messages: DataFrame) -> DataFrame:
+    """Messages that can never become rows, per shared-key keyed table, reason and flush window."""
+    d = R.decoded(R.distinct_messages(messages, ["publish_ts", "payload"])).where(F.col("reason").isNotNull())
+    keyed = F.concat(F.lit(KEYED_TEMPLATE), key_number(F.col("message_id"), SHARED_SALT).cast("string"))
+    return (d.groupBy(floor_ts(F.col("publish_ts"), FLUSH_MICROS).alias("window_start"), keyed.alias("dataset"),
+                      "reason")
+            .agg(F.count(F.lit(1)).alias("n_messages")))

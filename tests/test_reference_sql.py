@@ -78,6 +78,11 @@ CASES = {
     "provision_tables": (catalog.provision_tables, Q.PROVISION_PLAN),
     "apply_destination_schema": (catalog.apply_destination_schema, Q.CATALOG_FITTED_ROWS),
     "tick_day_backfill": (streams.tick_day_backfill, Q.TICK_FANOUT_ROWS),
+    "destination_freshness": (landed.destination_freshness, Q.DESTINATION_FRESHNESS),
+    "rejects_by_destination_window": (traffic.rejects_by_destination_window, Q.REJECTS_BY_DESTINATION_WINDOW),
+    "writer_shard_autotune": (traffic.writer_shard_autotune, Q.WRITER_SHARDS),
+    "throughput_anomaly": (traffic.throughput_anomaly, Q.MINUTE_ANOMALIES),
+    "load_forecast": (traffic.load_forecast, Q.NEXT_HOUR_FORECAST),
 }
 
 
