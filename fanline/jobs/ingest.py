@@ -32,7 +32,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, fanout: FanOut = TAGGED,
         provision(wh, fanout)
     elements = I.message_elements(S.messages(spark, data_dir))
     result = I.ingest_commit(wh, elements, fanout, "message_id", new_writer_id(), 0,
-                             commit_log=I.CommitLog(spark, f"{wh.root}/commit_log"))
+                             commit_log=I.CommitLog(spark, f"{wh.root}/commit_log"), stage=True)
     return wh, result
 
 
@@ -46,7 +46,7 @@ def destination_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _events_fanout(spark: SparkSession, data_dir: str, name: str):
     wh = fresh_warehouse(spark, name)
     elements = event_elements(S.read_table(spark, data_dir, "events"))
-    I.ingest_commit(wh, elements, TAGGED, "element_id", new_writer_id(), 0)
+    I.ingest_commit(wh, elements, TAGGED, "element_id", new_writer_id(), 0, stage=True)
     return wh
 
 
@@ -67,7 +67,8 @@ def write_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "consolidated")
     only_wide = FanOut("consolidated", (SinkSpec("all", WIDE, dataset=CONSOLIDATED),))
     elements = I.message_elements(S.messages(spark, data_dir))
-    I.ingest_commit(wh, elements, only_wide, "message_id", new_writer_id(), 0, write_rejects=False)
+    I.ingest_commit(wh, elements, only_wide, "message_id", new_writer_id(), 0,
+                    write_rejects=False, stage=True)
     return wh.read(CONSOLIDATED, TABLE).select("id", "name", "extra_field")
 
 
@@ -76,7 +77,8 @@ def write_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "routed")
     only_narrow = FanOut("routed", (SinkSpec("individual", NARROW, SHARED_SALT),))
     elements = I.message_elements(S.messages(spark, data_dir))
-    I.ingest_commit(wh, elements, only_narrow, "message_id", new_writer_id(), 0, write_rejects=False)
+    I.ingest_commit(wh, elements, only_narrow, "message_id", new_writer_id(), 0,
+                    write_rejects=False, stage=True)
     return wh.read_many(wh.tables(TABLE), ["id", "name"]).select("dataset", "id", "name")
 
 
@@ -85,7 +87,8 @@ def strip_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "strip")
     only_wide = FanOut("stripped", (SinkSpec("all", WIDE, dataset=CONSOLIDATED),))
     elements = I.message_elements(S.messages(spark, data_dir))
-    I.ingest_commit(wh, elements, only_wide, "message_id", new_writer_id(), 0, write_rejects=False)
+    I.ingest_commit(wh, elements, only_wide, "message_id", new_writer_id(), 0,
+                    write_rejects=False, stage=True)
     return wh.spark.table(wh.qualified(CONSOLIDATED, TABLE)).select("id", "name", "extra_field")
 
 
@@ -103,7 +106,8 @@ def append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = I.message_elements(S.messages(spark, data_dir))
     first, second = new_writer_id(), new_writer_id()
     for writer, batch in ((first, 0), (first, 0), (second, 0)):
-        I.ingest_commit(wh, elements, only_wide, "message_id", writer, batch, write_rejects=False)
+        I.ingest_commit(wh, elements, only_wide, "message_id", writer, batch,
+                        write_rejects=False, stage=True)
     return wh.read(CONSOLIDATED, TABLE).select("id", "name", "extra_field")
 
 
@@ -112,7 +116,8 @@ def append_to_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "append_existing")
     M.load_rows(wh, S.read_table(spark, data_dir, "landed_rows"))
     elements = I.message_elements(S.messages(spark, data_dir))
-    I.ingest_commit(wh, elements, TAGGED, "message_id", new_writer_id(), 0, write_rejects=False)
+    I.ingest_commit(wh, elements, TAGGED, "message_id", new_writer_id(), 0,
+                    write_rejects=False, stage=True)
     return wh.read_many(wh.tables(TABLE), ["id", "name", "extra_field"]).select(*ROWS)
 
 

@@ -79,7 +79,7 @@ def tick_day_backfill(spark: SparkSession, data_dir: str, schedule_id: int = 1,
     wh = fresh_warehouse(spark, "tick_backfill")
     ticks = K.batch_ticks(S.read_table(spark, data_dir, "tick_schedules")).where(F.col("schedule_id") == schedule_id)
     I.ingest_commit(wh, K.tick_elements(ticks), TICKS, "element_id", writer_id or new_writer_id(), 0,
-                    write_rejects=False)
+                    write_rejects=False, stage=True)
     return I.read_fanout(wh, TICKS).select(*ROWS)
 
 

@@ -45,8 +45,12 @@ def message_elements(messages: DataFrame) -> DataFrame:
     Columns: message_id, publish_ts, payload, payload_bytes, reason and the
     wide row (id, name, extra_field), NULL unless the body fits.
     """
-    return (R.decoded(R.distinct_messages(messages))
-            .select("message_id", "publish_ts", "payload", "payload_bytes", "reason", *ROW_COLUMNS))
+    d = R.decoded(R.distinct_messages(messages))
+    # Only rejected rows keep their body (for the rejects table); rows that fit
+    # carry just the decoded fields, which keeps cached or staged batches small.
+    return d.select("message_id", "publish_ts",
+                    F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+                    "payload_bytes", "reason", *ROW_COLUMNS)
 
 
 class CommitLog:
@@ -75,7 +79,8 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
                   writer_id: str, batch_id: int, *, write_rejects: bool = True,
                   commit_log: CommitLog | None = None,
                   on_sink_written: Callable[[str, Commit], None] | None = None,
-                  max_records_per_file: int | None = None, persist: bool = True) -> BatchResult:
+                  max_records_per_file: int | None = None, persist: bool = True,
+                  stage: bool = False) -> BatchResult:
     """Write one commit of ``elements`` to every sink of ``fanout``.
 
     ``elements`` carry ``element_id``, the wide row columns and ``reason``
@@ -83,11 +88,21 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
     replaces that commit's files, so a replayed batch leaves one copy.
     Rows that can never be written go, with their reason, to the rejects
     table when ``write_rejects`` is set; they are never retried.
+
+    Every sink reads the elements once more.  A micro-batch is small, so it
+    is persisted (``persist``); a batch job over a whole table instead
+    ``stage``s the elements as a table in the warehouse's shared folder, which
+    survives lost executors and lets each sink read only its columns.
     """
     cid = commit_id(writer_id, batch_id)
     result = BatchResult(cid)
     started = dt.datetime.now(dt.timezone.utc)
-    cached = elements.persist(StorageLevel.MEMORY_AND_DISK) if persist else elements
+    if stage:
+        staged = f"{warehouse.root}/staging/elements-{cid}"
+        elements.write.mode("overwrite").parquet(staged)
+        cached, persist = warehouse.spark.read.parquet(staged), False
+    else:
+        cached = elements.persist(StorageLevel.MEMORY_AND_DISK) if persist else elements
     try:
         good = cached.where(F.col("reason").isNull()) if "reason" in cached.columns else cached
         for sink in fanout.sinks:
