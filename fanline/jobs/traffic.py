@@ -60,8 +60,10 @@ def approx_payload_size_quantiles(spark, data_dir):
     return T.approx_payload_size_quantiles(_m(spark, data_dir))
 
 
-def dedupe_redeliveries(spark, data_dir):
-    return T.dedupe_redeliveries(_m(spark, data_dir))
+def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse deliveries to one row per message as a watermarked streaming aggregation."""
+    return W.collapse_redeliveries(spark, S.stream_table(spark, data_dir, "messages", max_files_per_trigger=1),
+                                   run_dir(spark, "redeliveries"))
 
 
 def dedupe_publisher_retries(spark, data_dir):

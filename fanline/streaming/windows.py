@@ -100,3 +100,47 @@ def watermarked_window_counts(spark: SparkSession, stream: DataFrame, root: str,
     still_open = state.select(F.col("key.window.start").alias("window_start"),
                               F.col("value").getField(counter).cast("bigint").alias("n_rows"))
     return emitted.unionByName(still_open)
+
+
+def collapse_redeliveries(spark: SparkSession, stream: DataFrame, root: str, delay: str = "48 hours",
+                          trigger: dict | None = None) -> DataFrame:
+    """One row per message with its delivery count and highest attempt, kept as a stream.
+
+    The aggregation is keyed by (message_id, publish_ts) - every delivery of a
+    message shares its publish time - under a watermark on publish_ts, so
+    state is dropped once a message is older than ``delay`` behind the newest
+    publish time seen; a delivery later than that is not counted.  Update
+    mode emits each changed message per micro-batch; the emitted rows are
+    written under the batch id and the current table is the latest emitted
+    row per message.
+    """
+    from fanline.operators.rows import LAST_ATTEMPT
+
+    attempt = F.coalesce(F.col("delivery_attempt"), F.lit(LAST_ATTEMPT))
+    pick = [F.min_by(F.col(c), F.struct(F.col(c).isNull(), attempt)).alias(c)
+            for c in ("ordering_key", "attributes", "payload")]
+    counted = (stream.withWatermark("publish_ts", delay)
+               .groupBy("message_id", "publish_ts")
+               .agg(*pick, F.count(F.lit(1)).alias("n_rows"), F.max("delivery_attempt").alias("max_attempt")))
+    out = f"{root}/updates"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out))
+
+    query = (counted.writeStream.outputMode("update").foreachBatch(keep)
+             .option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(**(trigger or {"availableNow": True})).start())
+    run_to_end(query)
+    try:
+        updates = spark.read.parquet(out)
+    except AnalysisException:
+        return spark.createDataFrame([], "message_id string, publish_ts timestamp, ordering_key string, "
+                                         "attributes map<string,string>, payload binary, n_rows bigint, "
+                                         "max_attempt int")
+    latest = updates.groupBy("message_id").agg(F.max_by(F.struct(*[c for c in updates.columns
+                                                                    if c not in ("message_id", "batch_id")]),
+                                                         F.col("batch_id")).alias("r"))
+    return latest.select("message_id", "r.publish_ts", "r.ordering_key", "r.attributes", "r.payload",
+                         "r.n_rows", "r.max_attempt")

@@ -64,3 +64,21 @@ def test_batch_and_stream_give_the_same_tables(spark, small):
     a = streams.message_backfill_available_now(spark, small).collect()
     b = streams.tagged_fanout_ingest(spark, small).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_redelivery_collapse_is_bounded_by_its_watermark(spark):
+    from fanline.streaming.windows import collapse_redeliveries
+    folder = run_dir(spark, "redeliver_in")
+    body = b'{"id": 1}'
+    _write_file(spark, folder, "b1", [_message("old", 0, 1, body), _message("new", 3000, 1, body)])
+    # "old" is delivered again two days after newer messages were seen.
+    _write_file(spark, folder, "b2", [_message("old", 0, 2, body)])
+
+    def run(delay):
+        stream = (spark.readStream.schema(S.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(folder))
+        rows = collapse_redeliveries(spark, stream, run_dir(spark, "redeliver"), delay=delay).collect()
+        return {r.message_id: (r.n_rows, r.max_attempt) for r in rows}
+
+    assert run("72 hours") == {"old": (2, 2), "new": (1, 1)}
+    assert run("1 hour") == {"old": (1, 1), "new": (1, 1)}
