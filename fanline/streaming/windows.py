@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,12 +107,14 @@ def collapse_redeliveries(spark: SparkSession, stream: DataFrame, root: str, del
     """One row per message with its delivery count and highest attempt, kept as a stream.
 
     The aggregation is keyed by (message_id, publish_ts) - every delivery of a
-    message shares its publish time - under a watermark on publish_ts, so
-    state is dropped once a message is older than ``delay`` behind the newest
-    publish time seen; a delivery later than that is not counted.  Update
-    mode emits each changed message per micro-batch; the emitted rows are
-    written under the batch id and the current table is the latest emitted
-    row per message.
+    message shares its publish time - under a watermark on publish_ts, so a
+    message's state is dropped once it is older than ``delay`` behind the
+    newest publish time seen.  Update mode emits each changed message per
+    micro-batch; the emitted rows are written under the batch id, and the
+    current table merges a message's emissions (see below).  A delivery
+    later than the watermark, after the message's state was dropped, is not
+    counted: the result equals the batch one while lateness stays under
+    ``delay``.
     """
     from fanline.operators.rows import LAST_ATTEMPT
 
@@ -139,8 +141,17 @@ def collapse_redeliveries(spark: SparkSession, stream: DataFrame, root: str, del
         return spark.createDataFrame([], "message_id string, publish_ts timestamp, ordering_key string, "
                                          "attributes map<string,string>, payload binary, n_rows bigint, "
                                          "max_attempt int")
-    latest = updates.groupBy("message_id").agg(F.max_by(F.struct(*[c for c in updates.columns
-                                                                    if c not in ("message_id", "batch_id")]),
-                                                         F.col("batch_id")).alias("r"))
-    return latest.select("message_id", "r.publish_ts", "r.ordering_key", "r.attributes", "r.payload",
-                         "r.n_rows", "r.max_attempt")
+    # A message's state may be evicted by the watermark and started again by a
+    # later delivery.  Within one state's life its emitted count only grows,
+    # so a drop marks a new state: the total is the sum of each state's last
+    # emitted count.  A message's emissions are few (one per micro-batch that
+    # saw it), so the window per message stays small.
+    order = Window.partitionBy("message_id").orderBy("batch_id")
+    nxt = F.lead("n_rows").over(order)
+    closing = nxt.isNull() | (nxt <= F.col("n_rows"))
+    marked = updates.withColumn("_closing", closing)
+    picks = [F.min_by(F.col(c), F.struct(F.col(c).isNull(), F.col("batch_id"))).alias(c)
+             for c in ("publish_ts", "ordering_key", "attributes", "payload")]
+    return (marked.groupBy("message_id")
+            .agg(*picks, F.sum(F.when(F.col("_closing"), F.col("n_rows"))).cast("bigint").alias("n_rows"),
+                 F.max("max_attempt").alias("max_attempt")))

@@ -71,8 +71,10 @@ def test_redelivery_collapse_is_bounded_by_its_watermark(spark):
     folder = run_dir(spark, "redeliver_in")
     body = b'{"id": 1}'
     _write_file(spark, folder, "b1", [_message("old", 0, 1, body), _message("new", 3000, 1, body)])
-    # "old" is delivered again two days after newer messages were seen.
-    _write_file(spark, folder, "b2", [_message("old", 0, 2, body)])
+    _write_file(spark, folder, "b2", [_message("next", 3001, 1, body)])
+    # "old" is delivered again two days after newer messages were seen,
+    # after its state has been dropped under the short watermark.
+    _write_file(spark, folder, "b3", [_message("old", 0, 2, body)])
 
     def run(delay):
         stream = (spark.readStream.schema(S.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
@@ -80,5 +82,6 @@ def test_redelivery_collapse_is_bounded_by_its_watermark(spark):
         rows = collapse_redeliveries(spark, stream, run_dir(spark, "redeliver"), delay=delay).collect()
         return {r.message_id: (r.n_rows, r.max_attempt) for r in rows}
 
-    assert run("72 hours") == {"old": (2, 2), "new": (1, 1)}
-    assert run("1 hour") == {"old": (1, 1), "new": (1, 1)}
+    assert run("72 hours") == {"old": (2, 2), "new": (1, 1), "next": (1, 1)}
+    # Under a one-hour watermark the state of "old" is gone and its late copy is dropped.
+    assert run("1 hour") == {"old": (1, 1), "new": (1, 1), "next": (1, 1)}
