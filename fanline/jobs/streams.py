@@ -7,13 +7,12 @@ is committed, and returns the destination tables read back.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanline.jobs.common import fresh_warehouse
 from fanline.plans import ingest as I
+from fanline.plans.retry import with_retries
 from fanline.plans.sinks import BRANCHED, TAGGED, TICKS, FanOut
 from fanline.plans.warehouse import Warehouse
 from fanline.session import new_writer_id
@@ -89,7 +88,6 @@ class _LastTick:
     def __init__(self, n_ticks: int):
         self.n_ticks = n_ticks
         self.batch = None
-        self.done = threading.Event()
 
     def seen(self, batch_id: int, max_tick) -> None:
         if max_tick is not None and max_tick >= self.n_ticks - 1 and self.batch is None:
@@ -101,8 +99,9 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
                     checkpoint: str | None = None, max_retries: int = 10) -> None:
     """Stream one schedule's ticks through the clock fan-out until its last tick is committed.
 
-    A failed micro-batch write is retried up to ``max_retries`` times by
-    restarting from the checkpoint; each retry replaces the partial commit.
+    A transient failure is retried up to ``max_retries`` times by restarting
+    from the checkpoint; each retry replaces the partial commit.  Permanent
+    errors (analysis, schema conflicts) fail at once.
     """
     checkpoint = checkpoint or f"{wh.root}/checkpoint"
     writer_id = G.writer_identity(spark, checkpoint)
@@ -121,7 +120,8 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
 
     if n_ticks == 0:
         return
-    for attempt in range(max_retries + 1):
+
+    def run_once() -> None:
         stream = K.stream_ticks(spark, schedule, realtime=realtime, ticks_per_batch=ticks_per_batch)
         query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
                  .trigger(**(trigger or ({"processingTime": G.DEFAULT_TRIGGER} if realtime else
@@ -133,14 +133,13 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
                 if last.batch is not None and progress is not None and progress["batchId"] >= last.batch:
                     break
                 query.awaitTermination(0.2)
+        finally:
             query.stop()
-            if query.exception() is not None:
-                raise query.exception()
-            return
-        except Exception:
-            query.stop()
-            if attempt == max_retries:
-                raise
+        if query.exception() is not None:
+            raise query.exception()
+
+    # A failed micro-batch restarts from the checkpoint and replaces its partial commit.
+    with_retries(run_once, max_retries)
 
 
 def tick_fanout_ingest(spark: SparkSession, data_dir: str, schedule_id: int = 1) -> DataFrame:

@@ -83,3 +83,34 @@ def test_replace_contents_keeps_every_row_in_one_commit(spark):
     after = wh.read_many(tables, ["id", "name", "extra_field"]).collect()
     assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr)
     assert all(len(wh.commits(*a)) == 1 for a in tables)
+
+
+def test_retries_stop_at_the_cap_and_skip_permanent_errors():
+    from fanline.plans.retry import with_retries
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise RuntimeError("transient")
+        return "done"
+
+    assert with_retries(flaky, backoff_s=0) == "done" and len(calls) == 3
+    calls.clear()
+
+    def broken():
+        calls.append(1)
+        raise RuntimeError("always")
+
+    with pytest.raises(RuntimeError):
+        with_retries(broken, max_retries=10, backoff_s=0)
+    assert len(calls) == 11
+    calls.clear()
+
+    def permanent():
+        calls.append(1)
+        raise SchemaConflict("bad table")
+
+    with pytest.raises(SchemaConflict):
+        with_retries(permanent, backoff_s=0)
+    assert len(calls) == 1
