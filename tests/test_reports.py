@@ -99,3 +99,21 @@ def test_heavy_hitters_are_exact(spark, medium):
     n = m.count()
     exact = {r.ordering_key: r["count"] for r in m.groupBy("ordering_key").count().collect()}
     assert got == {k: v for k, v in exact.items() if v >= 0.05 * n}
+
+
+def test_upsert_merge_is_idempotent(spark):
+    # Made-up old and new rows: id 1 is replaced, id 2 keeps its greatest old row, NULL ids stay.
+    old = spark.createDataFrame(
+        [("ALL_TEST", 1, "a", "x"), ("ALL_TEST", 2, "b", None), ("ALL_TEST", 2, "c", None),
+         ("ALL_TEST", None, "n", None)],
+        "dataset string, id bigint, name string, extra_field string")
+    new = spark.createDataFrame(
+        [("ALL_TEST", 1, "z", "y", dt.datetime(2026, 3, 2, 1), "m2"),
+         ("ALL_TEST", 1, "w", "y", dt.datetime(2026, 3, 2, 1), "m1")],
+        "dataset string, id bigint, name string, extra_field string, publish_ts timestamp, message_id string")
+    once = landed.landed_upsert(old, new)
+    twice = landed.landed_upsert(once.drop("table_name"), new)
+    rows = sorted(map(tuple, once.collect()), key=repr)
+    assert rows == sorted(map(tuple, twice.collect()), key=repr)
+    assert ("ALL_TEST", "gps_test", 1, "z", "y") in rows and ("ALL_TEST", "gps_test", 2, "c", None) in rows
+    assert ("ALL_TEST", "gps_test", None, "n", None) in rows and len(rows) == 3
