@@ -54,7 +54,10 @@ def batch_ticks(schedules: DataFrame, chunk_size: int = CHUNK, partitions: int |
     chunks = runs.select("*", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.floor((F.col("n_ticks") - 1) / F.lit(chunk_size)).cast("bigint")
     )).alias("chunk"))
-    spread = chunks.repartition(partitions) if partitions else chunks.repartition("schedule_id", "chunk")
+    # An explicit partition count: adaptive execution never merges these tiny
+    # chunk rows into one task, so the ticks are generated in parallel.
+    n = partitions or max(1, schedules.sparkSession.sparkContext.defaultParallelism)
+    spread = chunks.repartition(n, "schedule_id", "chunk")
     lo = F.col("chunk") * F.lit(chunk_size)
     hi = F.least(F.col("n_ticks"), lo + F.lit(chunk_size)) - F.lit(1)
     ticks = spread.select("schedule_id", "start_ts", "interval_ms",
