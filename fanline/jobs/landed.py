@@ -13,6 +13,7 @@ from fanline.operators import rows as R
 from fanline.plans import ingest as I
 from fanline.plans import maintenance as M
 from fanline.plans.sinks import CONSOLIDATED, KEYED_TEMPLATE, TABLE, TAGGED
+from fanline.plans.warehouse import NARROW, WIDE
 from fanline.session import new_writer_id
 from fanline.sources import tables as S
 
@@ -257,9 +258,9 @@ def repair_until_reconciled(spark: SparkSession, data_dir: str, max_rounds: int
             for d, t in tables:
                 wh.drop_commits(d, t, [cid])
             written = wh.write_commit(replay.where(F.col("dataset") == CONSOLIDATED)
-                                      .withColumn("table_name", F.lit(TABLE)), M.WIDE, cid)
+                                      .withColumn("table_name", F.lit(TABLE)), WIDE, cid)
             narrow = wh.write_commit(replay.where(F.col("dataset") != CONSOLIDATED)
-                                     .withColumn("table_name", F.lit(TABLE)), M.NARROW, cid)
+                                     .withColumn("table_name", F.lit(TABLE)), NARROW, cid)
             tables = sorted(set(tables) | set(written.tables) | set(narrow.tables))
         still = broken(status())
         for cid in todo:

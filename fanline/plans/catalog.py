@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanline.functions import payload as P
-from fanline.plans.warehouse import TYPE_NAMES, TableSchema, Warehouse
+from fanline.plans.warehouse import TableSchema, Warehouse
 
 NO_DESTINATION = "no destination"
 SCHEMA_CONFLICT = "schema conflict"
@@ -123,5 +123,3 @@ def fit_to_catalog(elements: DataFrame, catalog: DataFrame, outputs=("id", "name
                     F.when(ok, F.col("table_name")).alias("table_name"),
                     *[F.when(ok, c).alias(n) for n, c in cols.items()], reason.alias("reason"))
 
-
-__all__ = ["validate", "plan_tables", "provision", "resolve", "fit_to_catalog", "TYPE_NAMES"]

@@ -31,8 +31,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ADDRESS = ("dataset", "table_name")
-TYPE_NAMES = {"INTEGER": "BIGINT", "INT64": "BIGINT", "STRING": "STRING"}
 
 
 class SchemaConflict(ValueError):

@@ -117,3 +117,12 @@ def test_upsert_merge_is_idempotent(spark):
     assert rows == sorted(map(tuple, twice.collect()), key=repr)
     assert ("ALL_TEST", "gps_test", 1, "z", "y") in rows and ("ALL_TEST", "gps_test", 2, "c", None) in rows
     assert ("ALL_TEST", "gps_test", None, "n", None) in rows and len(rows) == 3
+
+
+def test_repair_reconciles_every_broken_commit(spark, medium):
+    rows = landed.repair_until_reconciled(spark, medium).collect()
+    before = [r for r in landed.commit_reconcile(spark, medium).collect()
+              if r.status in ("missing rows", "extra rows")]
+    assert {(r.commit_id, r.sink) for r in rows} == {(r.commit_id, r.sink) for r in before}
+    for r in rows:
+        assert r.status_after == "ok" and r.landed_after == r.logged_rows and r.fixed_in_round == 1
