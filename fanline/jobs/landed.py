@@ -59,6 +59,11 @@ def destination_freshness(spark, data_dir):
                                    S.messages(spark, data_dir))
 
 
+def commit_size_profile(spark, data_dir):
+    """Rows, tables reached and duration of every commit, to size triggers and compaction."""
+    return C.commit_size_profile(_t(spark, data_dir, "landed_rows"), _t(spark, data_dir, "commit_log"))
+
+
 def error_reason_summary(spark, data_dir):
     return C.error_reason_summary(_t(spark, data_dir, "insert_errors"))
 

@@ -642,3 +642,13 @@ SELECT ds, fh,
             ELSE 'last 24 hours' END
 FROM j GROUP BY ds, fh
 """
+
+
+COMMIT_SIZE_PROFILE = f"""
+WITH t AS (SELECT commit_id, {_SINK} AS sink, upper(dataset) AS ds, count(*) AS n FROM landed_rows
+           GROUP BY 1, 2, 3 HAVING sink IS NOT NULL),
+s AS (SELECT commit_id, sink, sum(n) AS landed, count(*) AS tables, max(n) AS biggest FROM t GROUP BY 1, 2),
+c AS (SELECT commit_id, sink, min(started_ts) AS st, min(finished_ts) AS fi FROM commit_log GROUP BY 1, 2)
+SELECT s.commit_id, s.sink, s.landed, s.tables, s.biggest, (epoch_us(c.fi) - epoch_us(c.st)) / 1e6
+FROM s LEFT JOIN c ON c.commit_id = s.commit_id AND c.sink = s.sink
+"""

@@ -213,3 +213,19 @@ def destination_freshness(landed: DataFrame, commit_log: DataFrame, messages: Da
     lag = (F.unix_micros(newest) - F.unix_micros("last_finished")) / F.lit(1e6)
     return per_table.select("dataset", "table_name", "n_committed_rows", "last_finished",
                             lag.alias("lag_seconds"))
+
+
+def commit_size_profile(landed: DataFrame, commit_log: DataFrame) -> DataFrame:
+    """Per (commit, sink) that landed rows: rows, tables reached, the largest table's
+    rows, and how long the commit took (NULL when it never finished)."""
+    per_table = (landed.withColumn("sink", sink_of(F.col("dataset"))).where(F.col("sink").isNotNull())
+                 .groupBy("commit_id", "sink", F.upper("dataset").alias("ds"))
+                 .agg(F.count(F.lit(1)).alias("rows")))
+    sizes = per_table.groupBy("commit_id", "sink").agg(
+        F.sum("rows").cast("bigint").alias("landed"), F.count(F.lit(1)).alias("n_tables"),
+        F.max("rows").cast("bigint").alias("max_table_rows"))
+    timing = commit_log.groupBy("commit_id", "sink").agg(
+        F.min("started_ts").alias("started"), F.min("finished_ts").alias("finished"))
+    duration = (F.unix_micros("finished") - F.unix_micros("started")) / F.lit(1e6)
+    return (sizes.join(timing, ["commit_id", "sink"], "left")
+            .select("commit_id", "sink", "landed", "n_tables", "max_table_rows", duration.alias("duration_s")))

@@ -83,6 +83,7 @@ CASES = {
     "writer_shard_autotune": (traffic.writer_shard_autotune, Q.WRITER_SHARDS),
     "throughput_anomaly": (traffic.throughput_anomaly, Q.MINUTE_ANOMALIES),
     "load_forecast": (traffic.load_forecast, Q.NEXT_HOUR_FORECAST),
+    "commit_size_profile": (landed.commit_size_profile, Q.COMMIT_SIZE_PROFILE),
 }
 
 
