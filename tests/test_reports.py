@@ -64,10 +64,30 @@ def test_distinct_devices_within_five_percent(spark, medium):
         assert abs(r.approx_devices - exact[r.dataset].d) <= 0.05 * exact[r.dataset].d
 
 
-def test_latency_quantiles_have_exact_counts(spark, medium):
-    rows = landed.ingest_latency_quantiles(spark, medium).collect()
-    assert {r.sink for r in rows} <= {"all", "individual"}
-    assert all(r.n > 0 and r.p50 <= r.p90 <= r.p99 for r in rows)
+def test_latency_quantiles_within_rank_error(spark, medium):
+    from fanline.functions import payload as P
+    from fanline.operators import commits as C
+    from fanline.operators import rows as R
+    got = {r.sink: r for r in landed.ingest_latency_quantiles(spark, medium).collect()}
+    # Exact latencies, computed the plain way.
+    ids = P.decode_fields(R.distinct_messages(S.messages(spark, medium), ["publish_ts", "payload"]), "payload",
+                          (("id", "INTEGER"),))
+    first = {r.id: r.p for r in ids.where(F.col("reason").isNull() & F.col("id").isNotNull())
+             .groupBy("id").agg(F.min("publish_ts").alias("p")).collect()}
+    finished = {(r.commit_id, r.sink): r.finished_ts
+                for r in C.finished_commits(S.read_table(spark, medium, "commit_log")).collect()}
+    lat = collections.defaultdict(list)
+    for r in S.read_table(spark, medium, "landed_rows").collect():
+        ds = (r.dataset or "").upper()
+        sink = "all" if ds == "ALL_TEST" else "individual" if ds.startswith("INDIVIDUAL_TEST_") else None
+        if sink and (r.commit_id, sink) in finished and r.id in first:
+            lat[sink].append((finished[(r.commit_id, sink)] - first[r.id]).total_seconds())
+    assert set(got) == set(lat)
+    for sink, values in lat.items():
+        assert got[sink].n == len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo, hi = _exact_rank_bounds(values, q)
+            assert lo - 1e-6 <= getattr(got[sink], col) <= hi + 1e-6
 
 
 def test_watermarked_windows_between_on_time_and_all_rows(spark, medium):
