@@ -38,3 +38,15 @@ def test_keys_survive_repartition(spark, small):
 def test_null_id_has_no_key(spark):
     df = spark.createDataFrame([(None,)], "message_id string")
     assert df.select(route_key(F.col("message_id"))).collect()[0][0] is None
+
+
+def test_one_message_with_a_third_of_all_rows(spark):
+    from fanline.operators import rows as R
+    # Made-up deliveries: message "hot" is delivered as many times as all others together.
+    rows = [("hot", 1 + i % 7, b'{"id": 1}') for i in range(3000)]
+    rows += [(f"m{i}", 1, b'{"id": 2}') for i in range(6000)]
+    df = spark.createDataFrame(rows, "message_id string, delivery_attempt int, payload binary").repartition(16)
+    out = {r.message_id: r.delivery_attempt for r in R.distinct_messages(df).collect()}
+    assert len(out) == 6001 and out["hot"] == 1
+    plan = R.distinct_messages(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan or "partial_" in plan

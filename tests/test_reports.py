@@ -111,6 +111,11 @@ def test_balanced_write_respects_the_cap(spark, medium):
     rows = traffic.balanced_write(spark, medium, cap=200).collect()
     for r in rows:
         assert r.max_file_rows <= 200 and r.n_files >= -(-r.n_rows // 200)
+    # The hottest table gets more files than one with a tenth of its rows.
+    hot = max(rows, key=lambda r: r.n_rows)
+    for r in rows:
+        if r.n_rows * 10 <= hot.n_rows and r.n_rows > 200:
+            assert hot.n_files > r.n_files
 
 
 def test_heavy_hitters_are_exact(spark, medium):
