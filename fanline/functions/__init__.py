@@ -1,0 +1 @@
+"""Column expressions: route keys, message body decoding, attribute lookup."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: rows, routing, inspection, reports."""

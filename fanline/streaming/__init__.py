@@ -1,0 +1 @@
+"""Structured Streaming jobs: the exactly-once fan-out writer and streaming counts."""
