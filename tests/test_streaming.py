@@ -85,3 +85,21 @@ def test_redelivery_collapse_is_bounded_by_its_watermark(spark):
     assert run("72 hours") == {"old": (2, 2), "new": (1, 1), "next": (1, 1)}
     # Under a one-hour watermark the state of "old" is gone and its late copy is dropped.
     assert run("1 hour") == {"old": (1, 1), "new": (1, 1), "next": (1, 1)}
+
+
+def test_three_files_one_per_trigger_give_three_commits_and_the_batch_result(spark, small):
+    import duckdb
+
+    from fanline.jobs import reference_sql as Q
+    folder = run_dir(spark, "three_files")
+    S.messages(spark, small).repartition(3).write.parquet(folder)
+    wh = Warehouse(spark, run_dir(spark, "three_wh"), f"f{uuid.uuid4().hex[:6]}_")
+    job = G.MessageIngest(wh, TAGGED, f"{wh.root}/checkpoint")
+    stream = S.stream_table(spark, folder, "messages", max_files_per_trigger=1, pattern="part-*.parquet")
+    G.run_to_end(job.start(stream, {"availableNow": True}))
+    assert len(job.commits) == 3
+    got = sorted(map(tuple, I.read_fanout(wh, TAGGED).collect()), key=repr)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW messages AS SELECT * FROM read_parquet('{small}/messages.parquet')")
+    want = sorted(map(tuple, con.execute(Q.SHARED_KEY_FANOUT_ROWS).fetchall()), key=repr)
+    assert got == want
