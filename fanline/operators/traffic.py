@@ -46,8 +46,10 @@ def running_max_before(df: DataFrame, value: str, chunk: int = ARRIVAL_CHUNK) ->
     order = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before_chunk = per_chunk.select("_file", "_chunk", F.max("_chunk_max").over(order).alias("_before"))
     inside = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per million input rows: adaptive execution broadcasts it when its
+    # measured size allows, and shuffles it otherwise.
     return (c.withColumn("_inside", F.max(value).over(inside))
-            .join(F.broadcast(before_chunk), ["_file", "_chunk"])
+            .join(before_chunk, ["_file", "_chunk"])
             .withColumn("_prior_max", F.greatest("_before", "_inside"))
             .drop("_chunk", "_before", "_inside"))
 
