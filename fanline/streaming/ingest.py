@@ -54,7 +54,10 @@ def writer_identity(spark: SparkSession, checkpoint: str) -> str:
     except AnalysisException:
         pass
     writer = new_writer_id()
-    spark.createDataFrame([(writer,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+    try:
+        spark.createDataFrame([(writer,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+    except AnalysisException:
+        pass  # another start stored its id first; use that one
     return spark.read.text(path).collect()[0][0].strip()
 
 
