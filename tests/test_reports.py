@@ -151,3 +151,22 @@ def test_repair_reconciles_every_broken_commit(spark, medium):
     assert {(r.commit_id, r.sink) for r in rows} == {(r.commit_id, r.sink) for r in before}
     for r in rows:
         assert r.status_after == "ok" and r.landed_after == r.logged_rows and r.fixed_in_round == 1
+
+
+def test_latest_state_merge_ignores_a_replayed_batch(spark, small):
+    from fanline.operators import traffic as T
+    batch = T.device_latest_row(S.messages(spark, small))
+    once = traffic._latest(batch)
+    replayed = traffic._latest(once.unionByName(batch))
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, replayed.collect()), key=repr)
+
+
+def test_cleanup_leaves_only_finished_commits(spark, medium):
+    kept = landed.orphan_commit_cleanup(spark, medium)
+    log = S.read_table(spark, medium, "commit_log")
+    finished = {(r.commit_id, r.sink) for r in log.where(F.col("finished_ts").isNotNull()).collect()}
+    rows = kept.collect()
+    assert rows
+    for r in rows:
+        sink = "all" if r.dataset.upper() == "ALL_TEST" else "individual"
+        assert (r.commit_id, sink) in finished
