@@ -143,8 +143,9 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
 
 
 def tick_fanout_ingest(spark: SparkSession, data_dir: str, schedule_id: int = 1) -> DataFrame:
-    """Drive the fan-out from a clock schedule as a stream; the clock is replayed as
-    fast as the sinks commit (one five-minute flush of ticks per micro-batch)."""
+    """Drive the fan-out from a clock schedule as a stream.  The clock is replayed as
+    fast as the sinks commit: each micro-batch carries four hours of ticks (48
+    five-minute flushes), so a day is six commits per sink."""
     wh = fresh_warehouse(spark, "tick_stream")
     schedule = K.schedule_row(S.read_table(spark, data_dir, "tick_schedules"), schedule_id)
     if schedule is not None:
