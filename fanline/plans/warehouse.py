@@ -27,6 +27,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,10 +111,12 @@ class Warehouse:
         db = self.database(dataset)
         new_database = False
         if db not in self._databases:
-            new_database = not self.spark.catalog.databaseExists(db)
-            if new_database:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} "
-                               f"LOCATION '{self.root}/catalog/{db}'")
+            # One catalog call: creating fails only if the database already exists.
+            try:
+                self.spark.sql(f"CREATE DATABASE {_quote(db)} LOCATION '{self.root}/catalog/{db}'")
+                new_database = True
+            except AnalysisException:
+                new_database = False
             self._databases.add(db)
         # A database made just now holds no tables, so no need to look.
         if not new_database and self.exists(dataset, table):
