@@ -139,7 +139,6 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, limit
 
         def record() -> pa.RecordBatch:
             bits, blocks = table.encode(np.frombuffer(b"".join(parts), "<u4"))
-            # None marks a null id; arrow keeps it in the list of ids.
             ids = pa.array(docs_, pa.int64())
             row = (shard, first, n, pack_longs(ids), np.array([len(x) // 4 for x in parts], "<i8").tobytes(), bits, blocks.astype("<i8").tobytes())
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, RECORD_TYPES)], RECORD_NAMES)
@@ -190,7 +189,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 pa.array([ids[4 * a:4 * b] for a, b in zip(ends - n, ends)], pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     records = spark.read.schema(RECORDS).parquet(f"{path}/records")
-    # One row for each shard, so this window stays small.
+    # One row for each task that wrote, so the window and the broadcast stay small.
     shards = (records.groupBy("shard").agg(F.sum("n_ids").alias("total"))
               .select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before")))
-    return records.join(shards, "shard").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return records.join(F.broadcast(shards), "shard").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

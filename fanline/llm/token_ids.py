@@ -33,6 +33,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -45,8 +46,13 @@ class TextEncoder:
         known = self.known
         split = [WORD_START.split(x) if DOUBLE_SPACE.search(x) else x.split(" ") for x in texts]
         heads = self._encode([words[0] for words in split])
-        missing = list({word for words in split for word in words[1:] if word not in known})
+        missing = {word for words in split for word in words[1:] if word not in known}
+        # A mark after letters is a piece of its own.
+        marked = {word for word in missing if word[-1:] in (",", ".") and word[:-1].isalpha()}
+        missing = list(missing - marked | {word[:-1] for word in marked if word[:-1] not in known})
         known.update(zip(missing, self._encode([" " + word for word in missing])))
+        for word in marked:
+            known[word] = known[word[:-1]] + self.marks[word[-1]]
         return [head + b"".join(map(known.__getitem__, words[1:])) for head, words in zip(heads, split)]
 
 
