@@ -115,11 +115,16 @@ class Network:
         d_in = np.bincount(at.reshape(-1), np.concatenate(d_x).reshape(-1), CLASSES * 3 * HIDDEN).reshape(CLASSES, -1)
         return [d_in, d_u, states.T @ error, error.sum(axis=0)], h
 
-    def train(self, passages: np.ndarray, least_steps: int = 200, lanes: int = 256, rate: float = 0.01) -> None:
-        """Adam over passages (one a row), window by window with the state carried on."""
+    def train(self, passages: np.ndarray, least_steps: int = 200, most_epochs: int = 20, lanes: int = 256, rate: float = 0.01) -> None:
+        """Adam over passages (one a row), window by window with the state carried on.
+
+        Goes over few passages again, but not so often that it learns them by heart.
+        """
         mean, square = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
         rng, n = np.random.default_rng(len(passages)), 0
-        while n < least_steps:
+        for _ in range(most_epochs):
+            if n >= least_steps:
+                break
             for rows in np.array_split(rng.permutation(len(passages)), -(-len(passages) // lanes)):
                 h = np.zeros((len(rows), HIDDEN), np.float32)
                 for at in range(0, passages.shape[1] - 1, WINDOW):
