@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # JSON insignificant white space: space, tab, line feed, carriage return.
 JSON_WS = "[ \\t\\n\\r]"
-DIGITS = "^-?[0-9]+$"
+DIGITS = "^-?[0-9]+\\z"
 
 # Reasons a body can never become a row, in the order they are tested.
 EMPTY = "empty"
@@ -50,22 +50,21 @@ def _path(field: str) -> str:
 def decode_error(payload: Column, text: Column, parsed: Column) -> Column:
     """First reason the body is not one UTF-8 JSON object, or NULL."""
     first = F.regexp_extract(text, f"^{JSON_WS}*(.)", 1)
-    last = F.regexp_extract(text, f"(?s)(.){JSON_WS}*$", 1)
-    # try_parse_json reads one value and ignores what follows it, so the
-    # closing bracket must be the last non-blank character.
-    complete = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-                | ~first.isin("{", "["))
     return (F.when(payload.isNull() | (F.octet_length(payload) == 0), F.lit(EMPTY))
             .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
-            .when(parsed.isNull() | ~complete, F.lit(NOT_JSON))
+            .when(parsed.isNull(), F.lit(NOT_JSON))
             .when(first != "{", F.lit(NOT_OBJECT)))
 
 
 def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds the helper columns ``_payload_text`` and ``_payload_json`` (VARIANT)."""
     text = F.col(payload).cast("string")
-    return (df.withColumn(TEXT, text)
-              .withColumn(JSON, F.when(F.is_valid_utf8(F.col(TEXT)), F.try_parse_json(F.col(TEXT)))))
+    # The parser ignores what follows a value.  As the first of exactly two
+    # elements of an array, the body must be one complete value.
+    pair = F.when(F.is_valid_utf8(F.col(TEXT)), F.try_parse_json(F.concat(F.lit("["), F.col(TEXT), F.lit(",0]"))))
+    element = lambda i: F.variant_get(F.col(JSON), f"$[{i}]", "variant")
+    return (df.withColumn(TEXT, text).withColumn(JSON, pair)
+              .withColumn(JSON, F.when(element(1).isNotNull() & element(2).isNull(), element(0))))
 
 
 def field_type(field: str) -> Column:

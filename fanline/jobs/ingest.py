@@ -65,6 +65,7 @@ def events_tagged_fanout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the wide row of every conforming message to ALL_TEST.gps_test."""
     wh = fresh_warehouse(spark, "consolidated")
+    wh.create_table(CONSOLIDATED, TABLE, WIDE)
     only_wide = FanOut("consolidated", (SinkSpec("all", WIDE, dataset=CONSOLIDATED),))
     elements = I.message_elements(S.messages(spark, data_dir))
     I.ingest_commit(wh, elements, only_wide, "message_id", new_writer_id(), 0,
@@ -85,6 +86,7 @@ def write_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and route the wide rows, then store only (id, name, extra_field)."""
     wh = fresh_warehouse(spark, "strip")
+    wh.create_table(CONSOLIDATED, TABLE, WIDE)
     only_wide = FanOut("stripped", (SinkSpec("all", WIDE, dataset=CONSOLIDATED),))
     elements = I.message_elements(S.messages(spark, data_dir))
     I.ingest_commit(wh, elements, only_wide, "message_id", new_writer_id(), 0,
@@ -102,6 +104,7 @@ def create_if_needed(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide rows under commit C1, retry C1, then append under C2: two copies."""
     wh = fresh_warehouse(spark, "append_once")
+    wh.create_table(CONSOLIDATED, TABLE, WIDE)
     only_wide = FanOut("consolidated", (SinkSpec("all", WIDE, dataset=CONSOLIDATED),))
     elements = I.message_elements(S.messages(spark, data_dir))
     first, second = new_writer_id(), new_writer_id()

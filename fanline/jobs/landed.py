@@ -168,6 +168,7 @@ def incremental_append_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "incremental")
     landed = _t(spark, data_dir, "landed_rows").select(*LANDED)
     M.load_rows(wh, landed)
+    wh.create_table(CONSOLIDATED, TABLE, WIDE)
     existing = (wh.read(CONSOLIDATED, TABLE).where(F.col("id").isNotNull()).select("id").distinct())
     candidates = conforming_messages(S.messages(spark, data_dir))
     fresh = candidates.where(F.col("id").isNotNull()).join(existing, "id", "left_anti")
@@ -181,14 +182,9 @@ def incremental_append_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen.write.mode("overwrite").parquet(staged)
     result = I.ingest_commit(wh, spark.read.parquet(staged), TAGGED, "message_id", new_writer_id(), 0,
                              write_rejects=False)
-    frames = [wh.read(d, t, with_commit=True).where(F.col("commit_id") == result.commit_id)
-              for d, t in sorted({a for c in result.sinks.values() for a in c.tables})]
-    out = frames[0].select("dataset", "id", "name", F.col("extra_field") if "extra_field" in frames[0].columns
-                           else F.lit(None).cast("string").alias("extra_field"))
-    for f in frames[1:]:
-        out = out.unionByName(f.select("dataset", "id", "name", F.col("extra_field") if "extra_field" in f.columns
-                                       else F.lit(None).cast("string").alias("extra_field")))
-    return out
+    written = sorted({a for c in result.sinks.values() for a in c.tables})
+    return (wh.read_many(written, ["id", "name", "extra_field"], with_commit=True)
+            .where(F.col("commit_id") == result.commit_id).select("dataset", "id", "name", "extra_field"))
 
 
 def ingest_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -216,15 +212,15 @@ def _table_rows(wh, tables) -> DataFrame:
             .withColumn("sink", C.sink_of(F.col("dataset"))))
 
 
-def repair_until_reconciled(spark: SparkSession, data_dir: str, max_rounds: int = 5) -> DataFrame:
-    """Replay finished commits whose landed rows disagree with the commit log until they agree.
+def repair_until_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend finished commits whose landed rows disagree with the commit log.
 
-    A commit is replayed from the messages that carried its record ids: their
-    rows are fanned out again with the shared key and written under the same
-    commit id, which replaces the commit's partial or duplicated files in
-    every table.  Rounds repeat while some finished commit still disagrees
-    and the last round changed something.  Output: per (commit, sink) that
-    disagreed at the start, the counts and status before and after and the
+    A sink's commit keeps its stored rows.  Repeated copies go, and records that
+    the commit's other sink has but this one lacks are fanned out again from the
+    messages that carried them.  The result replaces the commit only if its
+    rows are as many as the log says; a commit that cannot be mended stays as
+    it is.  Rounds repeat while one mends something.  Output: per (commit, sink)
+    that disagreed at the start, the counts and status before and after and the
     round that fixed it (NULL if none did).
     """
     wh = fresh_warehouse(spark, "repair")
@@ -233,52 +229,45 @@ def repair_until_reconciled(spark: SparkSession, data_dir: str, max_rounds: int
     carriers = (conforming_messages(S.messages(spark, data_dir)).where(F.col("id").isNotNull())
                 .groupBy("id").agg(F.min(F.struct("publish_ts", "message_id", "name", "extra_field")).alias("m"))
                 .select("id", "m.publish_ts", "m.message_id", "m.name", "m.extra_field"))
-    staged = f"{wh.root}/staging/carriers"
-    carriers.write.mode("overwrite").parquet(staged)
-    carriers = spark.read.parquet(staged)
-
-    def status():
-        return C.commit_reconcile(_table_rows(wh, tables), log)
-
-    def broken(report):
-        return sorted({r.commit_id for r in report.where(F.col("status").isin("missing rows", "extra rows"))
-                       .select("commit_id").collect()})
-
-    # Snapshot the starting report: a cached plan would be recomputed once the
-    # tables it reads change.
-    status().write.mode("overwrite").parquet(f"{wh.root}/staging/before")
-    before = spark.read.parquet(f"{wh.root}/staging/before")
-    fixed_in: dict[str, int] = {}
-    todo = broken(before)
-    for round_no in range(1, max_rounds + 1):
-        if not todo:
-            break
-        rows = _table_rows(wh, tables)
-        for cid in todo:
-            ids = rows.where((F.col("commit_id") == cid) & F.col("id").isNotNull()).select("id").distinct()
-            replay = fanned_rows(carriers.join(ids, "id", "left_semi"))
-            staged_replay = f"{wh.root}/staging/replay-{round_no}-{abs(hash(cid))}"
-            replay.write.mode("overwrite").parquet(staged_replay)
-            replay = spark.read.parquet(staged_replay)
-            for d, t in tables:
-                wh.drop_commits(d, t, [cid])
-            written = wh.write_commit(replay.where(F.col("dataset") == CONSOLIDATED)
-                                      .withColumn("table_name", F.lit(TABLE)), WIDE, cid)
-            narrow = wh.write_commit(replay.where(F.col("dataset") != CONSOLIDATED)
-                                     .withColumn("table_name", F.lit(TABLE)), NARROW, cid)
-            tables = sorted(set(tables) | set(written.tables) | set(narrow.tables))
-        still = broken(status())
-        for cid in todo:
-            if cid not in still:
-                fixed_in[cid] = round_no
-        if still == todo:
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # The tables a plan reads change while they are mended, so results are kept as files.
+        df.write.parquet(f"{wh.root}/staging/{name}")
+        return spark.read.schema(df.schema).parquet(f"{wh.root}/staging/{name}")
+
+    def broken(report: DataFrame) -> DataFrame:
+        return report.where(F.col("status").isin("missing rows", "extra rows"))
+
+    carriers = stored(carriers, "carriers")
+    before = stored(C.commit_reconcile(_table_rows(wh, tables), log), "before")
+    columns = ["dataset", "table_name", "id", "name", "extra_field"]
+    fixed: list[tuple[str, str, int]] = []
+    todo = sorted((r.commit_id, r.sink, r.logged_rows) for r in broken(before).collect())
+    round_no = 0
+    while todo:
+        round_no += 1
+        left = []
+        for commit, sink, logged in todo:
+            rows = _table_rows(wh, tables).where(F.col("commit_id") == commit)
+            own = rows.where(F.col("sink") == sink)
+            lacking = rows.where("id is not null").select("id").distinct().join(own.select("id"), "id", "left_anti")
+            added = (fanned_rows(carriers.join(lacking, "id", "left_semi")).where(C.sink_of(F.col("dataset")) == sink)
+                     .withColumn("table_name", F.lit(TABLE)).select(*columns))
+            for n, kept in enumerate((own.select(*columns), own.select(*columns).distinct())):
+                mended = stored(kept.unionByName(added), f"{round_no}-{commit}-{sink}-{n}")
+                if mended.count() == logged:
+                    wh.write_commit(mended, WIDE if sink == "all" else NARROW, commit)
+                    fixed.append((commit, sink, round_no))
+                    break
+            else:
+                left.append((commit, sink, logged))
+        if left == todo:
             break
-        todo = still
-    after = status()
-    fixed = spark.createDataFrame([(c, r) for c, r in fixed_in.items()], "commit_id string, fixed_in_round int")
-    start = before.where(F.col("status").isin("missing rows", "extra rows"))
-    return (start.alias("b").join(after.alias("a"), ["commit_id", "sink"], "left")
-            .join(fixed, "commit_id", "left")
+        todo, tables = left, wh.tables(TABLE)
+    after = C.commit_reconcile(_table_rows(wh, tables), log)
+    rounds = spark.createDataFrame(fixed, "commit_id string, sink string, fixed_in_round int")
+    return (broken(before).alias("b").join(after.alias("a"), ["commit_id", "sink"], "left")
+            .join(rounds, ["commit_id", "sink"], "left")
             .select("commit_id", "sink", F.col("b.logged_rows").alias("logged_rows"),
                     F.col("b.landed").alias("landed_before"), F.col("a.landed").alias("landed_after"),
                     F.col("b.status").alias("status_before"), F.col("a.status").alias("status_after"),

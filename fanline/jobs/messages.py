@@ -47,6 +47,7 @@ def split_rejected(spark, data_dir):
 def quarantine_bad_messages(spark, data_dir):
     """Store every message whose body can never become a row in the rejects table; read it back."""
     wh = fresh_warehouse(spark, "quarantine")
+    wh.create_table(CONSOLIDATED, REJECTS_TABLE, REJECTS)
     bad = (R.quarantine(_m(spark, data_dir))
            .withColumn("dataset", F.lit(CONSOLIDATED)).withColumn("table_name", F.lit(REJECTS_TABLE)))
     wh.write_commit(bad, REJECTS, commit_id(new_writer_id(), 0))

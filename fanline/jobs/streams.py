@@ -29,14 +29,13 @@ def ingest_stream(spark: SparkSession, data_dir: str, fanout: FanOut, wh: Wareho
                   pattern: str | None = None) -> G.MessageIngest:
     """Stream the messages folder through ``fanout`` into ``wh`` until caught up."""
     job = G.MessageIngest(wh, fanout, checkpoint or f"{wh.root}/checkpoint", on_sink_written=on_sink_written)
-    rows_at_start = (spark.read.schema(S.MESSAGE_SCHEMA).option("pathGlobFilter", pattern or "messages*.parquet")
-                     .parquet(data_dir).count())
+    rows_at_start = spark.read.schema(S.MESSAGE_SCHEMA).parquet(S.stream_path(data_dir, "messages", pattern)).count()
     stream = S.stream_table(spark, data_dir, "messages", max_files_per_trigger, pattern)
     query = job.start(stream, trigger)
     if trigger and trigger.get("availableNow"):
         G.run_to_end(query)
     else:
-        G.run_until_caught_up(query, rows_at_start)
+        G.run_until_caught_up(query, job, rows_at_start)
     return job
 
 
@@ -107,6 +106,7 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
     writer_id = G.writer_identity(spark, checkpoint)
     n_ticks = int(schedule["n_ticks"])
     last = _LastTick(n_ticks)
+    failures: list[Exception] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         elements = K.tick_elements(batch).persist()
@@ -115,10 +115,16 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
             I.ingest_commit(wh, elements, TICKS, "element_id", writer_id, batch_id, write_rejects=False,
                             persist=False)
             last.seen(batch_id, top)
+            if last.batch is not None:
+                G.keep_note(spark, checkpoint, "finished", "yes")
+        except Exception as error:
+            failures.append(error)
+            raise
         finally:
             elements.unpersist()
 
-    if n_ticks == 0:
+    # No later batch holds the last tick, so a finished run says so in its checkpoint.
+    if n_ticks == 0 or G.read_note(spark, checkpoint, "finished"):
         return
 
     def run_once() -> None:
@@ -136,7 +142,8 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
         finally:
             query.stop()
         if query.exception() is not None:
-            raise query.exception()
+            # The query wraps what went wrong in a batch; the cause decides on a retry.
+            raise failures[-1] if failures else query.exception()
 
     # A failed micro-batch restarts from the checkpoint and replaces its partial commit.
     with_retries(run_once, max_retries)

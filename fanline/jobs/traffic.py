@@ -122,8 +122,7 @@ def balanced_write(spark: SparkSession, data_dir: str, cap: int = 50_000) -> Dat
     adaptive execution split hot destinations over several writers, and no
     file exceeds ``cap`` rows."""
     wh = fresh_warehouse(spark, "balanced")
-    ids = (R.decoded(R.distinct_messages(_m(spark, data_dir).where(F.col("ordering_key").isNotNull())))
-           .where(F.col("reason").isNull()))
+    ids = R.decoded(R.distinct_messages(_m(spark, data_dir).where(F.col("ordering_key").isNotNull())))
     routed = ids.select("id", "name", F.concat(F.lit(KEYED_TEMPLATE),
                                                key_number(F.col("ordering_key"), DEVICE_SALT).cast("string"))
                         .alias("dataset"), F.lit(TABLE).alias("table_name"))

@@ -14,13 +14,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fanline.operators import rows as R
 from fanline.plans.sinks import CONSOLIDATED, REJECTS_TABLE, FanOut
-from fanline.plans.warehouse import REJECTS, WIDE, Commit, Warehouse
+from fanline.plans.warehouse import REJECTS, WIDE, Commit, TableSchema, Warehouse
 
 ROW_COLUMNS = WIDE.names
 
@@ -68,6 +69,23 @@ class CommitLog:
         return self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.path)
 
 
+    def finished(self, n_sinks: int) -> set[str] | None:
+        """Commits that all ``n_sinks`` sinks finished, or None before the first one."""
+        try:
+            rows = (self.read().groupBy("commit_id").agg(F.count_distinct("sink").alias("n"))
+                    .where(F.col("n") >= n_sinks).select("commit_id").collect())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return {r.commit_id for r in rows}
+
+
+def sink_schemas(fanout: FanOut) -> dict[str, TableSchema]:
+    """Declared columns by table name and dataset prefix, as ``Warehouse.restore`` looks them up."""
+    return {(s.dataset or s.keyed_prefix).upper(): s.schema for s in fanout.sinks} | {REJECTS_TABLE: REJECTS}
+
+
 @dataclass
 class BatchResult:
     commit_id: str

@@ -145,6 +145,22 @@ class Warehouse:
                     out.append((db[len(self.db_prefix):].upper(), row["tableName"]))
         return sorted(out)
 
+    def restore(self, schemas: dict[str, TableSchema], finished: set[str] | None) -> None:
+        """Show the rows that an earlier process stored here, where the catalog lost its tables.
+
+        ``schemas`` has the columns by table name or by the start of the
+        dataset's name; of the stored commits only ``finished`` ones are shown.
+        """
+        if not finished:
+            return
+        stored = self.spark.read.schema("dataset string, table_name string, commit_id string").parquet(self.data_root)
+        for dataset, table in sorted(map(tuple, stored.select("dataset", "table_name").distinct().collect())):
+            schema = schemas.get(table) or next((s for start, s in schemas.items() if dataset.startswith(start)), None)
+            if schema is None or not self.create_table(dataset, table, schema):
+                continue
+            self.spark.sql(f"ALTER TABLE {self.qualified(dataset, table)} RECOVER PARTITIONS")
+            self.drop_commits(dataset, table, [c for c in self.commits(dataset, table) if c not in finished])
+
     # -- commits -----------------------------------------------------------
     def write_commit(self, rows: DataFrame, schema: TableSchema, commit_id: str,
                      create: bool = True, max_records_per_file: int | None = None,
@@ -226,7 +242,9 @@ class Warehouse:
             wanted = ["dataset", "table_name", *columns] + (["commit_id"] if with_commit else [])
             frames.append(df.select(*[F.col(c) if c in have else F.lit(None).alias(c) for c in wanted]))
         if not frames:
-            raise ValueError("no tables to read")
+            fields = {"id": "bigint"}
+            names = ["dataset", "table_name", *columns] + (["commit_id"] if with_commit else [])
+            return self.spark.createDataFrame([], ", ".join(f"{c} {fields.get(c, 'string')}" for c in names))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

@@ -101,15 +101,19 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "messages")
 
 
+def stream_path(data_dir: str, name: str, pattern: str | None = None) -> str:
+    """A pattern that matches the table alone; streams accept a single file only through one."""
+    return f"{data_dir.rstrip('/')}/{pattern or f'[{name[0]}]{name[1:]}.parquet'}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
-    """Stream the files of one table from its folder with the declared schema.
+    """Stream one table with the declared schema; files added later join the stream.
 
-    The folder may hold other tables, so only files named like the table
-    (or matching ``pattern``) are picked up; files added later join the stream.
+    The table may be one file or a folder of part files, as for batch reads;
+    ``pattern`` names other files or folders in ``data_dir`` instead.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", pattern or f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(stream_path(data_dir, name, pattern))

@@ -44,21 +44,31 @@ LEDGER_SCHEMA = T.StructType([
 HOUR_MICROS = 3_600_000_000
 
 
+def read_note(spark: SparkSession, checkpoint: str, name: str) -> str | None:
+    """A short text stored with a checkpoint, or None."""
+    try:
+        rows = spark.read.text(f"{checkpoint.rstrip('/')}/{name}").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return rows[0][0].strip() if rows else None
+
+
+def keep_note(spark: SparkSession, checkpoint: str, name: str, text: str, replace: bool = True) -> None:
+    (spark.createDataFrame([(text,)], "value string").coalesce(1)
+     .write.mode("overwrite" if replace else "errorifexists").text(f"{checkpoint.rstrip('/')}/{name}"))
+
+
 def writer_identity(spark: SparkSession, checkpoint: str) -> str:
     """The writer id stored with a checkpoint, created on its first start."""
-    path = f"{checkpoint.rstrip('/')}/writer_id"
-    try:
-        rows = spark.read.text(path).collect()
-        if rows:
-            return rows[0][0].strip()
-    except AnalysisException:
-        pass
-    writer = new_writer_id()
-    try:
-        spark.createDataFrame([(writer,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
-    except AnalysisException:
-        pass  # another start stored its id first; use that one
-    return spark.read.text(path).collect()[0][0].strip()
+    if not (writer := read_note(spark, checkpoint, "writer_id")):
+        try:
+            keep_note(spark, checkpoint, "writer_id", new_writer_id(), replace=False)
+        except AnalysisException:
+            pass  # another start stored its id first; use that one
+        writer = read_note(spark, checkpoint, "writer_id")
+    return writer
 
 
 class Ledger:
@@ -110,13 +120,18 @@ class MessageIngest:
         self.writer_id = writer_identity(spark, self.checkpoint)
         self.ledger = Ledger(spark, f"{self.warehouse.root}/ledger")
         self.commit_log = I.CommitLog(spark, f"{self.warehouse.root}/commit_log")
+        # Input rows committed under this checkpoint up to and with the last batch; the one before it, for replays.
+        noted = read_note(spark, self.checkpoint, "rows_read")
+        self.last_batch, self.rows_read, self.rows_before = map(int, noted.split()) if noted else (-1, 0, 0)
+        self.warehouse.restore(I.sink_schemas(self.fanout), self.commit_log.finished(len(self.fanout.sinks)))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         cid = I.commit_id(self.writer_id, batch_id)
         hour = F.floor(F.unix_micros("publish_ts") / F.lit(HOUR_MICROS))
-        # Only the distinct publish hours of the batch reach the driver; they
-        # come from the raw rows, before any decoding.
-        hours = [r[0] for r in batch.select(hour.alias("h")).distinct().collect()]
+        # Only the batch's publish hours and their row counts reach the driver;
+        # they come from the raw rows, before any decoding.
+        counts = dict(batch.groupBy(hour).count().collect())
+        hours = list(counts)
         elements = I.message_elements(batch).withColumn("publish_hour", hour)
         fresh = elements.join(self.ledger.seen(hours, cid), "message_id", "left_anti").persist()
 
@@ -130,6 +145,10 @@ class MessageIngest:
                                      on_sink_written=published, persist=False)
             self.ledger.record(fresh, cid)
             self.commits.append(result)
+            if batch_id > self.last_batch:
+                self.last_batch, self.rows_before = batch_id, self.rows_read
+            self.rows_read = self.rows_before + sum(counts.values())
+            keep_note(self.warehouse.spark, self.checkpoint, "rows_read", f"{self.last_batch} {self.rows_read} {self.rows_before}")
         finally:
             fresh.unpersist()
 
@@ -142,22 +161,17 @@ class MessageIngest:
         return writer.start()
 
 
-def run_until_caught_up(query: StreamingQuery, rows_at_start: int | None = None,
+def run_until_caught_up(query: StreamingQuery, job: MessageIngest, rows_at_start: int,
                         poll_s: float = 0.2) -> None:
-    """Stop the query once the input present at start is committed.
+    """Stop the query once ``job`` has committed the ``rows_at_start`` rows present at its start.
 
-    With ``rows_at_start`` known, the query stops as soon as its committed
-    micro-batches have read that many rows, without waiting for another
-    trigger interval; otherwise ``processAllAvailable`` decides.
+    Does not wait for another trigger interval once they are in.
     """
-    if rows_at_start is None:
-        query.processAllAvailable()
-    else:
-        while query.isActive:
-            done = {p["batchId"]: p["numInputRows"] for p in query.recentProgress}
-            if sum(done.values()) >= rows_at_start:
-                break
-            query.awaitTermination(poll_s)
+    while query.isActive and rows_at_start:
+        last = query.lastProgress
+        if job.rows_read >= rows_at_start and last is not None and last["batchId"] >= job.last_batch:
+            break
+        query.awaitTermination(poll_s)
     query.stop()
     if query.exception() is not None:
         raise query.exception()

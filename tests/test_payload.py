@@ -77,3 +77,12 @@ def test_narrow_row_needs_a_fitting_extra_field(spark):
     df = spark.createDataFrame([("1", b'{"id": 1, "name": "a", "extra_field": 5}')], "message_id string, payload binary")
     row = R.narrow_rows(df.withColumn("publish_ts", F.current_timestamp())).collect()[0]
     assert (row.id, row.name) == (None, None)
+
+
+def test_only_one_complete_value_and_plain_digits(spark):
+    # Bodies made up for the test.
+    bodies = {b'{"id":1}{"id":2}': "not json", b'{"id":1}}': "not json", b'{"id":1},2': "not json", b'{"id":1}],[0': "not json",
+              b'{"id":"12\\n"}': "not an integer", b' {"id":1} \n': None, b'null': "not an object"}
+    rows = spark.createDataFrame([(bytearray(b), r) for b, r in bodies.items()], "payload binary, want string")
+    for row in P.decode_fields(rows).collect():
+        assert row.reason == row.want, row
