@@ -208,7 +208,8 @@ def score_documents(docs: DataFrame, passage: int = 2 * WINDOW, rounds: int = 2,
 
     passages = staged(training.mapInArrow(choose, "classes binary"), "passages")
     network = Network(tokens)
-    workers = min(trainers, passages.count() // 2000 + 1)
+    # Each worker gets enough passages to learn from in one pass, if there are as many.
+    workers = min(trainers, passages.count() // 25_600 + 1)
     for _ in range(rounds):
         def learn(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
             own = b"".join(x for batch in batches for x in batch["classes"].to_pylist())
