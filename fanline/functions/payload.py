@@ -10,8 +10,8 @@ top level is an object.  Declared fields are taken from it by exact name:
 Everything is built from Spark's own expressions (``try_parse_json`` into a
 VARIANT, ``schema_of_variant`` for the JSON type of one field), so decoding
 stays inside whole-stage code generation with no Python in the row path.
-Only an integer that does not fit in 64 bits needs its literal text; that
-branch re-reads the field with ``get_json_object`` and is taken rarely.
+Only a number that is no 64-bit integer needs its literal text; that branch
+parses the body again and is taken rarely.  Of a repeated key the last counts.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 # JSON insignificant white space: space, tab, line feed, carriage return.
 JSON_WS = "[ \\t\\n\\r]"
 DIGITS = "^-?[0-9]+\\z"
+# A whole string, or a number outside strings.
+STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][-+.eE0-9]*+)'
 
 # Reasons a body can never become a row, in the order they are tested.
 EMPTY = "empty"
@@ -57,7 +59,11 @@ def decode_error(payload: Column, text: Column, parsed: Column) -> Column:
 
 
 def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Adds the helper columns ``_payload_text`` and ``_payload_json`` (VARIANT)."""
+    """Adds the helper columns ``_payload_text`` and ``_payload_json`` (VARIANT).
+
+    JSON allows repeated keys, which Spark's parser takes only if the session says so.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(payload).cast("string")
     # The parser ignores what follows a value.  As the first of exactly two
     # elements of an array, the body must be one complete value.
@@ -80,7 +86,7 @@ def integer_field(field: str) -> tuple[Column, Column]:
     is_int = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     # DECIMAL(p,0) and DOUBLE are either an integer literal too long for
     # 64 bits or a fraction such as 1.0 or 1e3; the literal text decides.
-    literal = F.get_json_object(F.col(TEXT), _path(field))
+    literal = number_text(field)
     wide_number = t.startswith("DECIMAL(") & t.endswith(",0)") | (t == "DOUBLE")
     value = (F.when(is_int, F.variant_get(F.col(JSON), _path(field), "bigint"))
               .when((t == "STRING") & digits, as_text.try_cast("bigint")))
@@ -101,9 +107,21 @@ def string_field(field: str) -> tuple[Column, Column]:
     return value, error
 
 
+def number_text(field: str) -> Column:
+    """The literal of a top-level number, as the body spells it.
+
+    Parsing turns 17e3 into 17000.0.  So every number outside strings is put in
+    quotes first; U+0001, which no JSON text may hold, marks where they go.
+    """
+    marked = F.regexp_replace(F.col(TEXT), STRING_OR_NUMBER, "$1\u0001$2\u0001")
+    quoted = F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+    return F.variant_get(F.try_parse_json(quoted), _path(field), "string")
+
+
 def field_text(field: str) -> Column:
     """A field as written: a string's content, a number's literal; NULL if absent or null."""
-    return F.variant_get(F.col(JSON), _path(field), "string")
+    t, as_text = field_type(field), F.variant_get(F.col(JSON), _path(field), "string")
+    return F.when(t.startswith("DECIMAL(") | t.isin("DOUBLE", "FLOAT") | ((t != "STRING") & (as_text == "0")), number_text(field)).otherwise(as_text)
 
 
 def decode_fields(df: DataFrame, payload: str = "payload",

@@ -79,6 +79,18 @@ def test_narrow_row_needs_a_fitting_extra_field(spark):
     assert (row.id, row.name) == (None, None)
 
 
+def test_numbers_keep_their_spelling_and_keys_may_repeat(spark):
+    # Bodies made up for the test, with the id as written and the reason they are rejected for.
+    bodies = {b'{"id": 17e3}': ("17e3", "not an integer"), b'{"id": 1.50, "name": "5 \\" 6"}': ("1.50", "not an integer"),
+              b'{"meta": {"id": 2.5}, "id": -1.5E+2}': ("-1.5E+2", "not an integer"), b'{"id": -0}': ("-0", None),
+              b'{"id": ' + b"7" * 45 + b'}': ("7" * 45, "out of range"), b'{"id": " 17e3"}': (" 17e3", "not an integer"),
+              b'{"id": 3, "x": 1, "x": 2}': ("3", None), b'{"id": null}': (None, None), b'{"id": 12}': ("12", None),
+              b'{"id": 1.5, "name": "' + b'\\"' * 20_000 + b'"}': ("1.5", "not an integer")}
+    rows = spark.createDataFrame([(str(i), bytearray(b)) for i, b in enumerate(bodies)], "message_id string, payload binary")
+    got = {int(r.message_id): (r.id_text, r.reason) for r in R.split_rejected(rows).collect()}
+    assert got == dict(enumerate(bodies.values()))
+
+
 def test_only_one_complete_value_and_plain_digits(spark):
     # Bodies made up for the test.
     bodies = {b'{"id":1}{"id":2}': "not json", b'{"id":1}}': "not json", b'{"id":1},2': "not json", b'{"id":1}],[0': "not json",
