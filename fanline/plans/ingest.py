@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fanline.operators import rows as R
+from fanline.plans.retry import with_retries
 from fanline.plans.sinks import CONSOLIDATED, REJECTS_TABLE, FanOut
 from fanline.plans.warehouse import REJECTS, WIDE, Commit, TableSchema, Warehouse
 
@@ -125,8 +127,9 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
         good = cached.where(F.col("reason").isNull()) if "reason" in cached.columns else cached
         for sink in fanout.sinks:
             routed = sink.route(good, element_id)
-            commit = warehouse.write_commit(routed, sink.schema, cid,
-                                            max_records_per_file=max_records_per_file)
+            # A commit replaces its own earlier files, so a failed write can be repeated.
+            commit = with_retries(partial(warehouse.write_commit, routed, sink.schema, cid,
+                                          max_records_per_file=max_records_per_file))
             result.sinks[sink.name] = commit
             if commit_log is not None:
                 commit_log.append([(writer_id, int(batch_id), sink.name, cid, started,

@@ -6,9 +6,10 @@ Layout.  Every table of a warehouse lives under one root::
 
 so one ``partitionBy("dataset", "table_name", "commit_id")`` write lands
 the rows of every destination of a sink in a single pass, however many
-destinations there are.  Each (dataset, table) is also an external catalog
-table ``<prefix><dataset>.<table>`` over its folder, partitioned by
-``commit_id``, showing exactly its declared columns.
+destinations there are.  Over each table's folder lies an external catalog
+table ``<prefix><dataset>.<table>__commits``, partitioned by ``commit_id``.
+Readers use the view ``<prefix><dataset>.<table>`` of it, which shows exactly
+the declared columns and can change its commits in one catalog call.
 
 Commits.  A commit is written with dynamic partition overwrite, so writing
 the same commit id again replaces its own earlier files instead of adding
@@ -65,6 +66,10 @@ REJECTS = TableSchema.of(("message_id", "STRING"), ("publish_ts", "TIMESTAMP"),
                          ("reason", "STRING"), ("payload_bytes", "INT"), ("payload", "BINARY"))
 
 
+#: Ends the name of the partitioned table behind a view.
+STORED = "__commits"
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -89,6 +94,10 @@ class Warehouse:
     def qualified(self, dataset: str, table: str) -> str:
         return f"{_quote(self.database(dataset))}.{_quote(table)}"
 
+    def stored(self, dataset: str, table: str) -> str:
+        """The partitioned table that holds the commits behind the view."""
+        return self.qualified(dataset, table + STORED)
+
     def location(self, dataset: str, table: str) -> str:
         return f"{self.data_root}/dataset={dataset.upper()}/table_name={table}"
 
@@ -99,7 +108,7 @@ class Warehouse:
     def columns_of(self, dataset: str, table: str) -> TableSchema:
         fields = self.spark.table(self.qualified(dataset, table)).schema.fields
         return TableSchema(tuple((f.name, f.dataType.simpleString().upper())
-                                 for f in fields if f.name != "commit_id"))
+                                 for f in fields))
 
     def create_table(self, dataset: str, table: str, schema: TableSchema) -> bool:
         """Create the database and table if missing; True if the table was made.
@@ -128,11 +137,21 @@ class Warehouse:
                 raise SchemaConflict(f"{dataset}.{table} has ({found.ddl()}), declared ({schema.ddl()})")
             return False
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(dataset, table)} "
+            f"CREATE TABLE IF NOT EXISTS {self.stored(dataset, table)} "
             f"({schema.ddl()}, commit_id STRING) USING parquet PARTITIONED BY (commit_id) "
             f"LOCATION '{self.location(dataset, table)}'")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(dataset, table)} AS {self._view(dataset, table, schema)}")
         return True
 
+    def _view(self, dataset: str, table: str, schema: TableSchema, hidden: Sequence[str] = ()) -> str:
+        where = f" WHERE commit_id NOT IN ({', '.join(repr(c) for c in hidden)})" if hidden else ""
+        return f"SELECT {', '.join(map(_quote, schema.names))} FROM {self.stored(dataset, table)}{where}"
+
+    def show_commits(self, dataset: str, table: str, hidden: Sequence[str] = ()) -> None:
+        """Let readers of a table see all its commits but ``hidden``, from one catalog call on."""
+        view = self._view(dataset, table, self.columns_of(dataset, table), hidden)
+        self.spark.sql(f"ALTER VIEW {self.qualified(dataset, table)} AS {view}")
+
     def tables(self, table_name: str | None = None) -> list[tuple[str, str]]:
         """(dataset, table) of the warehouse's tables (named ``table_name`` if given)."""
         like = f" LIKE '{self.db_prefix}*'" if self.db_prefix else ""
@@ -141,7 +160,7 @@ class Warehouse:
             if db == "default" or not db.startswith(self.db_prefix):
                 continue
             for row in self.spark.sql(f"SHOW TABLES IN {_quote(db)}").collect():
-                if not row["isTemporary"] and (table_name is None or row["tableName"] == table_name):
+                if not row["isTemporary"] and not row["tableName"].endswith(STORED) and (table_name is None or row["tableName"] == table_name):
                     out.append((db[len(self.db_prefix):].upper(), row["tableName"]))
         return sorted(out)
 
@@ -158,7 +177,7 @@ class Warehouse:
             schema = schemas.get(table) or next((s for start, s in schemas.items() if dataset.startswith(start)), None)
             if schema is None or not self.create_table(dataset, table, schema):
                 continue
-            self.spark.sql(f"ALTER TABLE {self.qualified(dataset, table)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.stored(dataset, table)} RECOVER PARTITIONS")
             self.drop_commits(dataset, table, [c for c in self.commits(dataset, table) if c not in finished])
 
     # -- commits -----------------------------------------------------------
@@ -193,12 +212,8 @@ class Warehouse:
 
         # Catalog calls are small and independent per table: issue them from a
         # few driver threads so a commit to many destinations is not serial.
-        if len(written) > 4:
-            with ThreadPoolExecutor(max_workers=8) as pool:
-                list(pool.map(publish, written))
-        else:
-            for address in written:
-                publish(address)
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(publish, written))
         return Commit(commit_id, tuple(written), observation.n_rows)
 
     def register_commit(self, dataset: str, table: str, commit_id: str) -> None:
@@ -211,26 +226,25 @@ class Warehouse:
             return
         parts = " ".join(f"PARTITION (commit_id = '{c}') LOCATION '{self.location(dataset, table)}/commit_id={c}'"
                          for c in commit_ids)
-        self.spark.sql(f"ALTER TABLE {self.qualified(dataset, table)} ADD IF NOT EXISTS {parts}")
+        self.spark.sql(f"ALTER TABLE {self.stored(dataset, table)} ADD IF NOT EXISTS {parts}")
 
     def drop_commits(self, dataset: str, table: str, commit_ids: Sequence[str]) -> None:
         """Remove whole commits from a table in one catalog change."""
         if not commit_ids:
             return
         parts = ", ".join(f"PARTITION (commit_id = '{c}')" for c in commit_ids)
-        self.spark.sql(f"ALTER TABLE {self.qualified(dataset, table)} DROP IF EXISTS {parts}")
+        self.spark.sql(f"ALTER TABLE {self.stored(dataset, table)} DROP IF EXISTS {parts}")
 
     def commits(self, dataset: str, table: str) -> list[str]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(dataset, table)}").collect()
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.stored(dataset, table)}").collect()
         return [r[0].split("=", 1)[1] for r in rows]
 
     # -- reading -----------------------------------------------------------
     def read(self, dataset: str, table: str, with_commit: bool = False) -> DataFrame:
         """A table's committed rows, with its dataset and table name."""
-        df = self.spark.table(self.qualified(dataset, table))
+        df = self.spark.table(self.stored(dataset, table) if with_commit else self.qualified(dataset, table))
         cols = [F.lit(dataset.upper()).alias("dataset"), F.lit(table).alias("table_name")]
-        keep = [c for c in df.columns if with_commit or c != "commit_id"]
-        return df.select(*cols, *keep)
+        return df.select(*cols, *df.columns)
 
     def read_many(self, addresses: Iterable[tuple[str, str]], columns: Sequence[str],
                   with_commit: bool = False) -> DataFrame:

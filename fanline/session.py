@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that every executor reaches")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fanline-"))
     return sc.getCheckpointDir().rstrip("/")

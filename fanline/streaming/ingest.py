@@ -87,7 +87,9 @@ class Ledger:
         try:
             entries = (self.spark.read.schema(LEDGER_SCHEMA).option("basePath", self.path)
                        .parquet(pattern))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return empty
         return entries.where(F.col("commit_id") != exclude_commit).select("message_id")
 

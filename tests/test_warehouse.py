@@ -73,6 +73,34 @@ def test_dropping_a_commit_removes_it_for_readers(spark):
     assert wh.read("ALL_TEST", "gps_test").count() == 10
 
 
+def test_tables_show_declared_columns_and_change_over_at_once(spark):
+    wh = _warehouse(spark)
+    I.ingest_commit(wh, _elements(spark, 10), TAGGED, "message_id", "w", 0, write_rejects=False)
+    address = "ALL_TEST", "gps_test"
+    assert spark.table(wh.qualified(*address)).columns == WIDE.names
+    seen = []
+    write = wh.write_commit
+
+    def watched(*args, **options):
+        done = write(*args, **options)
+        seen.append(wh.read(*address).count())
+        return done
+
+    wh.write_commit = watched
+    rows = wh.read(*address)
+    M.replace_contents(wh, rows.unionAll(rows), [address], "twice")
+    assert seen == [10] and wh.read(*address).count() == 20
+
+    def broken(*args, **options):
+        write(*args, **options)
+        raise ValueError("made up for the test")
+
+    wh.write_commit = broken
+    with pytest.raises(ValueError):
+        M.replace_contents(wh, rows, [address], "broken")
+    assert wh.read(*address).count() == 20 and len(wh.commits(*address)) == 1
+
+
 def test_replace_contents_keeps_every_row_in_one_commit(spark):
     wh = _warehouse(spark)
     for b in range(3):
