@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,17 +69,23 @@ def features() -> dict[str, F.Column]:
             "dup_lines": F.sqrt(F.col("n_dup_lines") / words), "repeats": F.asin(F.sqrt(F.col("n_repeat_words") / words))}
 
 
-def fit(sums: pd.DataFrame) -> pd.DataFrame:
-    """Centre and inverse covariance of each group from its sums over the chosen half."""
-    names, floor = list(FEATURES), np.diag(np.square(list(FEATURES.values())))
-    rows = []
-    for row in sums.itertuples():
-        centre = np.array([getattr(row, f"s_{a}") for a in names]) / row.n
-        second = np.array([[getattr(row, f"q_{min(i, j)}_{max(i, j)}") for j in range(len(names))] for i in range(len(names))]) / row.n
-        # The half that lies closest together understates a normal spread; 2 restores it with a margin.
-        inverse = np.linalg.inv(2 * (second - np.outer(centre, centre)) + floor)
-        rows.append((row.lang, row.source, centre.tolist(), inverse.ravel().tolist()))
-    return pd.DataFrame(rows, columns=["lang", "source", "centre", "inverse"])
+def estimates(core: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of each group of ``core``, the half of the documents that was chosen."""
+    names, k = list(FEATURES), len(FEATURES)
+    cells = [(i, j) for i in range(k) for j in range(i, k)]
+    found = core.groupBy("lang", "source").agg(
+        *(F.avg(c).alias(f"m_{i}") for i, c in enumerate(names)),
+        *(F.avg(F.col(names[i]) * F.col(names[j])).alias(f"q_{i}_{j}") for i, j in cells))
+    # The half that lies closest together understates a normal spread; 2 restores it with a margin.
+    found = found.withColumns({f"c_{i}_{j}": 2 * (F.col(f"q_{i}_{j}") - F.col(f"m_{i}") * F.col(f"m_{j}")) + (FEATURES[names[i]] ** 2 if i == j else 0.0)
+                               for i, j in cells})
+    cell = lambda i, j: F.col(f"c_{min(i, j)}_{max(i, j)}")
+    # Sweeping a symmetric matrix on each of its diagonal cells leaves its negated inverse.
+    for p in range(k):
+        found = found.withColumns({f"c_{i}_{j}": -1 / cell(p, p) if i == j == p else cell(i, j) / cell(p, p) if p in (i, j)
+                                   else cell(i, j) - cell(i, p) * cell(p, j) / cell(p, p) for i, j in cells})
+    return found.select("lang", "source", F.array(*(F.col(f"m_{i}") for i in range(k))).alias("centre"),
+                        F.array(*(-cell(i, j) for i in range(k) for j in range(k))).alias("inverse"))
 
 
 def with_distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
@@ -107,19 +112,15 @@ def reject_outliers(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     rows = staged(text_statistics(docs).withColumn("base_failed", base).withColumns(features()), "text-statistics")
     sound = rows.filter(~F.col("base_failed")).select("lang", "source", *FEATURES)
-    names, k = list(FEATURES), len(FEATURES)
     start = np.diag(1 / np.square(list(FEATURES.values()))).ravel().tolist()
     fits = staged(sound.groupBy("lang", "source").agg(
-        F.array(*(F.percentile_approx(c, 0.5, 1000) for c in names)).alias("centre"),
+        F.array(*(F.percentile_approx(c, 0.5, 1000) for c in FEATURES)).alias("centre"),
         F.array(*map(F.lit, start)).alias("inverse")), "estimates")
-    sums = [F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(f"s_{c}") for c in names),
-            *(F.sum(F.col(names[i]) * F.col(names[j])).alias(f"q_{i}_{j}") for i in range(k) for j in range(i, k))]
     for _ in range(steps):
         apart = with_distance(sound, fits)
         half = apart.groupBy("lang", "source").agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
         key = lambda side: F.struct(F.col(f"{side}.lang"), F.col(f"{side}.source"))
         core = apart.alias("a").join(half.alias("h"), key("a").eqNullSafe(key("h"))).filter("d2 <= half").select("a.*")
-        fits = staged(core.groupBy("lang", "source").agg(*sums).mapInPandas(
-            lambda groups: map(fit, groups), "lang string, source string, centre array<double>, inverse array<double>"), "estimates")
+        fits = staged(estimates(core), "estimates")
     scored = with_distance(rows, fits)
     return scored.select("doc_id", *COUNTS, "base_failed", "d2", (~F.col("base_failed") & (F.coalesce("d2", F.lit(0.0)) <= cutoff)).alias("kept"))

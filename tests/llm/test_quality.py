@@ -11,7 +11,7 @@ from odd_documents import SCHEMA, no_documents, odd_documents, prose
 from fanline.llm import near_duplicates as N
 from fanline.llm.common import WordHashes
 from fanline.llm.importance import resample, smallest_kept
-from fanline.llm.quality_rules import reject_outliers
+from fanline.llm.quality_rules import FEATURES, estimates, reject_outliers
 from fanline.llm.recurrent_lm import CLASSES, HIDDEN, Network, score_documents, words_of
 
 
@@ -38,6 +38,19 @@ def test_outliers_go_and_plain_documents_stay(spark):
     assert kept == set(range(60))
 
 
+def test_estimates_of_correlated_statistics(spark):
+    rng, floor = np.random.default_rng(5), np.diag(np.square(list(FEATURES.values())))
+    rows = {source: rng.normal(size=(n, 4)) @ rng.normal(size=(4, 4)) + 3 for source, n in (("web", 300), (None, 40), ("one", 1))}
+    data = [(None, source, *map(float, row)) for source, found in rows.items() for row in found]
+    schema = "lang string, source string, " + ", ".join(f"{c} double" for c in FEATURES)
+    result = estimates(spark.createDataFrame(data, schema)).collect()
+    assert {r.source for r in result} == set(rows)
+    for r in result:
+        found = rows[r.source]
+        assert np.allclose(r.centre, found.mean(axis=0))
+        assert np.allclose(np.reshape(r.inverse, (4, 4)), np.linalg.inv(2 * np.cov(found.T, bias=True) + floor), rtol=1e-6)
+
+
 def test_resampling_rejects_unlabelled_junk(spark):
     junk = [" ".join(w.upper() + "!!" for w in prose(900 + i, 100).split()) for i in range(20)]
     docs = documents(spark, [prose(i, 80) for i in range(100)] + junk)
