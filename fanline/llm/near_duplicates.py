@@ -112,9 +112,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     signed = staged(docs.mapInArrow(sign, "doc_id bigint, same binary, bands array<bigint>"), "signatures")
     # Texts of the same words are one class, which goes on as its first document.
-    classes = signed.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
+    # They are written before the join: in one stage with their count, a large class could not be split over tasks.
+    classes = staged(signed.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+                     .filter("n > 1").drop("n"), "equal-texts")
     classed = staged(signed.select("doc_id", "same", "bands").join(classes, "same", "left")
-                     .select("doc_id", F.coalesce("first_id", "doc_id").alias("first_id"), F.when(F.col("doc_id") == F.col("first_id"), F.col("bands")).alias("bands")), "classes")
+                     .select("doc_id", F.coalesce("first_id", "doc_id").alias("first_id"), "bands")
+                     .withColumn("bands", F.when(F.col("doc_id") == F.col("first_id"), F.col("bands"))), "classes")
     members = classed.filter("bands is not null").select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.min("a").alias("least"), F.max("a").alias("most"), F.count(F.lit(1)).alias("n")).filter("least <> most")
     members = members.join(crowded.select("band", "n"), "band")
