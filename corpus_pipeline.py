@@ -2,35 +2,55 @@
 
 Every stage takes (spark, docs, data_dir), works on all documents its
 predecessor kept, and returns those it keeps; the last returns packed pieces.
+Verdicts are joined by a key that each row gets when it is first written, so
+documents with a null or repeated doc_id are judged one by one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanline.llm import importance, near_duplicates, quality_rules
 from fanline.llm.common import staged, table
 from fanline.llm.queries import placed
 
 
-def kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents with a kept verdict; every row of a doc_id shares its verdict."""
-    return docs.join(verdicts.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+#: Column that tells rows apart; it goes with them up to packing.
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a KEY; rows that have none are written with one, so that it never changes."""
+    return docs if KEY in docs.columns else staged(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with their KEY as doc_id, for operators that only tell documents apart by it."""
+    return docs.withColumn("doc_id", F.col(KEY))
+
+
+def kept(docs: DataFrame, verdicts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows whose KEY has a kept verdict in column ``key``."""
+    return docs.join(verdicts.filter("kept").select(F.col(key).alias(KEY)), KEY, "left_semi").select(docs.columns)
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that importance resampling towards the labelled good ones draws."""
-    return kept(docs, importance.resample(docs, table(spark, data_dir, "labels")))
+    docs = keyed(docs)
+    return kept(docs, importance.resample(docs, table(spark, data_dir, "labels"), key=KEY), KEY)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and are no outliers of their language and source."""
-    return kept(docs, quality_rules.reject_outliers(docs))
+    docs = keyed(docs)
+    return kept(docs, quality_rules.reject_outliers(by_key(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return kept(docs, near_duplicates.near_duplicates(docs))
+    docs = keyed(docs)
+    return kept(docs, near_duplicates.near_duplicates(by_key(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def smallest_kept(rows: DataFrame, key: str, k: int) -> float:
 
 
 def resample(docs: DataFrame, labels: DataFrame, max_target: int = 100_000, length: int = 100,
-             least: float = -0.2, seed: int = 0) -> DataFrame:
+             least: float = -0.2, seed: int = 0, key: str | None = None) -> DataFrame:
     """Per document (doc_id, text): ``log_weight`` and ``kept``.
 
     The target model learns from at most ``max_target`` documents that
@@ -95,8 +95,10 @@ def resample(docs: DataFrame, labels: DataFrame, max_target: int = 100_000, leng
     ``least``.  The draw depends on ``seed`` and doc_id alone, so
     repeated rows stay or go together.  Texts without tokens, nulls included,
     have no weight and are rejected.  Without good labels all weights are one.
+    ``key`` names a bigint column of ``docs`` to return with each verdict.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    keys = [key] if key else []
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *keys)
     target = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("bigint")).distinct()
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_target))
     docs = docs.join(F.broadcast(target.withColumn("good", F.lit(True))), "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
@@ -108,11 +110,11 @@ def resample(docs: DataFrame, labels: DataFrame, max_target: int = 100_000, leng
         for batch in slices(batches):
             found = [buckets(text or "", hashes) for text in batch["text"].to_pylist()]
             weights = [length * log_ratio(x, good, *model.value) if len(x) else None for x, good in zip(found, batch["good"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weights, pa.float64()), *(batch[k] for k in keys)], ["doc_id", "log_weight", *keys])
 
     uniform = (F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weighed = staged(docs.mapInArrow(weigh, "doc_id bigint, log_weight double")
+    weighed = staged(docs.mapInArrow(weigh, "doc_id bigint, log_weight double" + "".join(f", {k} bigint" for k in keys))
                      .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), "weights")
     k = weighed.filter(F.col("log_weight") >= length * least).count()
     drawn = smallest_kept(weighed.filter("draw is not null"), "draw", k) if k else float("inf")
-    return weighed.select("doc_id", "log_weight", F.coalesce(F.col("draw") >= drawn, F.lit(False)).alias("kept"))
+    return weighed.select(*keys, "doc_id", "log_weight", F.coalesce(F.col("draw") >= drawn, F.lit(False)).alias("kept"))
