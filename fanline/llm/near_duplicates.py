@@ -4,7 +4,8 @@ The elements of a text arrive by Poisson processes with their weights as rates.
 Each arrival falls on a random register, which keeps the element that came
 first, and elements drop out once they come later than what all registers hold.
 Two texts agree in a register with the probability Jaccard similarity.  Texts
-that share a band of registers are compared with a pivot of that band, exactly.
+that share a band of registers are compared with a few pivots of that band first,
+which joins most groups; then all pairs that are still in different groups are settled.
 """
 
 from __future__ import annotations
@@ -76,8 +77,46 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float((1 / (below[both] / x[both] + above[both] / y[both])).sum())
 
 
+def most_similar(texts: list[tuple[np.ndarray, np.ndarray]], split: int, columns: int = 4096) -> np.ndarray:
+    """Upper bounds of the similarity of each of the first ``split`` texts to each text; exact if no shingle repeats in its text."""
+    element = np.concatenate([x for x, _ in texts])
+    weight = np.concatenate([w for _, w in texts]).astype(np.float32)
+    text = np.repeat(np.arange(len(texts)), [len(x) for x, _ in texts])
+    total = np.bincount(text, weight, len(texts))
+    _, at, n = np.unique(element, return_inverse=True, return_counts=True)
+    # Only shingles of several texts count; each gets a column.
+    column = (np.cumsum(n > 1) - 1)[at]
+    shared = np.flatnonzero(n[at] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    column, text, weight = column[shared], text[shared], weight[shared]
+    both, larger = np.zeros((split, len(texts))), np.zeros((split, len(texts)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
+        part = slice(*np.searchsorted(column, [start, start + columns]))
+        width = int(column[part][-1]) - start + 1
+        has, more = np.zeros((len(texts), width), np.float32), np.zeros((len(texts), width), np.float32)
+        has[text[part], column[part] - start] = 1
+        more[text[part], column[part] - start] = weight[part] - 1
+        both += has[:split] @ has.T
+        if (repeats := more.any(axis=0)).any():
+            has, more = has[:, repeats], more[:, repeats]
+            larger += more[:split] @ has.T + has[:split] @ more.T
+    # A shared element adds at most its larger weight over the sum of all larger weights.
+    return (both + larger) / (total[:split, None] + total - both)
+
+
+def links_between(texts: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray, split: int, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that connect all ``groups`` which such pairs connect; one is of the first ``split`` texts."""
+    groups, found = groups.copy(), []
+    for i, row in enumerate(most_similar(texts, split) >= threshold - 1e-6):
+        for j in np.flatnonzero(row & (groups != groups[i])):
+            if groups[i] != groups[j] and similarity(texts[i], texts[j]) >= threshold:
+                found.append((i, int(j)))
+                groups[groups == groups[j]] = groups[i]
+    return found
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, bands: int = 24, rows: int = 5,
-                    turns: int = 3, pivots: int = 4) -> DataFrame:
+                    turns: int = 3, pivots: int = 4, block: int = 512, block_shingles: int = 1 << 19) -> DataFrame:
     """Per document (doc_id, text): ``group_id``, the smallest doc_id of its near duplicates, and ``kept``.
 
     Documents are near duplicates if their shingles of ``size`` words have a
@@ -87,8 +126,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     doc_id share one group.  ``kept`` marks one document of each group.
 
     Each document meets, in each of its ``bands``, the most central document
-    and then ``turns - 1`` times ``pivots`` others, so the work grows with the
-    documents and not with the pairs of a group.
+    and then ``turns - 1`` times ``pivots`` others.  Bands that still hold several
+    groups are then compared whole, in pairs of blocks of about ``block``
+    documents or ``block_shingles`` shingles, so no pair that shares a band is missed.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -109,6 +149,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
             close = pa.array([similarity(x, y) >= threshold for x, y in zip(a, b)], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], close], ["a", "b", "close"])
 
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in slices(batches):
+            found = [shingles(t.lower().split(), hashes, size) for t in texts_of(batch["text"])]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array([len(x) for x, _ in found], pa.int64()), pa.array([x.tobytes() for x, _ in found], pa.binary()),
+                pa.array([w.astype(np.uint32).tobytes() for _, w in found], pa.binary())], ["a", "size", "elements", "weights"])
+
+    def settle(block: pa.Table) -> pa.Table:
+        # The documents of the first part come first.
+        block = block.sort_by("part")
+        part, ids = block["part"].to_numpy(), block["a"].to_numpy()
+        texts = [(np.frombuffer(x, np.uint64), np.frombuffer(w, np.uint32)) for x, w in zip(block["elements"].to_pylist(), block["weights"].to_pylist())]
+        found = links_between(texts, block["group"].to_numpy(), int((part == part[0]).sum()), threshold)
+        return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()), "b": pa.array([ids[j] for _, j in found], pa.int64())})
+
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     signed = staged(docs.mapInArrow(sign, "doc_id bigint, same binary, bands array<bigint>"), "signatures")
     # Texts of the same words are one class, which goes on as its first document.
@@ -125,8 +181,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     central = members.groupBy("a").agg(F.sum("n").alias("crowd"))
     members = staged(members.join(central, "a").select("a", "band", "crowd", F.col("a").alias("group")), "bands")
     tried = links = None
-    for turn in range(turns):
-        orders = [-F.col("crowd")] if turn == 0 else [F.xxhash64("a", F.lit(turn), F.lit(i)) for i in range(pivots)]
+    orders_of = [[-F.col("crowd")], *([F.xxhash64("a", F.lit(turn), F.lit(i)) for i in range(pivots)] for turn in range(1, turns))]
+    for orders in orders_of:
         chosen = (members.groupBy("band").agg(
             F.min("group").alias("least"), F.max("group").alias("most"),
             F.array_distinct(F.array(*(F.min(F.struct(order.alias("o"), "a", "group")).dropFields("o") for order in orders))).alias("p"))
@@ -146,9 +202,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
         new = found.filter("close").select("a", "b")
         links = new if links is None else links.unionAll(new)
         groups = components(links)
-        if turn + 1 < turns:
-            members = staged(members.drop("group").join(groups.select(F.col("id").alias("a"), F.col("component").alias("group")), "a", "left")
-                             .withColumn("group", F.coalesce("group", "a")), "bands")
+        members = staged(members.drop("group").join(groups.select(F.col("id").alias("a"), F.col("component").alias("group")), "a", "left")
+                         .withColumn("group", F.coalesce("group", "a")), "bands")
+    # Where all but one document were pivots, every pair has been compared.
+    met = F.array_distinct(F.array(*(F.min(F.struct(order.alias("o"), "a"))["a"] for orders in orders_of for order in orders)))
+    open_bands = (members.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count(F.lit(1)).alias("n"), F.size(met).alias("met"))
+                  .filter("least <> most and met < n - 1").select("band"))
+    rest = staged(members.join(open_bands, "band").select("a", "band", "group"), "open-bands")
+    texts = staged(docs.join(rest.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                   .mapInArrow(shingle, "a bigint, size bigint, elements binary, weights binary"), "shingles")
+    parts = (rest.join(texts.select("a", "size"), "a").groupBy("band")
+             .agg(F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("size") / block_shingles)).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("a", "band"), F.col("parts")).cast("int")
+    blocks = (rest.join(parts, "band").withColumn("part", part).join(texts, "a")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("a", "group", "part", "elements", "weights", "band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+    settled = staged(blocks.groupBy("band", "x", "y").applyInArrow(settle, "a bigint, b bigint"), "settled")
+    groups = components(links.unionAll(settled))
     groups = groups.select(F.col("id").alias("first_id"), "component")
     return (classed.select("doc_id", "first_id").join(groups, "first_id", "left")
             .select("doc_id", F.coalesce("component", "first_id").alias("group_id"))

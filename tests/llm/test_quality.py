@@ -95,6 +95,25 @@ def test_near_duplicates_by_brute_force(spark):
     assert {r.doc_id: r.group_id for r in N.near_duplicates(documents(spark, texts)).collect()} == dict(enumerate(group))
 
 
+def test_edited_copies_without_their_original_by_brute_force(spark):
+    # Made-up copies with two words replaced; each is similar to only a few others.
+    base, rng, texts = prose(7, 100).split(), np.random.default_rng(7), []
+    for i in range(250):
+        words = list(base)
+        for at in rng.choice(100, 2, replace=False):
+            words[at] = f"new{i}x{at}"
+        # Some repeat a part, so that not all their shingles weigh the same.
+        texts.append(" ".join(words + words[:8] if i % 4 == 0 else words))
+    sets = [N.shingles(t.encode().split(), WordHashes(), 5) for t in texts]
+    group = np.arange(len(texts))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and N.similarity(sets[i], sets[j]) >= 0.8:
+                group[np.isin(group, [group[i], group[j]])] = min(group[i], group[j])
+    assert 1 < len(set(group.tolist())) < 250
+    assert {r.doc_id: r.group_id for r in N.near_duplicates(documents(spark, texts), block=60).collect()} == dict(enumerate(group.tolist()))
+
+
 def test_near_duplicates_of_odd_documents(spark):
     found = N.near_duplicates(odd_documents(spark)).collect()
     groups = {r.doc_id: r.group_id for r in found}
