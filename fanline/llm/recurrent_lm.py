@@ -3,7 +3,7 @@
 The output softmax is factored: the state gives the probability of a word's
 class, and a word's share of its class comes from counts over the whole corpus.
 The most frequent words are classes of their own; the others share one with the
-words of the same ending.  Training is truncated backpropagation on a passage of
+words of the same ending.  Training is truncated backpropagation over the whole of
 every training document, on several workers whose weights are averaged.
 """
 
@@ -13,7 +13,8 @@ import heapq
 import pickle
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,28 @@ def ending_class(word: bytes) -> int:
     return SINGLE + zlib.crc32(word[-2:]) % (CLASSES - SINGLE)
 
 
+def windows(texts: Iterable[bytes], lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Whole texts of classes, one after the other in each lane, cut in windows.
+
+    A window has the class before it and WINDOW more of each lane, and which of
+    these are of a text; the others only fill up lanes that have run out.
+    """
+    texts, left, at, last = iter(texts), [b""] * lanes, [0] * lanes, np.zeros(lanes, np.uint8)
+    while True:
+        classes, real = np.zeros((lanes, WINDOW + 1), np.uint8), np.zeros((lanes, WINDOW), bool)
+        classes[:, 0] = last
+        for lane in range(lanes):
+            while len(left[lane]) - at[lane] < WINDOW and (text := next(texts, None)) is not None:
+                left[lane], at[lane] = left[lane][at[lane]:] + text, 0
+            part = np.frombuffer(left[lane][at[lane]:at[lane] + WINDOW], np.uint8)
+            classes[lane, 1:len(part) + 1], real[lane, :len(part)] = part, True
+            at[lane] += len(part)
+        if not real.any():
+            return
+        last = classes[:, -1]
+        yield classes.T, real.T
+
+
 class Network:
     """Weights of the recurrent network over word classes."""
 
@@ -91,8 +114,8 @@ class Network:
             out[own] = np.add.reduceat(found[:ends[-1], lane].astype(float), [0, *ends[:-1]])
         return out
 
-    def gradients(self, classes: np.ndarray, h: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Gradients of the mean loss over one window (time, lanes), and the state after it."""
+    def gradients(self, classes: np.ndarray, h: np.ndarray, real: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+        """Gradients of the mean loss over the ``real`` targets of one window (time, lanes), and the state after it."""
         steps = []
         for before in classes[:-1]:
             steps.append(self.step(before, h))
@@ -100,7 +123,9 @@ class Network:
         states = np.concatenate([s[0] for s in steps])
         error = np.exp(self.log_softmax(states))
         error[np.arange(len(error)), classes[1:].reshape(-1)] -= 1
-        error /= len(error)
+        if real is not None:
+            error *= real.reshape(-1, 1)
+        error /= len(error) if real is None else real.sum()
         into = (error @ self.weights[2].T).reshape(len(steps), -1, HIDDEN)
         d_u, d_x, later = np.zeros_like(self.weights[1]), [], 0
         for (_, old, keep, reset, new, inner), direct, before in zip(reversed(steps), into[::-1], classes[-2::-1]):
@@ -115,25 +140,35 @@ class Network:
         d_in = np.bincount(at.reshape(-1), np.concatenate(d_x).reshape(-1), CLASSES * 3 * HIDDEN).reshape(CLASSES, -1)
         return [d_in, d_u, states.T @ error, error.sum(axis=0)], h
 
-    def train(self, passages: np.ndarray, least_steps: int = 200, most_epochs: int = 20, lanes: int = 256, rate: float = 0.01) -> None:
-        """Adam over passages (one a row), window by window with the state carried on.
+    def train(self, texts: Iterable[bytes], least_steps: int = 200, most_epochs: int = 20, lanes: int = 256, rate: float = 0.01) -> None:
+        """Adam over whole texts of classes, window by window with the state carried on.
 
-        Goes over few passages again, but not so often that it learns them by heart.
+        Goes over few texts again, but not so often that it learns them by heart;
+        no more of them are held than that takes.
         """
         mean, square = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
-        rng, n = np.random.default_rng(len(passages)), 0
-        for _ in range(most_epochs):
+        held, size, n = [], 0, 0
+
+        def first_pass() -> Iterator[bytes]:
+            nonlocal size
+            for text in texts:
+                if size < least_steps * lanes * WINDOW:
+                    held.append(text)
+                    size += len(text)
+                yield text
+
+        for epoch in range(most_epochs):
             if n >= least_steps:
                 break
-            for rows in np.array_split(rng.permutation(len(passages)), -(-len(passages) // lanes)):
-                h = np.zeros((len(rows), HIDDEN), np.float32)
-                for at in range(0, passages.shape[1] - 1, WINDOW):
-                    grads, h = self.gradients(passages[rows, at:at + WINDOW + 1].T, h)
-                    n += 1
-                    for w, m, s, g in zip(self.weights, mean, square, grads):
-                        m += 0.1 * (g - m)
-                        s += 0.01 * (g * g - s)
-                        w -= rate * (m / (1 - 0.9 ** n)) / (np.sqrt(s / (1 - 0.99 ** n)) + 1e-8)
+            order = np.random.default_rng(epoch).permutation(len(held))
+            h = np.zeros((lanes, HIDDEN), np.float32)
+            for classes, real in windows((held[i] for i in order) if epoch else first_pass(), lanes):
+                grads, h = self.gradients(classes, h, real)
+                n += 1
+                for w, m, s, g in zip(self.weights, mean, square, grads):
+                    m += 0.1 * (g - m)
+                    s += 0.01 * (g * g - s)
+                    w -= rate * (m / (1 - 0.9 ** n)) / (np.sqrt(s / (1 - 0.99 ** n)) + 1e-8)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -156,7 +191,7 @@ def count_words(training: DataFrame, held: int = 500_000) -> DataFrame:
     return staged(training.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
-def score_documents(docs: DataFrame, passage: int = 2 * WINDOW, rounds: int = 2, trainers: int = 12) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, trainers: int = 12) -> DataFrame:
     """Per document (doc_id, text): held_out, token counts, the count model's and the network's log10 probability.
 
     Learns from documents whose crc32(doc_id as text) mod 7 is not 2; the others
@@ -194,30 +229,24 @@ def score_documents(docs: DataFrame, passage: int = 2 * WINDOW, rounds: int = 2,
         return ({w: i for i, (w, _) in enumerate(known)}, np.array([alone[w] if w in alone else ending_class(w) for w, _ in known], np.uint8),
                 np.log10(np.array([n for _, n in known], float) + 1))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone = single
         for batch in slices(batches):
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), texts_of(batch["text"])):
-                found = words_of(text)
-                at = zlib.crc32(b"passage %d" % (doc or 0)) % max(len(found) - passage, 1)
-                part = [END if at == 0 else found[at - 1], *found[at:at + passage]]
-                row = bytes(alone[w] if w in alone else ending_class(w) for w in part)
-                rows.append(row.ljust(passage + 1, b"\0"))
+            rows = [bytes(alone[w] if w in alone else ending_class(w) for w in words_of(text)) for text in texts_of(batch["text"])]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["classes"])
 
-    passages = staged(training.mapInArrow(choose, "classes binary"), "passages")
+    texts = staged(training.mapInArrow(classify, "classes binary"), "classes")
     network = Network(tokens)
-    # Each worker gets enough passages to learn from in one pass, if there are as many.
-    workers = min(trainers, passages.count() // 25_600 + 1)
+    # Each worker gets enough texts to learn from in one pass, if there are as many.
+    workers = min(trainers, texts.count() // 25_600 + 1)
     for _ in range(rounds):
         def learn(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
-            own = b"".join(x for batch in batches for x in batch["classes"].to_pylist())
-            if own:
-                start.train(np.frombuffer(own, np.uint8).reshape(-1, passage + 1))
+            own = (x for batch in batches for x in batch["classes"].to_pylist())
+            if (first := next(own, None)) is not None:
+                start.train(chain([first], own))
                 yield pa.RecordBatch.from_pydict({"weights": [pickle.dumps(start.weights)]})
 
-        learned = [pickle.loads(r.weights) for r in passages.repartition(workers).mapInArrow(learn, "weights binary").collect()]
+        learned = [pickle.loads(r.weights) for r in texts.repartition(workers).mapInArrow(learn, "weights binary").collect()]
         if learned:
             network.weights = [np.mean(w, axis=0).astype(np.float32) for w in zip(*learned)]
     class_total = np.log10(tokens + words + 1)

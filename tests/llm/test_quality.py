@@ -12,7 +12,7 @@ from fanline.llm import near_duplicates as N
 from fanline.llm.common import WordHashes
 from fanline.llm.importance import resample, smallest_kept
 from fanline.llm.quality_rules import FEATURES, estimates, reject_outliers
-from fanline.llm.recurrent_lm import CLASSES, HIDDEN, Network, score_documents, words_of
+from fanline.llm.recurrent_lm import CLASSES, HIDDEN, Network, score_documents, windows, words_of
 
 
 def documents(spark, texts):
@@ -144,6 +144,20 @@ def test_gradients_by_differences():
         weights[at] += 1e-5
 
 
+def test_training_meets_every_class_of_whole_texts_once():
+    rng = np.random.default_rng(3)
+    texts = [bytes([*rng.integers(1, CLASSES, n).tolist(), 0]) for n in (0, 5, 31, 32, 64, 500, 3)]
+    found = list(windows(texts, 3))
+    assert sum(int(real.sum()) for _, real in found) == sum(map(len, texts))
+    lanes = [b"".join(bytes(classes[1:, lane][real[:, lane]].tolist()) for classes, real in found) for lane in range(3)]
+    assert sorted(x for lane in lanes for x in lane.split(b"\0")[:-1]) == sorted(x[:-1] for x in texts)
+    # Targets that only fill up a lane teach nothing.
+    network = Network(np.arange(CLASSES))
+    classes, h = np.array([[0, 0], [5, 0], [7, 0]]), np.zeros((2, HIDDEN))
+    masked = network.gradients(classes, h, np.array([[True, False], [True, False]]))[0]
+    assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(masked, network.gradients(classes[:, :1], h[:1])[0]))
+
+
 def test_held_out_documents_score_better_than_counts(spark):
     # Two made-up languages, which a state can tell apart and counts cannot.
     texts = [None, "", *(prose(i, 120) if i % 2 else prose(i, 120)[::-1] for i in range(200))]
