@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanline.llm import cover_tree, id_files, importance, near_duplicates, packing, quality_rules, recurrent_lm, warc, word_bpe
+from fanline.llm import (cover_tree, id_files, importance, near_duplicates, packing, quality_rules, recurrent_lm,
+                         repeated_passages, spelling, target_sampling, warc, word_bpe)
 from fanline.llm.common import table
 from fanline.llm.token_ids import tokenizer_file
 from fanline.session import run_dir
@@ -64,3 +65,19 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near duplicates of each document, and the one kept of each group."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark texts."""
+    return target_sampling.sample_towards(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur elsewhere too."""
+    kept = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words led back to the spelling they vary, where one word in 199 has lost a letter on purpose."""
+    return spelling.spelling_variants(table(spark, data_dir, "documents"), drop_one_in=199)
