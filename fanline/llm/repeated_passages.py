@@ -126,7 +126,8 @@ def repeats(docs: DataFrame, window: int) -> DataFrame:
     """(doc, text_hash, windows): where each document's repeated windows start, as lists (start, offsets)."""
     name = ["phrase", "content"]
     every = staged(sections_of(docs, window), "sections")
-    again = every.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("phrase")
+    # Written first, so that the join after it can split a phrase of many sections over tasks.
+    again = staged(every.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("phrase"), "again")
     shared = staged(every.join(again, "phrase"), "shared")
     distinct = staged(shared.groupBy(name).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "text_hash", "start", "length")).alias("one"))
                       .select(*name, "copies", "one.*"), "distinct")
