@@ -5,7 +5,12 @@ top level is an object.  Declared fields are taken from it by exact name:
 
 * an INTEGER field is absent, null, an integer literal, or a string of an
   optional '-' and ASCII digits, within signed 64-bit range;
-* a STRING field is absent, null or a string, kept exactly as given.
+* a STRING field is absent, null or a string, kept exactly as given;
+* a DOUBLE is a JSON number within double range, a BOOLEAN true or false, a
+  TIMESTAMP a string such as "2026-03-05T00:00:00.000Z";
+* a DECIMAL(p, s) is a JSON number, or a string that is exactly one, whose value
+  it holds without rounding;
+* a STRUCT is an object whose declared fields fit.
 
 Everything is built from Spark's own expressions (``try_parse_json`` into a
 VARIANT, ``schema_of_variant`` for the JSON type of one field), so decoding
@@ -20,6 +25,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON insignificant white space: space, tab, line feed, carriage return.
 JSON_WS = "[ \\t\\n\\r]"
@@ -35,18 +41,31 @@ NOT_OBJECT = "not an object"
 NOT_INTEGER = "not an integer"
 OUT_OF_RANGE = "out of range"
 NOT_STRING = "not a string"
+NOT_NUMBER = "not a number"
+NOT_EXACT = "too many digits"
+NOT_TIMESTAMP = "not a timestamp"
+NOT_BOOLEAN = "not a boolean"
+NOT_RECORD = "not a record"
 DECODE_REASONS = (EMPTY, NOT_UTF8, NOT_JSON, NOT_OBJECT)
 
-# The declared row of the consolidated (wide) and keyed (narrow) tables.
+# The declared row of the consolidated (wide) table; keyed tables hold its first two fields.
 WIDE_FIELDS = (("id", "INTEGER"), ("name", "STRING"), ("extra_field", "STRING"))
-NARROW_FIELDS = (("id", "INTEGER"), ("name", "STRING"))
+
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+NUMBER_PARTS = r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?"
+UTC_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+INTEGERS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+#: A top-level field's name, or the names on the way to a nested one.
+Field = str | tuple[str, ...]
 
 TEXT = "_payload_text"
 JSON = "_payload_json"
 
 
-def _path(field: str) -> str:
-    return "$['" + field.replace("\\", "\\\\").replace("'", "\\'") + "']"
+def _path(field: Field) -> str:
+    names = (field,) if isinstance(field, str) else field
+    return "$" + "".join("['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']" for name in names)
 
 
 def decode_error(payload: Column, text: Column, parsed: Column) -> Column:
@@ -73,17 +92,17 @@ def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
               .withColumn(JSON, F.when(element(1).isNotNull() & element(2).isNull(), element(0))))
 
 
-def field_type(field: str) -> Column:
-    """JSON type of a top-level field: NULL when absent, 'VOID' for null."""
+def field_type(field: Field) -> Column:
+    """JSON type of a field: NULL when absent, 'VOID' for null."""
     return F.schema_of_variant(F.variant_get(F.col(JSON), _path(field), "variant"))
 
 
-def integer_field(field: str) -> tuple[Column, Column]:
+def integer_field(field: Field) -> tuple[Column, Column]:
     """(value BIGINT, error) of an INTEGER field; error NULL when it fits."""
     t = field_type(field)
     as_text = F.variant_get(F.col(JSON), _path(field), "string")
     digits = as_text.rlike(DIGITS)
-    is_int = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    is_int = t.isin(*INTEGERS)
     # DECIMAL(p,0) and DOUBLE are either an integer literal too long for
     # 64 bits or a fraction such as 1.0 or 1e3; the literal text decides.
     literal = number_text(field)
@@ -99,7 +118,7 @@ def integer_field(field: str) -> tuple[Column, Column]:
     return value, error
 
 
-def string_field(field: str) -> tuple[Column, Column]:
+def string_field(field: Field) -> tuple[Column, Column]:
     """(value STRING, error) of a STRING field; error NULL when it fits."""
     t = field_type(field)
     value = F.when(t == "STRING", F.variant_get(F.col(JSON), _path(field), "string"))
@@ -107,8 +126,78 @@ def string_field(field: str) -> tuple[Column, Column]:
     return value, error
 
 
-def number_text(field: str) -> Column:
-    """The literal of a top-level number, as the body spells it.
+def number_field(field: Field) -> tuple[Column, Column]:
+    """(value DOUBLE, error) of a field that holds any JSON number."""
+    t = field_type(field)
+    number = t.isin(*INTEGERS, "DOUBLE", "FLOAT") | t.startswith("DECIMAL(")
+    value = F.when(number, F.variant_get(F.col(JSON), _path(field), "double"))
+    error = (F.when(F.abs(value) == float("inf"), F.lit(OUT_OF_RANGE))
+             .when(t.isNotNull() & (t != "VOID") & ~number, F.lit(NOT_NUMBER)))
+    return value, error
+
+
+def decimal_field(field: Field, kind: T.DecimalType) -> tuple[Column, Column]:
+    """(value, error) of a field whose number the decimal type holds exactly, whatever its spelling."""
+    t, as_text = field_type(field), F.variant_get(F.col(JSON), _path(field), "string")
+    text = F.when(t.isin(*INTEGERS, "STRING"), as_text).when(t.startswith("DECIMAL(") | t.isin("DOUBLE", "FLOAT"), number_text(field))
+    number = text.rlike(JSON_NUMBER) | (text.rlike(DIGITS) & text.try_cast("bigint").isNotNull())
+    whole, fraction, power = (F.regexp_extract(text, NUMBER_PARTS, i) for i in (1, 2, 3))
+    digits, shift = F.concat(whole, fraction), F.when(power == "", F.lit(0)).otherwise(power.try_cast("int"))
+    zero = digits.rlike("^0+$")
+    decimals = F.length(F.regexp_replace(digits, "0+$", "")) - F.length(whole) - shift
+    integers = F.length(F.regexp_replace(digits, "^0+", "")) - F.length(fraction) + shift
+    held = F.coalesce(zero | ((decimals <= kind.scale) & (integers <= kind.precision - kind.scale)), F.lit(False))
+    value = F.when(number & held, F.when(zero, F.lit(0).cast(kind)).otherwise(text.try_cast(kind)))
+    error = F.when(t.isNotNull() & (t != "VOID"), F.when(~F.coalesce(number, F.lit(False)), F.lit(NOT_NUMBER)).when(~held, F.lit(NOT_EXACT)))
+    return value, error
+
+
+def timestamp_field(field: Field) -> tuple[Column, Column]:
+    t, as_text = field_type(field), F.variant_get(F.col(JSON), _path(field), "string")
+    value = F.when((t == "STRING") & as_text.rlike(UTC_MILLIS), as_text.try_cast("timestamp"))
+    return value, F.when(t.isNotNull() & (t != "VOID") & value.isNull(), F.lit(NOT_TIMESTAMP))
+
+
+def boolean_field(field: Field) -> tuple[Column, Column]:
+    t = field_type(field)
+    return (F.when(t == "BOOLEAN", F.variant_get(F.col(JSON), _path(field), "boolean")),
+            F.when(t.isNotNull() & (t != "VOID") & (t != "BOOLEAN"), F.lit(NOT_BOOLEAN)))
+
+
+def record_field(field: Field, kind: T.StructType) -> tuple[Column, Column]:
+    """(value STRUCT, error) of an object; the first of its declared fields that doesn't fit decides."""
+    t, names = field_type(field), (field,) if isinstance(field, str) else field
+    inner = [(f.name, *typed_field((*names, f.name), f.dataType)) for f in kind.fields]
+    value = F.when(t.startswith("OBJECT"), F.struct(*(v.alias(name) for name, v, _ in inner)))
+    error = F.when(t.startswith("OBJECT"), F.coalesce(*(e for _, _, e in inner))).when(t.isNotNull() & (t != "VOID"), F.lit(NOT_RECORD))
+    return value, error
+
+
+def typed_field(field: Field, kind: T.DataType) -> tuple[Column, Column]:
+    """(value, error) of a field declared with a Spark type; error NULL when it fits."""
+    if isinstance(kind, T.DecimalType):
+        return decimal_field(field, kind)
+    if isinstance(kind, T.StructType):
+        return record_field(field, kind)
+    simple = {T.LongType: integer_field, T.StringType: string_field, T.DoubleType: number_field,
+              T.TimestampType: timestamp_field, T.BooleanType: boolean_field}
+    if type(kind) not in simple:
+        raise ValueError(f"message bodies can't be decoded into {kind.simpleString()}")
+    return simple[type(kind)](field)
+
+
+def decode_row(schema: T.StructType) -> Column:
+    """The body as one struct: ``reason`` (first failure, or NULL) and the declared columns, NULL unless all fit.
+
+    For frames with the helper columns of :func:`with_parsed` and ``decode_error``.
+    """
+    fields = [(f.name, *typed_field(f.name, f.dataType)) for f in schema.fields]
+    reason = F.coalesce(F.col("decode_error"), *(e for _, _, e in fields))
+    return F.struct(reason.alias("reason"), *(F.when(reason.isNull(), v).alias(name) for name, v, _ in fields))
+
+
+def number_text(field: Field) -> Column:
+    """The literal of a number, as the body spells it.
 
     Parsing turns 17e3 into 17000.0.  So every number outside strings is put in
     quotes first; U+0001, which no JSON text may hold, marks where they go.
@@ -154,8 +243,3 @@ def decode_fields(df: DataFrame, payload: str = "payload",
     if not keep_helpers:
         out = out.drop(TEXT, JSON)
     return out
-
-
-def conforms() -> Column:
-    """True for rows whose ``reason`` (from :func:`decode_fields`) is NULL."""
-    return F.col("reason").isNull()

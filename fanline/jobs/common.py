@@ -37,11 +37,9 @@ def standard_tables(fanout: FanOut, include_unrouted: bool = True) -> list[tuple
 
 def provision(warehouse: Warehouse, fanout: FanOut, include_unrouted: bool = True) -> list[tuple[str, str]]:
     """Create the fan-out's databases and empty tables before ingestion."""
-    made = []
-    for dataset, schema, table in standard_tables(fanout, include_unrouted):
-        warehouse.create_table(dataset, table, schema)
-        made.append((dataset, table))
-    return made
+    declared = [(d, t, schema) for d, schema, t in standard_tables(fanout, include_unrouted)]
+    warehouse.create_tables(declared)
+    return [(d, t) for d, t, _ in declared]
 
 
 def count_tables(warehouse: Warehouse, addresses: list[tuple[str, str]]) -> DataFrame:

@@ -152,8 +152,7 @@ def landed_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     fanned_rows(conforming_messages(S.messages(spark, data_dir))).write.parquet(f"{wh.root}/staging/new")
     new = spark.read.parquet(f"{wh.root}/staging/new")
     tables = sorted(set(wh.tables()) | {(r[0].upper(), TABLE) for r in new.select("dataset").distinct().collect()})
-    for d, t in tables:
-        wh.create_table(d, t, M.schema_for(d))
+    wh.create_tables((d, t, M.schema_for(d)) for d, t in tables)
     current = wh.read_many(wh.tables(), ["id", "name", "extra_field"])
     merged = landed_upsert(current, new)
     # The merge reads the tables it replaces: cut the lineage to a stored copy first.

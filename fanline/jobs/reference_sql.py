@@ -652,3 +652,61 @@ c AS (SELECT commit_id, sink, min(started_ts) AS st, min(finished_ts) AS fi FROM
 SELECT s.commit_id, s.sink, s.landed, s.tables, s.biggest, (epoch_us(c.fi) - epoch_us(c.st)) / 1e6
 FROM s LEFT JOIN c ON c.commit_id = s.commit_id AND c.sink = s.sink
 """
+
+
+def _fits_integer(field: str) -> str:
+    """SQL: a JSON field of ``doc`` is absent, null or an integer as stored tables accept it."""
+    kind, text = f"json_type(doc, '{field}')", f"(doc->>'{field}')"
+    return f"""(coalesce({kind}, 'NULL') = 'NULL' OR TRY_CAST({text} AS BIGINT) IS NOT NULL
+                AND ({kind} IN ('BIGINT', 'UBIGINT') OR {kind} = 'VARCHAR' AND regexp_full_match({text}, '-?[0-9]+')))"""
+
+
+def _number(field: str) -> str:
+    """SQL: a JSON number of ``doc``, else NULL."""
+    return f"CASE WHEN json_type(doc, '{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc->>'{field}')::DOUBLE END"
+
+
+def _fits_number(field: str) -> str:
+    return f"(coalesce(json_type(doc, '{field}'), 'NULL') = 'NULL' OR {_number(field)} IS NOT NULL)"
+
+
+ROWS_WITH_OWN_FIELDS = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT 'ALL_TEST' AS dataset, 'gps_test' AS table_name, id, name, extra_field, {_number('$.lat')} AS lat, {_number('$.lon')} AS lon,
+       NULL::DOUBLE AS speed_kmh
+FROM decoded WHERE reason IS NULL AND {_fits_number('$.lat')} AND {_fits_number('$.lon')}
+UNION ALL
+SELECT 'INDIVIDUAL_TEST_' || {SHARED_KEY}, 'gps_test', id_only, doc->>'$.name', NULL, NULL, NULL, {_number('$.speed_kmh')}
+FROM decoded WHERE narrow_ok AND {_fits_number('$.speed_kmh')}
+"""
+
+_FIX_TIME = """CASE WHEN json_type(doc, '$.fix_ts') = 'VARCHAR'
+      AND regexp_full_match(doc->>'$.fix_ts', '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3}Z')
+    THEN TRY_CAST(doc->>'$.fix_ts' AS TIMESTAMPTZ) END"""
+
+ROWS_ACROSS_SCHEMA_CHANGE = f"""
+WITH {DECODED_MESSAGES_CTE}, split AS (SELECT *, publish_ts < TIMESTAMP '2026-03-05' AS early FROM decoded WHERE reason IS NULL)
+SELECT id, name, extra_field, CASE WHEN NOT early THEN {_FIX_TIME} END AS fix_ts,
+       CASE WHEN NOT early THEN doc->>'$.meta.fw' END AS fw, CASE WHEN NOT early THEN (doc->>'$.meta.sat')::BIGINT END AS sat
+FROM split
+WHERE early OR (coalesce(json_type(doc, '$.fix_ts'), 'NULL') = 'NULL' OR {_FIX_TIME} IS NOT NULL)
+  AND coalesce(json_type(doc, '$.meta'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(doc, '$.meta.fw'), 'NULL') IN ('NULL', 'VARCHAR') AND {_fits_integer('$.meta.sat')}
+"""
+
+STORED_ROWS_WITH_POSITIONS = f"""
+WITH {DECODED_MESSAGES_CTE},
+latest AS (SELECT id_only AS id, arg_max(struct_pack(lat := {_number('$.lat')}, lon := {_number('$.lon')}), (publish_ts, message_id)) AS p
+           FROM decoded WHERE id_only IS NOT NULL GROUP BY 1)
+SELECT commit_id, l.id, name, extra_field, p.lat, p.lon
+FROM landed_rows l LEFT JOIN latest USING (id) WHERE upper(dataset) = 'ALL_TEST'
+"""
+
+CONSOLIDATED_TABLE_VERSIONS = f"""
+WITH {DECODED_MESSAGES_CTE},
+stored AS (SELECT id, name, extra_field FROM landed_rows WHERE upper(dataset) = 'ALL_TEST'),
+appended AS (SELECT * FROM stored UNION ALL SELECT id, name, extra_field FROM decoded WHERE reason IS NULL)
+SELECT 1 AS version, *, count(*) AS n_copies FROM stored GROUP BY ALL
+UNION ALL SELECT 2, *, count(*) FROM appended GROUP BY ALL
+UNION ALL SELECT DISTINCT 3, *, 1 FROM appended
+"""

@@ -81,9 +81,9 @@ def provision(warehouse: Warehouse, destinations: DataFrame) -> DataFrame:
     Only the plan (one row per table address) reaches the driver.
     """
     plan = plan_tables(destinations)
-    for row in plan.where(F.col("status") == "created").collect():
-        cols = tuple(tuple(part.rsplit(" ", 1)) for part in row["schema"].split(", "))
-        warehouse.create_table(row["dataset"], row["table_name"], TableSchema.of(*cols))
+    warehouse.create_tables(
+        (row["dataset"], row["table_name"], TableSchema.of(*(part.rsplit(" ", 1) for part in row["schema"].split(", "))))
+        for row in plan.where(F.col("status") == "created").collect())
     return plan
 
 

@@ -15,15 +15,15 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fanline.functions import payload as P
 from fanline.operators import rows as R
 from fanline.plans.retry import with_retries
-from fanline.plans.sinks import CONSOLIDATED, REJECTS_TABLE, FanOut
-from fanline.plans.warehouse import REJECTS, WIDE, Commit, TableSchema, Warehouse
+from fanline.plans.sinks import CONSOLIDATED, REJECTS_TABLE, FanOut, SinkSpec
+from fanline.plans.warehouse import REJECTS, REJECTS_BY_SINK, WIDE, Commit, Warehouse
 
 ROW_COLUMNS = WIDE.names
 
@@ -42,12 +42,15 @@ def commit_id(writer_id: str, batch_id: int) -> str:
     return f"{writer_id}-{int(batch_id)}"
 
 
-def message_elements(messages: DataFrame) -> DataFrame:
+def message_elements(messages: DataFrame, fanout: FanOut | None = None) -> DataFrame:
     """Distinct messages, decoded: the elements of a message fan-out.
 
     Columns: message_id, publish_ts, payload, payload_bytes, reason and the
-    wide row (id, name, extra_field), NULL unless the body fits.
+    wide row (id, name, extra_field), NULL unless the body fits.  For sinks with
+    fields of their own, ``reason`` and the row are in a struct named after each.
     """
+    if fanout is not None and fanout.own_fields:
+        return _elements_by_sink(messages, fanout)
     d = R.decoded(R.distinct_messages(messages))
     # Only rejected rows keep their body (for the rejects table); rows that fit
     # carry just the decoded fields, which keeps cached or staged batches small.
@@ -56,6 +59,31 @@ def message_elements(messages: DataFrame) -> DataFrame:
                     "payload_bytes", "reason", *ROW_COLUMNS)
 
 
+def _elements_by_sink(messages: DataFrame, fanout: FanOut) -> DataFrame:
+    parsed = P.with_parsed(R.distinct_messages(messages))
+    parsed = parsed.withColumn("decode_error", P.decode_error(F.col("payload"), F.col(P.TEXT), F.col(P.JSON)))
+    rows = parsed.select("message_id", "publish_ts", "payload", F.octet_length("payload").alias("payload_bytes"),
+                         *(P.decode_row(sink.schema.struct()).alias(sink.name) for sink in fanout.sinks))
+    refused = F.coalesce(*(F.col(sink.name)["reason"] for sink in fanout.sinks)).isNotNull()
+    return rows.withColumn("payload", F.when(refused, F.col("payload")))
+
+
+def fitting_rows(elements: DataFrame, fanout: FanOut, sink: SinkSpec, element_id: str) -> DataFrame:
+    """The elements that ``sink`` can store, with its columns."""
+    if fanout.own_fields:
+        return elements.where(F.col(sink.name)["reason"].isNull()).select(element_id, f"{sink.name}.*").drop("reason")
+    return elements.where(F.col("reason").isNull()) if "reason" in elements.columns else elements
+
+
+def refused_rows(elements: DataFrame, fanout: FanOut) -> DataFrame:
+    """The elements that can never be stored, with the reason; once for each sink that refuses them if they decode apart."""
+    if fanout.own_fields:
+        each = F.explode(F.array(*(F.struct(F.lit(s.name).alias("sink"), F.col(s.name)["reason"].alias("reason")) for s in fanout.sinks)))
+        elements = elements.select("message_id", "publish_ts", "payload", "payload_bytes", each.alias("r")).select("*", "r.*").drop("r")
+    return (elements.where(F.col("reason").isNotNull())
+            .withColumn("dataset", F.lit(CONSOLIDATED)).withColumn("table_name", F.lit(REJECTS_TABLE)))
+
+
 class CommitLog:
     """Append-only record of every sink commit: who wrote what, when, how many rows."""
 
@@ -71,23 +99,6 @@ class CommitLog:
         return self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.path)
 
 
-    def finished(self, n_sinks: int) -> set[str] | None:
-        """Commits that all ``n_sinks`` sinks finished, or None before the first one."""
-        try:
-            rows = (self.read().groupBy("commit_id").agg(F.count_distinct("sink").alias("n"))
-                    .where(F.col("n") >= n_sinks).select("commit_id").collect())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return {r.commit_id for r in rows}
-
-
-def sink_schemas(fanout: FanOut) -> dict[str, TableSchema]:
-    """Declared columns by table name and dataset prefix, as ``Warehouse.restore`` looks them up."""
-    return {(s.dataset or s.keyed_prefix).upper(): s.schema for s in fanout.sinks} | {REJECTS_TABLE: REJECTS}
-
-
 @dataclass
 class BatchResult:
     commit_id: str
@@ -124,9 +135,8 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
     else:
         cached = elements.persist(StorageLevel.MEMORY_AND_DISK) if persist else elements
     try:
-        good = cached.where(F.col("reason").isNull()) if "reason" in cached.columns else cached
         for sink in fanout.sinks:
-            routed = sink.route(good, element_id)
+            routed = sink.route(fitting_rows(cached, fanout, sink, element_id), element_id)
             # A commit replaces its own earlier files, so a failed write can be repeated.
             commit = with_retries(partial(warehouse.write_commit, routed, sink.schema, cid,
                                           max_records_per_file=max_records_per_file))
@@ -136,11 +146,11 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
                                     dt.datetime.now(dt.timezone.utc), commit.n_rows)])
             if on_sink_written is not None:
                 on_sink_written(sink.name, commit)
-        if write_rejects and "reason" in cached.columns:
-            bad = (cached.where(F.col("reason").isNotNull())
-                   .withColumn("dataset", F.lit(CONSOLIDATED))
-                   .withColumn("table_name", F.lit(REJECTS_TABLE)))
-            result.rejects = warehouse.write_commit(bad, REJECTS, cid)
+        if write_rejects and (fanout.own_fields or "reason" in cached.columns):
+            schema = REJECTS_BY_SINK if fanout.own_fields else REJECTS
+            if fanout.own_fields and warehouse.exists(CONSOLIDATED, REJECTS_TABLE):
+                warehouse.change_columns(CONSOLIDATED, REJECTS_TABLE, schema)
+            result.rejects = with_retries(partial(warehouse.write_commit, refused_rows(cached, fanout), schema, cid))
     finally:
         if persist:
             cached.unpersist()
@@ -150,12 +160,14 @@ def ingest_commit(warehouse: Warehouse, elements: DataFrame, fanout: FanOut, ele
 def read_fanout(warehouse: Warehouse, fanout: FanOut) -> DataFrame:
     """The committed rows of every table the fan-out's sinks write to.
 
-    Columns: dataset, table_name, id, name, extra_field (NULL in keyed tables).
+    Columns: dataset, table_name, id, name, extra_field (NULL in keyed tables),
+    and any others that the sinks declare.
     """
     tables = {s.table_name for s in fanout.sinks}
+    columns = dict(WIDE.columns) | {n: t for s in fanout.sinks for n, t in s.schema.columns}
     addresses = [a for a in warehouse.tables() if a[1] in tables]
     if not addresses:
-        spark = warehouse.spark
-        return spark.createDataFrame([], "dataset string, table_name string, id bigint, "
-                                         "name string, extra_field string")
-    return warehouse.read_many(addresses, ROW_COLUMNS)
+        declared = ", ".join(f"`{n}` {t}" for n, t in columns.items())
+        return warehouse.spark.createDataFrame([], f"dataset string, table_name string, {declared}")
+    rows = warehouse.read_many(addresses, list(columns))
+    return rows.select("dataset", "table_name", *(F.col(f"`{n}`").cast(t).alias(n) for n, t in columns.items()))

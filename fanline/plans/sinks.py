@@ -64,10 +64,16 @@ class SinkSpec:
 
 @dataclass(frozen=True)
 class FanOut:
-    """A named set of sinks fed from one input."""
+    """A named set of sinks fed from one input.
+
+    A message must fit the consolidated row to reach any sink, unless each
+    sink has ``own_fields``: then it takes the fields that it declares from
+    the body and rejects messages on its own.
+    """
 
     name: str
     sinks: tuple[SinkSpec, ...]
+    own_fields: bool = False
 
     @property
     def shared_key(self) -> bool:

@@ -125,7 +125,6 @@ class MessageIngest:
         # Input rows committed under this checkpoint up to and with the last batch; the one before it, for replays.
         noted = read_note(spark, self.checkpoint, "rows_read")
         self.last_batch, self.rows_read, self.rows_before = map(int, noted.split()) if noted else (-1, 0, 0)
-        self.warehouse.restore(I.sink_schemas(self.fanout), self.commit_log.finished(len(self.fanout.sinks)))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         cid = I.commit_id(self.writer_id, batch_id)
@@ -134,7 +133,7 @@ class MessageIngest:
         # they come from the raw rows, before any decoding.
         counts = dict(batch.groupBy(hour).count().collect())
         hours = list(counts)
-        elements = I.message_elements(batch).withColumn("publish_hour", hour)
+        elements = I.message_elements(batch, self.fanout).withColumn("publish_hour", hour)
         fresh = elements.join(self.ledger.seen(hours, cid), "message_id", "left_anti").persist()
 
         def published(sink: str, commit: Commit) -> None:

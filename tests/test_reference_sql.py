@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from fanline.jobs import catalog, ingest, landed, messages, streams, traffic
+from fanline.jobs import catalog, ingest, landed, messages, schemas, streams, traffic
 from fanline.jobs import reference_sql as Q
 
 TABLES = ["messages", "tick_schedules", "destinations", "landed_rows", "commit_log", "insert_errors", "events"]
@@ -78,6 +78,10 @@ CASES = {
     "provision_tables": (catalog.provision_tables, Q.PROVISION_PLAN),
     "apply_destination_schema": (catalog.apply_destination_schema, Q.CATALOG_FITTED_ROWS),
     "tick_day_backfill": (streams.tick_day_backfill, Q.TICK_FANOUT_ROWS),
+    "declared_schema_ingest": (schemas.declared_schema_ingest, Q.ROWS_WITH_OWN_FIELDS),
+    "ingest_across_schema_change": (schemas.ingest_across_schema_change, Q.ROWS_ACROSS_SCHEMA_CHANGE),
+    "backfill_declared_columns": (schemas.backfill_declared_columns, Q.STORED_ROWS_WITH_POSITIONS),
+    "table_versions_after_restart": (schemas.table_versions_after_restart, Q.CONSOLIDATED_TABLE_VERSIONS),
     "destination_freshness": (landed.destination_freshness, Q.DESTINATION_FRESHNESS),
     "rejects_by_destination_window": (traffic.rejects_by_destination_window, Q.REJECTS_BY_DESTINATION_WINDOW),
     "writer_shard_autotune": (traffic.writer_shard_autotune, Q.WRITER_SHARDS),
