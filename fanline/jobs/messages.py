@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +10,10 @@ from fanline.jobs.common import fresh_warehouse
 from fanline.operators import inspect as N
 from fanline.operators import rows as R
 from fanline.operators import routing as G
+from fanline.operators.refusals import Refuses, send
 from fanline.plans.ingest import commit_id
-from fanline.plans.sinks import CONSOLIDATED, REJECTS_TABLE
-from fanline.plans.warehouse import REJECTS
+from fanline.plans.sinks import CONSOLIDATED, REJECTS_TABLE, TABLE
+from fanline.plans.warehouse import REJECTS, WIDE
 from fanline.session import new_writer_id
 from fanline.sources import tables as S
 
@@ -55,6 +57,21 @@ def quarantine_bad_messages(spark, data_dir):
             .select("message_id", "publish_ts", "reason", "payload_bytes", "payload"))
 
 
+def refuses_long_fields(limit: int) -> Refuses:
+    """Stands for a warehouse that refuses a write if any extra_field in it has more than ``limit`` bytes."""
+    return lambda rows: pc.any(pc.greater(pc.binary_length(rows["extra_field"]), limit)).as_py() or False
+
+
+def isolate_refused_rows(spark, data_dir, refuses: Refuses = refuses_long_fields(10_000)):
+    """Store every wide row that the warehouse accepts, and set aside those it refuses even alone."""
+    wh = fresh_warehouse(spark, "refused")
+    fitting = R.decoded(R.distinct_messages(_m(spark, data_dir), ["payload"])).where("reason IS NULL").select(*WIDE.names)
+    sent = send(fitting, refuses).withColumns({
+        "dataset": F.lit(CONSOLIDATED), "table_name": F.when(F.col("refused"), F.lit(REJECTS_TABLE)).otherwise(F.lit(TABLE))})
+    wh.write_commit(sent, WIDE, commit_id(new_writer_id(), 0))
+    return wh.read_many(wh.tables(), WIDE.names).select(F.concat_ws(".", "dataset", "table_name").alias("target"), *WIDE.names)
+
+
 def decode_payload(spark, data_dir):
     return N.decode_payload(_m(spark, data_dir))
 

@@ -702,6 +702,31 @@ SELECT commit_id, l.id, name, extra_field, p.lat, p.lon
 FROM landed_rows l LEFT JOIN latest USING (id) WHERE upper(dataset) = 'ALL_TEST'
 """
 
+# A number's text as digits and a power of ten; DECIMAL(38, 9) holds it if no digit is lost.
+REPLAYED_ROWS = f"""
+WITH {DECODED_MESSAGES_CTE},
+r AS (SELECT *, CASE WHEN json_type(doc, '$.id') = 'VARCHAR' THEN doc->>'$.id'
+                     ELSE regexp_extract(decode(payload), '"id"\\s*:\\s*(-?[0-9][-+.eE0-9]*)', 1) END AS t
+      FROM decoded WHERE reason IS NOT NULL AND NOT undecodable
+        AND coalesce(name_type, 'NULL') IN ('NULL', 'VARCHAR') AND coalesce(extra_type, 'NULL') IN ('NULL', 'VARCHAR')),
+p AS (SELECT *, regexp_extract(t, '^-?([0-9]+)', 1) AS whole, regexp_extract(t, '\\.([0-9]+)', 1) AS part,
+             coalesce(TRY_CAST(regexp_extract(t, '[eE]([-+]?[0-9]+)$', 1) AS INT), 0) AS power
+      FROM r WHERE regexp_full_match(t, '-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][-+]?[0-9]+)?')),
+f AS (SELECT *, whole || part AS digits FROM p),
+n AS (SELECT *, t::DECIMAL(38, 9) AS v FROM f
+      WHERE length(rtrim(digits, '0')) - length(whole) - power <= 9 AND length(ltrim(digits, '0')) - length(part) + power <= 29)
+SELECT message_id, 'ALL_TEST' AS dataset, v AS id, doc->>'$.name' AS name, doc->>'$.extra_field' AS extra_field FROM n
+UNION ALL
+SELECT message_id, 'INDIVIDUAL_TEST_' || {SHARED_KEY}, v, doc->>'$.name', NULL FROM n
+"""
+
+ROWS_BY_ACCEPTANCE = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT CASE WHEN octet_length(encode(extra_field)) > 10000 THEN 'ALL_TEST.gps_rejects' ELSE 'ALL_TEST.gps_test' END AS target,
+       id, name, extra_field
+FROM decoded WHERE reason IS NULL
+"""
+
 CONSOLIDATED_TABLE_VERSIONS = f"""
 WITH {DECODED_MESSAGES_CTE},
 stored AS (SELECT id, name, extra_field FROM landed_rows WHERE upper(dataset) = 'ALL_TEST'),

@@ -13,7 +13,8 @@ from fanline.jobs.streams import ingest_stream
 from fanline.operators import rows as R
 from fanline.plans import ingest as I
 from fanline.plans import maintenance as M
-from fanline.plans.sinks import CONSOLIDATED, TABLE, FanOut, SinkSpec
+from fanline.plans.replay import REPLAYS_TABLE, replay_rejects
+from fanline.plans.sinks import CONSOLIDATED, TABLE, TAGGED, FanOut, SinkSpec
 from fanline.plans.warehouse import NARROW, WIDE, TableSchema, Warehouse
 from fanline.session import new_writer_id
 from fanline.sources import tables as S
@@ -21,6 +22,9 @@ from fanline.sources import tables as S
 POSITIONS = TableSchema.of(*WIDE.columns, ("lat", "DOUBLE"), ("lon", "DOUBLE"))
 SPEEDS = TableSchema.of(*NARROW.columns, ("speed_kmh", "DOUBLE"))
 DEVICE_STATE = TableSchema.of(*WIDE.columns, ("fix_ts", "TIMESTAMP"), ("meta", "STRUCT<fw: STRING, sat: BIGINT>"))
+NUMERIC_ID = ("id", "DECIMAL(38,9)")
+NUMERIC_IDS = FanOut("numeric ids", (SinkSpec("all", TableSchema.of(NUMERIC_ID, *WIDE.columns[1:]), dataset=CONSOLIDATED),
+                                     SinkSpec("individual", TableSchema.of(NUMERIC_ID, *NARROW.columns[1:]))))
 SCHEMA_CHANGE = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 
 
@@ -65,8 +69,8 @@ def positions_by_id(messages: DataFrame) -> DataFrame:
     return found.groupBy("id").agg(F.max("m").alias("m")).select("id", "m.lat", "m.lon")
 
 
-def fill_positions(wh: Warehouse, messages: DataFrame) -> int:
-    """Add lat and lon to the consolidated table and fill them from ``messages``; how many commits were rewritten.
+def fill_positions(wh: Warehouse, messages: DataFrame) -> None:
+    """Add lat and lon to the consolidated table and fill them from ``messages``.
 
     Only commits with a row whose position changes are written anew, so a
     second run writes nothing.
@@ -79,8 +83,8 @@ def fill_positions(wh: Warehouse, messages: DataFrame) -> int:
      .withColumn("changes", ~(F.col("lat").eqNullSafe(F.col("new_lat")) & F.col("lon").eqNullSafe(F.col("new_lon"))))
      .drop("lat", "lon").withColumnsRenamed({"new_lat": "lat", "new_lon": "lon"}).write.parquet(staged))
     filled = wh.spark.read.parquet(staged)
-    touched = filled.where("changes").select("commit_id").distinct()
-    return M.replace_commits(wh, filled.join(touched, "commit_id", "left_semi"), CONSOLIDATED, TABLE)
+    touched = {r.commit_id for r in filled.where("changes").select("commit_id").distinct().collect()}
+    M.replace_commits(wh, filled.where(F.col("commit_id").isin(*touched)), CONSOLIDATED, TABLE, touched)
 
 
 def backfill_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +96,14 @@ def backfill_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(CONSOLIDATED, TABLE, with_commit=True).select("commit_id", *POSITIONS.names)
 
 
+def replay_rejects_after_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest messages, widen the tables' ids from whole to decimal numbers, and append the rejects that now fit."""
+    wh = fresh_warehouse(spark, "replay")
+    I.ingest_commit(wh, I.message_elements(S.messages(spark, data_dir)), TAGGED, "message_id", new_writer_id(), 0, stage=True)
+    replay_rejects(wh, NUMERIC_IDS)
+    return wh.read(CONSOLIDATED, REPLAYS_TABLE).select("message_id", F.col("destination_dataset").alias("dataset"), *WIDE.names)
+
+
 def table_versions_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to the consolidated table twice, rewrite it without repeats, and read all three versions from its files."""
     wh = fresh_warehouse(spark, "versions")

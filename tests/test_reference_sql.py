@@ -81,6 +81,8 @@ CASES = {
     "declared_schema_ingest": (schemas.declared_schema_ingest, Q.ROWS_WITH_OWN_FIELDS),
     "ingest_across_schema_change": (schemas.ingest_across_schema_change, Q.ROWS_ACROSS_SCHEMA_CHANGE),
     "backfill_declared_columns": (schemas.backfill_declared_columns, Q.STORED_ROWS_WITH_POSITIONS),
+    "replay_rejects_after_schema_change": (schemas.replay_rejects_after_schema_change, Q.REPLAYED_ROWS),
+    "isolate_refused_rows": (messages.isolate_refused_rows, Q.ROWS_BY_ACCEPTANCE),
     "table_versions_after_restart": (schemas.table_versions_after_restart, Q.CONSOLIDATED_TABLE_VERSIONS),
     "destination_freshness": (landed.destination_freshness, Q.DESTINATION_FRESHNESS),
     "rejects_by_destination_window": (traffic.rejects_by_destination_window, Q.REJECTS_BY_DESTINATION_WINDOW),
