@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,9 +127,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     doc_id share one group.  ``kept`` marks one document of each group.
 
     Each document meets, in each of its ``bands``, the most central document
-    and then ``turns - 1`` times ``pivots`` others.  Bands that still hold several
-    groups are then compared whole, in pairs of blocks of about ``block``
-    documents or ``block_shingles`` shingles, so no pair that shares a band is missed.
+    and then ``turns - 1`` times ``pivots`` others.  In bands that still hold several
+    groups, the documents outside the largest one are then compared with all
+    others, in pairs of blocks of about ``block`` documents or ``block_shingles``
+    shingles, so no link between two groups that share a band is missed.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -158,11 +160,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
                 pa.array([w.astype(np.uint32).tobytes() for _, w in found], pa.binary())], ["a", "size", "elements", "weights"])
 
     def settle(block: pa.Table) -> pa.Table:
-        # The documents of the first part come first.
-        block = block.sort_by("part")
-        part, ids = block["part"].to_numpy(), block["a"].to_numpy()
+        # The documents outside the band's largest group come first.
+        block = block.sort_by([("outside", "descending")])
+        ids = block["a"].to_numpy()
         texts = [(np.frombuffer(x, np.uint64), np.frombuffer(w, np.uint32)) for x, w in zip(block["elements"].to_pylist(), block["weights"].to_pylist())]
-        found = links_between(texts, block["group"].to_numpy(), int((part == part[0]).sum()), threshold)
+        found = links_between(texts, block["group"].to_numpy(), pc.sum(block["outside"]).as_py() or 0, threshold)
         return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()), "b": pa.array([ids[j] for _, j in found], pa.int64())})
 
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -211,12 +213,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     rest = staged(members.join(open_bands, "band").select("a", "band", "group"), "open-bands")
     texts = staged(docs.join(rest.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                    .mapInArrow(shingle, "a bigint, size bigint, elements binary, weights binary"), "shingles")
-    parts = (rest.join(texts.select("a", "size"), "a").groupBy("band")
-             .agg(F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("size") / block_shingles)).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("a", "band"), F.col("parts")).cast("int")
-    blocks = (rest.join(parts, "band").withColumn("part", part).join(texts, "a")
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("a", "group", "part", "elements", "weights", "band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+    # Pairs inside a group are settled.  So those outside a band's largest group meet the whole band, block by block.
+    largest = rest.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    rest = rest.join(staged(largest, "largest"), "band").withColumn("outside", F.col("group") != F.col("largest")).drop("largest")
+
+    def blocks_of(chosen: DataFrame, name: str) -> DataFrame:
+        return (chosen.join(texts.select("a", "size"), "a").groupBy("band")
+                .agg(F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("size") / block_shingles)).cast("int").alias(name)))
+
+    counts = staged(blocks_of(rest, "parts").join(blocks_of(rest.filter("outside"), "outside_parts"), "band"), "blocks")
+    every = F.explode(F.sequence(F.lit(0), F.when(F.col("outside"), F.col("parts")).otherwise(F.col("outside_parts")) - 1))
+    own = F.pmod(F.xxhash64("a", "band"), F.when(F.col("outside"), F.col("outside_parts")).otherwise(F.col("parts"))).cast("int")
+    # Documents outside are also part of the whole band.
+    met_by = rest.unionAll(rest.filter("outside").withColumn("outside", F.lit(False)))
+    blocks = (met_by.join(counts, "band").withColumn("own", own).withColumn("other", every).join(texts, "a")
+              .select("a", "group", "outside", "elements", "weights", "band", F.when(F.col("outside"), F.col("own")).otherwise(F.col("other")).alias("x"),
+                      F.when(F.col("outside"), F.col("other")).otherwise(F.col("own")).alias("y")))
     settled = staged(blocks.groupBy("band", "x", "y").applyInArrow(settle, "a bigint, b bigint"), "settled")
     groups = components(links.unionAll(settled))
     groups = groups.select(F.col("id").alias("first_id"), "component")
