@@ -7,6 +7,8 @@ is committed, and returns the destination tables read back.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ ROWS = ["dataset", "table_name", "id", "name", "extra_field"]
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, fanout: FanOut, wh: Warehouse,
-                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                  trigger: dict | None = None, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
                   checkpoint: str | None = None, on_sink_written=None,
                   pattern: str | None = None) -> G.MessageIngest:
     """Stream the messages folder through ``fanout`` into ``wh`` until caught up."""
     job = G.MessageIngest(wh, fanout, checkpoint or f"{wh.root}/checkpoint", on_sink_written=on_sink_written)
     rows_at_start = spark.read.schema(S.MESSAGE_SCHEMA).parquet(S.stream_path(data_dir, "messages", pattern)).count()
-    stream = S.stream_table(spark, data_dir, "messages", max_files_per_trigger, pattern)
+    stream = S.stream_table(spark, data_dir, "messages", max_files_per_trigger, pattern, max_bytes_per_trigger)
     query = job.start(stream, trigger)
     if trigger and trigger.get("availableNow"):
         G.run_to_end(query)
@@ -53,11 +55,11 @@ def branched_fanout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.read_fanout(wh, BRANCHED).select(*ROWS)
 
 
-def message_backfill_available_now(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Ingest everything already in the folder in bounded micro-batches, then stop."""
+def message_backfill_available_now(spark: SparkSession, data_dir: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Ingest everything already in the folder, then stop; small files share a micro-batch of bounded size."""
     wh = fresh_warehouse(spark, "backfill")
     ingest_stream(spark, data_dir, TAGGED, wh, trigger={"availableNow": True},
-                  max_files_per_trigger=files_per_batch)
+                  max_bytes_per_trigger=bytes_per_batch)
     return I.read_fanout(wh, TAGGED).select(*ROWS)
 
 
@@ -127,8 +129,12 @@ def run_tick_stream(spark: SparkSession, schedule, wh: Warehouse, realtime: bool
     if n_ticks == 0 or G.read_note(spark, checkpoint, "finished"):
         return
 
+    # The clock's beginning is kept, so that a restart catches up with the ticks due meanwhile.
+    if not (began := G.read_note(spark, checkpoint, "began_us")):
+        G.keep_note(spark, checkpoint, "began_us", began := str(time.time_ns() // 1000))
+
     def run_once() -> None:
-        stream = K.stream_ticks(spark, schedule, realtime=realtime, ticks_per_batch=ticks_per_batch)
+        stream = K.stream_ticks(spark, schedule, realtime=realtime, ticks_per_batch=ticks_per_batch, began_us=int(began))
         query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
                  .trigger(**(trigger or ({"processingTime": G.DEFAULT_TRIGGER} if realtime else
                                          {"processingTime": "0 seconds"})))

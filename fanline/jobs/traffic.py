@@ -9,6 +9,7 @@ from fanline.functions.keys import DEVICE_SALT, SHARED_SALT, key_number
 from fanline.jobs.common import fresh_warehouse
 from fanline.operators import rows as R
 from fanline.operators import traffic as T
+from fanline.operators.routing import spread_by_load
 from fanline.plans.ingest import commit_id
 from fanline.plans.sinks import CONSOLIDATED, KEYED_TEMPLATE, TABLE
 from fanline.plans.warehouse import NARROW
@@ -118,16 +119,17 @@ def reject_rate_by_device(spark, data_dir):
 
 def balanced_write(spark: SparkSession, data_dir: str, cap: int = 50_000) -> DataFrame:
     """Route narrow rows by tracker (hot trackers make hot tables) and write them so
-    each table's files follow its load: a rebalance on the destination lets
-    adaptive execution split hot destinations over several writers, and no
-    file exceeds ``cap`` rows."""
+    each table's files follow its load: a table gets a writer for every ``cap``
+    rows counted for it, and no file exceeds ``cap`` rows."""
     wh = fresh_warehouse(spark, "balanced")
     ids = R.decoded(R.distinct_messages(_m(spark, data_dir).where(F.col("ordering_key").isNotNull())))
     routed = ids.select("id", "name", F.concat(F.lit(KEYED_TEMPLATE),
                                                key_number(F.col("ordering_key"), DEVICE_SALT).cast("string"))
                         .alias("dataset"), F.lit(TABLE).alias("table_name"))
-    wh.write_commit(routed.hint("rebalance", "dataset"), NARROW, commit_id(new_writer_id(), 0),
-                    max_records_per_file=cap)
+    staged = f"{wh.root}/staging/routed"
+    routed.write.parquet(staged)
+    wh.write_commit(spread_by_load(spark.read.schema(routed.schema).parquet(staged), cap), NARROW, commit_id(new_writer_id(), 0),
+                    max_records_per_file=cap, balance=False)
     files = (spark.read.schema("id bigint, name string, dataset string, table_name string, commit_id string")
              .parquet(wh.data_root)
              .groupBy("dataset", F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows")))

@@ -168,3 +168,16 @@ def payload_size_by_destination(messages: DataFrame) -> DataFrame:
                                     F.sum("b").cast("bigint").alias("total_bytes"),
                                     F.max("b").cast("bigint").alias("max_bytes"),
                                     F.count(F.when(F.col("b") == 0, 1)).alias("n_empty")))
+
+
+def spread_by_load(rows: DataFrame, rows_per_writer: int) -> DataFrame:
+    """Routed rows dealt to writers, as many for each table as its number of rows needs.
+
+    ``rows`` are read twice, so they should be stored.  Each writer gets rows of
+    all input partitions in turn, which keeps the writers of a table even.
+    """
+    address = ["dataset", "table_name"]
+    writers = rows.groupBy(address).agg(F.ceil(F.count(F.lit(1)) / rows_per_writer).alias("writers"))
+    dealt = rows.join(writers, address).withColumn("writer", F.pmod(F.monotonically_increasing_id(), F.col("writers")))
+    n = int(writers.agg(F.sum("writers")).first()[0] or 1)
+    return dealt.repartition(n, *address, "writer").drop("writer", "writers")

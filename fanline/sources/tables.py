@@ -107,13 +107,18 @@ def stream_path(data_dir: str, name: str, pattern: str | None = None) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, pattern: str | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream one table with the declared schema; files added later join the stream.
 
     The table may be one file or a folder of part files, as for batch reads;
-    ``pattern`` names other files or folders in ``data_dir`` instead.
+    ``pattern`` names other files or folders in ``data_dir`` instead.  A
+    micro-batch may be bounded by a number of files or by their bytes; a larger
+    file comes alone.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(stream_path(data_dir, name, pattern))

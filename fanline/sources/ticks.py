@@ -9,18 +9,20 @@ chunk of ``chunk_size`` ticks, spread over the cluster, then the ticks of
 each chunk, so no task builds an array larger than one chunk however long
 the schedule runs.
 
-As a stream the clock is Spark's ``rate`` source paced at the interval, or
+As a stream the clock is a source of its own (:mod:`fanline.sources.clock`), or
 ``rate-micro-batch`` to replay a schedule faster than real time (a
 backfill through the streaming path).
 """
 
 from __future__ import annotations
 
-import math
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanline.sources.clock import Clock
+
 CHUNK = 100_000
 TICK_COLUMNS = ("schedule_id", "tick_id", "tick_ts")
 
@@ -73,23 +75,20 @@ def schedule_row(schedules: DataFrame, schedule_id: int):
 
 
 def stream_ticks(spark: SparkSession, schedule, realtime: bool = True,
-                 ticks_per_batch: int | None = None) -> DataFrame:
+                 ticks_per_batch: int | None = None, began_us: int | None = None) -> DataFrame:
     """Ticks of one schedule row as a stream: (schedule_id, tick_id, tick_ts).
 
-    ``realtime``: the ``rate`` source emits about one tick per interval (for
-    intervals above a second, every k-th row of a 1 row/s clock is kept).
-    Otherwise ``rate-micro-batch`` emits ``ticks_per_batch`` ticks per
+    ``realtime``: one tick per interval since ``began_us`` (Unix time, default
+    now); a restarted query must name the same beginning.  Otherwise ``rate-micro-batch`` emits ``ticks_per_batch`` ticks per
     micro-batch as fast as the sink commits them.  Ticks past the schedule's
     end are filtered out; stop the query once the last tick is committed.
     """
     interval = int(schedule["interval_ms"])
     n_ticks = int(schedule["n_ticks"])
     if realtime:
-        per_second = max(1, 1000 // interval)
-        every = max(1, math.ceil(interval / 1000)) if interval > 1000 else 1
-        raw = (spark.readStream.format("rate").option("rowsPerSecond", per_second)
-               .option("numPartitions", 1).load())
-        ticks = raw.where(F.col("value") % every == 0).select((F.col("value") / every).cast("bigint").alias("tick_id"))
+        spark.dataSource.register(Clock)
+        began = time.time_ns() // 1000 if began_us is None else began_us
+        ticks = spark.readStream.format("clock").options(began_us=began, interval_ms=interval, n_ticks=n_ticks).load()
     else:
         per_batch = ticks_per_batch or max(1, 300_000 // interval)
         raw = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_batch)

@@ -118,6 +118,15 @@ def test_balanced_write_respects_the_cap(spark, medium):
             assert hot.n_files > r.n_files
 
 
+def test_hot_tables_get_their_share_of_files_without_adaptive_execution(spark, medium):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = traffic.balanced_write(spark, medium, cap=200).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert all(-(-r.n_rows // 200) <= r.n_files <= 2 * -(-r.n_rows // 200) for r in rows)
+
+
 def test_heavy_hitters_are_exact(spark, medium):
     got = {r.ordering_key: r.est_messages for r in traffic.heavy_hitter_devices(spark, medium).collect()}
     m = S.messages(spark, medium).where(F.col("ordering_key").isNotNull()).dropDuplicates(["message_id"])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from pathlib import Path
 
+from fanline.jobs import streams
 from fanline.plans import ingest as I
 from fanline.plans.sinks import TAGGED
 from fanline.plans.warehouse import Warehouse
@@ -52,6 +54,16 @@ def test_redelivery_in_a_later_batch_is_written_once(spark):
     assert again.writer_id != job.writer_id
 
 
+def test_small_files_share_a_micro_batch_of_bounded_size(spark, small):
+    folder = run_dir(spark, "small_files")
+    S.messages(spark, small).repartition(12).write.parquet(folder)
+    wh = Warehouse(spark, run_dir(spark, "small_wh"), f"b{uuid.uuid4().hex[:6]}_")
+    size = sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).glob("part-*.parquet"))
+    job = streams.ingest_stream(spark, folder, TAGGED, wh, {"availableNow": True}, max_bytes_per_trigger=size // 3, pattern="part-*.parquet")
+    assert 3 <= len(job.commits) <= 5
+    assert I.read_fanout(wh, TAGGED).count() == streams.tagged_fanout_ingest(spark, small).count()
+
+
 def test_writer_identity_is_kept_with_the_checkpoint(spark):
     cp = run_dir(spark, "cp")
     first = G.writer_identity(spark, cp)

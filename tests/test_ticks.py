@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fanline.plans.warehouse import Warehouse
 from fanline.session import run_dir
 from fanline.sources import tables as S
 from fanline.sources import ticks as K
+from fanline.sources.clock import ClockReader
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -48,6 +50,17 @@ def test_tick_fanout_uses_prefixed_independent_keys(spark, small):
     assert sorted(r.id for r in narrow) == list(range(300))
 
 
+def test_a_clock_of_700_ms_keeps_its_pace_and_ends(spark):
+    row = K.schedule_row(_schedules(spark, [(1, "odd", START, 700, 5_600, True)]), 1)
+    wh = Warehouse(spark, run_dir(spark, "ticks_pace"), f"k{uuid.uuid4().hex[:6]}_")
+    began = time.time()
+    streams.run_tick_stream(spark, row, wh, realtime=True, trigger={"processingTime": "0 seconds"})
+    assert time.time() - began >= 7 * 0.7
+    assert sorted(r.id for r in wh.read("ALL_TEST", "gps_test").collect()) == list(range(8))
+    reader = ClockReader({"began_us": str(time.time_ns() // 1000 - 2_150_000), "interval_ms": "700", "n_ticks": "9"})
+    assert reader.latestOffset() == {"ticks": 4}  # due after 0, 0.7, 1.4 and 2.1 seconds
+
+
 def test_realtime_tick_stream_stops_after_last_tick(spark):
     sched = _schedules(spark, [(1, "tiny", START, 500, 2_000, True)])
     row = K.schedule_row(sched, 1)
