@@ -224,9 +224,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     counts = staged(blocks_of(rest, "parts").join(blocks_of(rest.filter("outside"), "outside_parts"), "band"), "blocks")
     every = F.explode(F.sequence(F.lit(0), F.when(F.col("outside"), F.col("parts")).otherwise(F.col("outside_parts")) - 1))
     own = F.pmod(F.xxhash64("a", "band"), F.when(F.col("outside"), F.col("outside_parts")).otherwise(F.col("parts"))).cast("int")
-    # Documents outside are also part of the whole band.
-    met_by = rest.unionAll(rest.filter("outside").withColumn("outside", F.lit(False)))
-    blocks = (met_by.join(counts, "band").withColumn("own", own).withColumn("other", every).join(texts, "a")
+    # In a band of several blocks, documents outside are sent once more, as part of the whole band.
+    placed = rest.join(counts, "band")
+    placed = placed.unionAll(placed.filter("outside and parts > 1").withColumn("outside", F.lit(False)))
+    blocks = (placed.withColumn("own", own).withColumn("other", every).join(texts, "a")
               .select("a", "group", "outside", "elements", "weights", "band", F.when(F.col("outside"), F.col("own")).otherwise(F.col("other")).alias("x"),
                       F.when(F.col("outside"), F.col("other")).otherwise(F.col("own")).alias("y")))
     settled = staged(blocks.groupBy("band", "x", "y").applyInArrow(settle, "a bigint, b bigint"), "settled")
