@@ -19,7 +19,7 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     session never see each other's tables.
     """
     tag = uuid.uuid4().hex[:8]
-    return Warehouse(spark, run_dir(spark, name), db_prefix=f"w{tag}_")
+    return Warehouse(spark, run_dir(spark, name), db_prefix=f"w{tag}_", new=True)
 
 
 def standard_tables(fanout: FanOut, include_unrouted: bool = True) -> list[tuple[str, object, str]]:

@@ -121,16 +121,20 @@ def _quote(name: str) -> str:
 
 
 class Warehouse:
-    """Catalog tables over one root folder, written commit by commit."""
+    """Catalog tables over one root folder, written commit by commit.
 
-    def __init__(self, spark: SparkSession, root: str, db_prefix: str = ""):
+    ``new`` says that nothing is stored under ``root`` yet, which saves a look.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, db_prefix: str = "", new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.db_prefix = db_prefix.lower()
         self._databases: set[str] = set()
         self._columns: dict[tuple[str, str], TableSchema] = {}
         self.log = TableLog(spark, f"{self.root}/table_log")
-        self._restore()
+        if not new:
+            self._restore()
 
     # -- names -------------------------------------------------------------
     @property
