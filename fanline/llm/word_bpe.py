@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -20,22 +19,15 @@ from functools import cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fanline.llm.common import slices
 
 LAST = 1 << 30
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in byte-level vocabularies."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(hidden)}
-
-
 class WordBpe:
     """A tokenizer file with a lower-casing normalizer, a split pattern and tokens that mark word ends."""
 
@@ -44,10 +36,12 @@ class WordBpe:
             spec = json.load(f)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # The library's own steps before the merges: other Unicode tables would split rare characters differently.
+        library = Tokenizer.from_file(path)
+        self.normalize = library.normalizer.normalize_str
+        self.split = library.pre_tokenizer.pre_tokenize_str
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.letters = byte_letters()
         vocabulary = model["vocab"]
 
         # parts[t]: the two tokens merged into t; formed[t]: the rank of that merge.
@@ -115,8 +109,7 @@ class WordBpe:
             else:
                 j += 1
 
-    def _word(self, word: str) -> bytes:
-        symbols = "".join(map(self.letters.__getitem__, word.encode()))
+    def _word(self, symbols: str) -> bytes:
         symbols = symbols[:-1] + chr(ord(symbols[-1]) + 0x10000)
         n = len(symbols)
         found: list[list[tuple[int, int]]] = [[] for _ in range(n)]
@@ -147,9 +140,8 @@ class WordBpe:
         return array("I", out).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        # Letter by letter, so a final sigma stays an ordinary one.
-        text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        words = self.words.findall(text)
+        # Words come with one printable letter for each of their bytes.
+        words = [word for word, _ in self.split(self.normalize(piece))]
         for word in words:
             if word not in self.spelled:
                 self.spelled[word] = self._word(word)

@@ -35,6 +35,13 @@ def test_word_encoder_equals_the_library_on_random_text():
         assert own.decode(own.encode(text)).decode() == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_encoder_equals_the_library_on_every_character():
+    own, library = WordBpe(WORDS), Tokenizer.from_file(WORDS)
+    texts = [f"a{chr(c)}1" for c in range(0x32000) if not 0xD800 <= c < 0xE000]
+    found = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, x in zip(texts, found) if own.encode(t) != np.array(x.ids, "<u4").tobytes()] == []
+
+
 def test_word_encoding_of_odd_documents(spark):
     docs = odd_documents(spark)
     assert ids_of(encode_decode(docs, WORDS).collect()) == expected(WORDS, docs)
