@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanline.llm.common import WordHashes, slices, staged
@@ -21,6 +21,8 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Stands for a token equal to the one before it, so that repetition is an n-gram of its own.
 AGAIN = np.uint64(0xA0761D6478BD642F)
 BUCKETS = 1 << 16
+#: How many documents a corpus run draws, as a share of those that look like the target.
+SHARE = 0.98
 
 
 def buckets(text: str, hashes: WordHashes) -> np.ndarray:
@@ -83,16 +85,24 @@ def smallest_kept(rows: DataFrame, key: str, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, max_target: int = 100_000, length: int = 100,
-             least: float = -0.2, seed: int = 0, key: str | None = None) -> DataFrame:
+def with_gumbel(log_weight: Column, doc_id: Column, seed: Column) -> Column:
+    """The weight with Gumbel noise: the k largest are a draw of k documents without replacement."""
+    uniform = (F.pmod(F.xxhash64(F.coalesce(doc_id, F.lit(-1)), seed), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return log_weight - F.log(-F.log(uniform))
+
+
+def resample(docs: DataFrame, labels: DataFrame, max_target: int = 100_000, length: int = 20,
+             least: float = -0.2, share: float = 1.0, seed: int = 0, key: str | None = None) -> DataFrame:
     """Per document (doc_id, text): ``log_weight`` and ``kept``.
 
     The target model learns from at most ``max_target`` documents that
     ``labels`` (doc_id, quality, toxic) call good and not toxic, chosen by hash;
-    the other model from all documents.  Every text is weighed as if it had
-    ``length`` n-grams, as the models' errors would otherwise decide on long
-    ones.  As many documents are sampled as have a mean log ratio of at least
-    ``least``.  The draw depends on ``seed`` and doc_id alone, so
+    the other model from all documents.  The weight is the log ratio of a text's
+    probabilities, brought to a length of ``length`` n-grams, as the models'
+    errors would otherwise decide on long texts.  Texts whose n-grams have a
+    mean log ratio of at least ``least`` look like the target.  A ``share`` of
+    their number is drawn from all documents, by weight; the smaller it is, the
+    more chance decides.  The draw depends on ``seed`` and doc_id alone, so
     repeated rows stay or go together.  Texts without tokens, nulls included,
     have no weight and are rejected.  Without good labels all weights are one.
     ``key`` names a bigint column of ``docs`` to return with each verdict.
@@ -112,9 +122,8 @@ def resample(docs: DataFrame, labels: DataFrame, max_target: int = 100_000, leng
             weights = [length * log_ratio(x, good, *model.value) if len(x) else None for x, good in zip(found, batch["good"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weights, pa.float64()), *(batch[k] for k in keys)], ["doc_id", "log_weight", *keys])
 
-    uniform = (F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = staged(docs.mapInArrow(weigh, "doc_id bigint, log_weight double" + "".join(f", {k} bigint" for k in keys))
-                     .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), "weights")
-    k = weighed.filter(F.col("log_weight") >= length * least).count()
+                     .withColumn("draw", with_gumbel(F.col("log_weight"), F.col("doc_id"), F.lit(seed + 1))), "weights")
+    k = round(share * weighed.filter(F.col("log_weight") >= length * least).count())
     drawn = smallest_kept(weighed.filter("draw is not null"), "draw", k) if k else float("inf")
     return weighed.select(*keys, "doc_id", "log_weight", F.coalesce(F.col("draw") >= drawn, F.lit(False)).alias("kept"))

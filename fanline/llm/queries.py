@@ -54,7 +54,7 @@ def stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance weight of each document for the labelled good ones, and whether it was sampled."""
-    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), share=importance.SHARE)
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

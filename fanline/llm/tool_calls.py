@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanline.llm.common import staged
+from fanline.llm.common import setting, staged
 
 #: For each type that a parameter can have, the types of its JSON values.
 FITS = {"string": "^STRING", "boolean": "^BOOLEAN", "integer": "^BIGINT", "number": "^(BIGINT|DOUBLE|DECIMAL)",
@@ -63,10 +63,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``error`` names the first fault: no result, a cycle, an unknown tool, or
     arguments that do not fit.  Calls with a null conv_id or call_id cannot be
     linked and have no result.  Repeated results give a row each; results
-    without a call are dropped.  Arguments that are no JSON are null in
-    ``message``.  Other columns are ignored.
+    without a call are dropped.  Arguments that are no JSON, or in which an
+    object repeats a key, are null in ``message``.  Other columns are ignored.
     """
-    calls = calls.select("conv_id", "turn", "call_id", "tool", F.try_parse_json("arguments").alias("arguments"), "after")
+    # Whether repeated keys parse is a setting of the session, so arguments are parsed and written under the one wanted here.
+    with setting(calls.sparkSession, "spark.sql.variant.allowDuplicateKeys", "false"):
+        calls = staged(calls.select("conv_id", "turn", "call_id", "tool", F.try_parse_json("arguments").alias("arguments"), "after"), "calls")
     answers = results.select("conv_id", "call_id", F.lit(True).alias("answered"), F.col("content").alias("result"))
     known = tools.select("tool", "parameters", F.lit(True).alias("named"))
     given = F.try_variant_get("arguments", "$", "map<string,variant>")

@@ -69,3 +69,18 @@ def test_tool_calls(spark):
     message = found[1, "a"].message
     assert message == json.dumps(json.loads(message), sort_keys=True, separators=(",", ":")) == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"say \\"hi\\""}'
     assert link_tool_calls(calls.limit(0), results, tools).count() == 0
+
+
+def test_repeated_argument_keys_are_refused_whatever_the_session_allows(spark):
+    # Calls made up for the test.
+    calls = spark.createDataFrame([(1, 1, "a", "add", '{"x":1,"x":2}', None), (1, 3, "b", "add", '{"x":{"y":1,"y":1}}', None)],
+                                  "conv_id bigint, turn bigint, call_id string, tool string, arguments string, after string")
+    results = spark.createDataFrame([(1, "a", "3"), (1, "b", "3")], "conv_id bigint, call_id string, content string")
+    tools = spark.createDataFrame([("add", [("x", "integer", True)])], "tool string, parameters array<struct<name:string,type:string,required:boolean>>")
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    for allowed in ("true", "false"):
+        spark.conf.set(name, allowed)
+        assert [r.error for r in link_tool_calls(calls, results, tools).collect()] == ["arguments are no object"] * 2
+        assert spark.conf.get(name) == allowed
+    spark.conf.set(name, before)

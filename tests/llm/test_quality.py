@@ -2,15 +2,16 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from odd_documents import SCHEMA, no_documents, odd_documents, prose
 
 from fanline.llm import near_duplicates as N
 from fanline.llm.common import WordHashes
-from fanline.llm.importance import resample, smallest_kept
+from fanline.llm.importance import resample, smallest_kept, with_gumbel
 from fanline.llm.quality_rules import FEATURES, estimates, reject_outliers
 from fanline.llm.recurrent_lm import CLASSES, HIDDEN, Network, score_documents, windows, words_of
 
@@ -61,6 +62,21 @@ def test_resampling_rejects_unlabelled_junk(spark):
     assert len(odd) == 14 and not any(r.kept for r in odd if r.doc_id in (0, 1, 2))
 
 
+def test_draws_follow_the_weights(spark):
+    # One of three documents, 8,000 times: as often as its share of the weights.
+    rows = spark.createDataFrame([(1, 0.0), (2, log(2)), (3, log(4))], "doc_id bigint, w double").crossJoin(spark.range(8000).withColumnRenamed("id", "seed"))
+    first = (rows.withColumn("draw", with_gumbel(F.col("w"), F.col("doc_id"), F.col("seed"))).groupBy("seed")
+             .agg(F.max_by("doc_id", "draw").alias("doc_id")).groupBy("doc_id").count().collect())
+    assert {r.doc_id: r["count"] / 8000 for r in first} == pytest.approx({1: 1 / 7, 2: 2 / 7, 3: 4 / 7}, abs=0.02)
+
+
+def test_each_seed_draws_other_documents(spark):
+    docs = documents(spark, [prose(i, 80) for i in range(60)])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id bigint, quality int, toxic int")
+    drawn = [{r.doc_id for r in resample(docs, labels, share=0.5, seed=seed).collect() if r.kept} for seed in (0, 7)]
+    assert [len(x) for x in drawn] == [30, 30] and drawn[0] != drawn[1]
+
+
 def test_smallest_kept_is_the_kth_largest(spark):
     values = [float(i % 700) for i in range(9000)]
     rows = spark.createDataFrame([(v,) for v in values], "v double")
