@@ -2,12 +2,14 @@
 
 Every stage takes (spark, docs, data_dir), works on all documents its
 predecessor kept, and returns those it keeps; the last returns packed pieces.
-Verdicts are joined by a key that each row gets when it is first written, so
-documents with a null or repeated doc_id are judged one by one.
+Verdicts are joined by a key that each stage gives its rows, so documents with
+a null or repeated doc_id are judged one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,41 +18,39 @@ from fanline.llm.common import staged, table
 from fanline.llm.queries import placed
 
 
-#: Column that tells rows apart; it goes with them up to packing.
-KEY = "row_key"
-
-
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a KEY; rows that have none are written with one, so that it never changes."""
-    return docs if KEY in docs.columns else staged(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
-
+def judged(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps.
 
-def by_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with their KEY as doc_id, for operators that only tell documents apart by it."""
-    return docs.withColumn("doc_id", F.col(KEY))
+    ``judge`` takes the rows and the name of a column that tells them apart,
+    and returns that column and ``kept``.  The rows are written with it first,
+    so that it never changes, under a name that ``docs`` does not have.
+    """
+    key = "row_key"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    keyed = staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    return keyed.join(judge(keyed, key).filter("kept").select(key), key, "left_semi").select(docs.columns)
 
 
-def kept(docs: DataFrame, verdicts: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows whose KEY has a kept verdict in column ``key``."""
-    return docs.join(verdicts.filter("kept").select(F.col(key).alias(KEY)), KEY, "left_semi").select(docs.columns)
+def by_key(operator: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, str], DataFrame]:
+    """``operator`` with the key in place of doc_id, by which it only tells documents apart."""
+    return lambda docs, key: operator(docs.withColumn("doc_id", F.col(key)).drop(key)).withColumnRenamed("doc_id", key)
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that importance resampling towards the labelled good ones draws."""
-    docs = keyed(docs)
-    return kept(docs, importance.resample(docs, table(spark, data_dir, "labels"), key=KEY), KEY)
+    labels = table(spark, data_dir, "labels")
+    return judged(docs, lambda rows, key: importance.resample(rows, labels, share=importance.SHARE, key=key))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and are no outliers of their language and source."""
-    docs = keyed(docs)
-    return kept(docs, quality_rules.reject_outliers(by_key(docs)))
+    return judged(docs, by_key(quality_rules.reject_outliers))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    docs = keyed(docs)
-    return kept(docs, near_duplicates.near_duplicates(by_key(docs)))
+    return judged(docs, by_key(near_duplicates.near_duplicates))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,6 +63,7 @@ STAGES = [("quality classifier", classify_quality), ("quality rules", apply_qual
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` of a folder through all stages: where each piece of those kept lies in training sequences."""
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
