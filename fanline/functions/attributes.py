@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The attribute names publishers set on every message.
-ATTRIBUTE_NAMES = ("device_id", "event_type", "schema_version", "content_type", "source_region")
-
 
 def attribute(attributes: Column, name: str) -> Column:
     """Value of the key equal to ``name`` ignoring case.

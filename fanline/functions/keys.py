@@ -28,8 +28,3 @@ def key_number(element_id: Column, salt: str, n: int = DEFAULT_KEYS) -> Column:
 def route_key(element_id: Column, salt: str = SHARED_SALT, n: int = DEFAULT_KEYS) -> Column:
     """Route key 1..n as text, e.g. ``'10'``; NULL for a NULL id."""
     return key_number(element_id, salt, n).cast("string")
-
-
-def keyed_dataset(key: Column, template_prefix: str = "INDIVIDUAL_TEST_") -> Column:
-    """Name of the keyed table's database for a key, e.g. ``INDIVIDUAL_TEST_7``."""
-    return F.concat(F.lit(template_prefix), key.cast("string"))

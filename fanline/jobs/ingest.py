@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanline.functions.keys import SHARED_SALT, route_key
+from fanline.functions.keys import SHARED_SALT
 from fanline.jobs.common import count_tables, fresh_warehouse, provision
 from fanline.plans import ingest as I
 from fanline.plans import maintenance as M
-from fanline.plans.sinks import CONSOLIDATED, KEYED_TEMPLATE, TABLE, TAGGED, FanOut, SinkSpec
+from fanline.plans.sinks import CONSOLIDATED, TABLE, TAGGED, FanOut, SinkSpec
 from fanline.plans.warehouse import NARROW, WIDE
 from fanline.session import new_writer_id
 from fanline.sources import tables as S
@@ -138,7 +138,3 @@ def write_routed_many_destinations(spark: SparkSession, data_dir: str) -> DataFr
                    .select(F.lit(n).cast("int").alias("n"), "dataset", "n_rows"))
         out = counted if out is None else out.unionByName(counted)
     return out
-
-
-def shared_key_dataset(element_id) -> F.Column:
-    return F.concat(F.lit(KEYED_TEMPLATE), route_key(element_id, SHARED_SALT))

@@ -634,10 +634,10 @@ NEXT_HOUR_FORECAST = f"""
 WITH {DECODED_MESSAGES_CTE}, {_CONFORMING_PER_DESTINATION.replace('FLOOR', _floor_ts('publish_ts', 3_600_000_000))
                                                          .replace('KEY', SHARED_KEY)},
 h AS (SELECT ds, w, count(*) AS n FROM r GROUP BY ALL),
-nxt AS (SELECT ds, max(w) + INTERVAL 1 HOUR AS fh FROM h GROUP BY ds),
-j AS (SELECT h.*, nxt.fh, (epoch_us(nxt.fh) - epoch_us(h.w)) / 3600000000 AS age FROM h JOIN nxt USING (ds))
+nxt AS (SELECT {_floor_ts('max(publish_ts)', 3_600_000_000)} + INTERVAL 1 HOUR AS fh FROM messages),
+j AS (SELECT h.*, nxt.fh, (epoch_us(nxt.fh) - epoch_us(h.w)) / 3600000000 AS age FROM h CROSS JOIN nxt)
 SELECT ds, fh,
-       round(coalesce(avg(n) FILTER (WHERE age % 24 = 0 AND age <= 168), sum(n) FILTER (WHERE age <= 24) / 24.0), 2),
+       round(coalesce(avg(n) FILTER (WHERE age % 24 = 0 AND age <= 168), sum(n) FILTER (WHERE age <= 24) / 24.0, 0), 2),
        CASE WHEN count(*) FILTER (WHERE age % 24 = 0 AND age <= 168) > 0 THEN 'same hour of day'
             ELSE 'last 24 hours' END
 FROM j GROUP BY ds, fh

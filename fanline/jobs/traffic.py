@@ -186,12 +186,14 @@ def hourly_rows(messages: DataFrame) -> DataFrame:
 
 
 def load_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Next hour's rows per destination: the mean of the same hour of day over the
-    previous ``days`` days, or of the last 24 hours when that hour was never seen."""
-    h = hourly_rows(_m(spark, data_dir))
-    last = h.groupBy("dataset").agg(F.max("hour").alias("last_hour"))
-    nxt = last.select("dataset", (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"))
-    j = h.join(nxt, "dataset")
+    """Rows per destination in the hour after the newest message: the mean of the same hour of day
+    over the previous ``days`` days, or of the last 24 hours when that hour was never seen.
+
+    The hour is the same for all destinations; one without recent rows is forecast none.
+    """
+    messages = _m(spark, data_dir)
+    newest = messages.agg(F.max("publish_ts").alias("t")).select(T.floor_ts(F.col("t"), HOUR_MICROS)).scalar()
+    j = hourly_rows(messages).withColumn("forecast_hour", newest + F.expr("INTERVAL 1 HOUR"))
     age_h = (F.unix_micros("forecast_hour") - F.unix_micros("hour")) / F.lit(HOUR_MICROS)
     same_hour = (age_h % 24 == 0) & (age_h <= 24 * days)
     recent = age_h <= 24
@@ -200,7 +202,7 @@ def load_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFram
         F.count(F.when(same_hour, 1)).alias("n_same_hour"),
         (F.sum(F.when(recent, F.col("n_rows"))) / F.lit(24.0)).alias("recent_mean"))
     return agg.select("dataset", "forecast_hour",
-                      F.round(F.coalesce("seasonal", "recent_mean"), 2).alias("forecast_rows"),
+                      F.round(F.coalesce("seasonal", "recent_mean", F.lit(0.0)), 2).alias("forecast_rows"),
                       F.when(F.col("n_same_hour") > 0, F.lit("same hour of day")).otherwise(F.lit("last 24 hours"))
                       .alias("basis"))
 

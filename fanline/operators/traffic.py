@@ -100,8 +100,8 @@ def heavy_hitters(messages: DataFrame, share: float = 0.05) -> DataFrame:
     """
     ids = R.distinct_messages(messages.where(F.col("ordering_key").isNotNull()), ["ordering_key"])
     counts = ids.groupBy("ordering_key").agg(F.count(F.lit(1)).alias("est_messages"))
-    # The total is a scalar subquery: one number, evaluated once and inlined.
-    total = ids.agg(F.count(F.lit(1))).scalar()
+    # The total is a scalar subquery over the same counts, whose shuffle it reuses.
+    total = counts.agg(F.sum("est_messages")).scalar()
     return counts.where(F.col("est_messages") >= F.lit(share) * total).select("ordering_key", "est_messages")
 
 

@@ -97,5 +97,3 @@ TICKS = FanOut("ticks", (
     SinkSpec("all", WIDE, WIDE_SALT, prefix="a", dataset=CONSOLIDATED),
     SinkSpec("individual", NARROW, NARROW_SALT, prefix="i"),
 ))
-
-FANOUTS = {f.name: f for f in (TAGGED, BRANCHED, TICKS)}
