@@ -9,9 +9,11 @@ from fanline.functions import payload as P
 from fanline.functions.keys import SHARED_SALT, route_key
 from fanline.jobs.common import fresh_warehouse
 from fanline.operators import commits as C
+from fanline.operators import delivery as D
 from fanline.operators import rows as R
 from fanline.plans import ingest as I
 from fanline.plans import maintenance as M
+from fanline.plans.buckets import merge_by_id
 from fanline.plans.sinks import CONSOLIDATED, KEYED_TEMPLATE, TABLE, TAGGED
 from fanline.plans.warehouse import NARROW, WIDE
 from fanline.session import new_writer_id
@@ -80,6 +82,17 @@ def write_with_retry(spark, data_dir):
     return C.write_with_retry(_t(spark, data_dir, "insert_errors"))
 
 
+def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each message ended in each sink, so that none goes missing unseen."""
+    return D.delivery_audit(S.messages(spark, data_dir), *(_t(spark, data_dir, name) for name in (
+        "dedup_ledger", "commit_log", "landed_rows", "insert_errors")))
+
+
+def write_error_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After what time and how many messages each write error first appeared."""
+    return D.error_onset(_t(spark, data_dir, "insert_errors"), S.messages(spark, data_dir))
+
+
 def orphan_commit_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store earlier runs' rows, then drop every commit that never finished for its sink."""
     wh = fresh_warehouse(spark, "orphans")
@@ -125,41 +138,14 @@ def fanned_rows(elements: DataFrame) -> DataFrame:
     )).alias("r")).select("message_id", "publish_ts", "r.*")
 
 
-def landed_upsert(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge by (dataset, id): the latest new row wins, else the greatest old row.
-
-    One aggregation with a struct maximum: (is new, publish time, message id,
-    name, extra field) orders exactly as the merge rule, NULL lowest, and
-    map-side partial aggregation keeps a hot id from landing on one task.
-    """
-    o = old.select("dataset", "id", F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("ts"),
-                                             F.lit(None).cast("string").alias("mid"), "name", "extra_field").alias("k"))
-    n = new.select("dataset", "id", F.struct(F.lit(1).alias("src"), F.col("publish_ts").alias("ts"),
-                                             F.col("message_id").alias("mid"), "name", "extra_field").alias("k"))
-    both = o.unionByName(n)
-    merged = (both.where(F.col("id").isNotNull()).groupBy("dataset", "id").agg(F.max("k").alias("k"))
-              .select("dataset", "id", "k.name", "k.extra_field"))
-    nulls = both.where(F.col("id").isNull()).select("dataset", "id", "k.name", "k.extra_field")
-    return merged.unionByName(nulls).select("dataset", F.lit(TABLE).alias("table_name"), "id", "name", "extra_field")
-
-
 def landed_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly ingested rows into the stored tables by id, rewriting them in place."""
     wh = fresh_warehouse(spark, "upsert")
-    landed = _t(spark, data_dir, "landed_rows").select(*LANDED)
-    M.load_rows(wh, landed)
-    # Decode the messages once: the new rows are staged and read twice below.
+    M.load_rows(wh, _t(spark, data_dir, "landed_rows").select(*LANDED))
+    # Decode the messages once: the merge reads the new rows twice.
     fanned_rows(conforming_messages(S.messages(spark, data_dir))).write.parquet(f"{wh.root}/staging/new")
-    new = spark.read.parquet(f"{wh.root}/staging/new")
-    tables = sorted(set(wh.tables()) | {(r[0].upper(), TABLE) for r in new.select("dataset").distinct().collect()})
-    wh.create_tables((d, t, M.schema_for(d)) for d, t in tables)
-    current = wh.read_many(wh.tables(), ["id", "name", "extra_field"])
-    merged = landed_upsert(current, new)
-    # The merge reads the tables it replaces: cut the lineage to a stored copy first.
-    staged = f"{wh.root}/staging/upsert"
-    merged.write.mode("overwrite").parquet(staged)
-    M.replace_contents(wh, spark.read.parquet(staged), tables, "upsert")
-    return wh.read_many(tables, ["id", "name", "extra_field"]).select(*ROWS)
+    merge_by_id(wh, spark.read.parquet(f"{wh.root}/staging/new"), new_writer_id())
+    return wh.read_many(wh.tables(), ["id", "name", "extra_field"]).select(*ROWS)
 
 
 def incremental_append_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:

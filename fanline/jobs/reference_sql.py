@@ -735,3 +735,86 @@ SELECT 1 AS version, *, count(*) AS n_copies FROM stored GROUP BY ALL
 UNION ALL SELECT 2, *, count(*) FROM appended GROUP BY ALL
 UNION ALL SELECT DISTINCT 3, *, 1 FROM appended
 """
+
+_FINISHED = "(SELECT DISTINCT commit_id, sink FROM commit_log WHERE finished_ts IS NOT NULL)"
+
+MESSAGE_ENDS = f"""
+WITH {DECODED_MESSAGES_CTE}, sinks(sink) AS (VALUES ('all'), ('individual')),
+landed AS (SELECT DISTINCT l.id, f.sink FROM landed_rows l JOIN {_FINISHED} f
+           ON f.commit_id = l.commit_id AND f.sink = {_SINK.replace('dataset', 'l.dataset')}),
+failed AS (SELECT DISTINCT message_id, sink FROM insert_errors
+           WHERE attempt = 11 OR (attempt < 11 AND error_reason IN {_PERMANENT})),
+noted AS (SELECT DISTINCT d.message_id, f.sink FROM dedup_ledger d JOIN {_FINISHED} f USING (commit_id))
+SELECT d.message_id, s.sink,
+       CASE WHEN d.reason IS NOT NULL THEN 'unwritable' WHEN d.id IS NULL THEN 'no id'
+            WHEN l.id IS NOT NULL THEN 'stored' WHEN e.message_id IS NOT NULL THEN 'failed'
+            WHEN n.message_id IS NOT NULL THEN 'lost' ELSE 'waiting' END
+FROM decoded d CROSS JOIN sinks s LEFT JOIN landed l ON l.id = d.id AND l.sink = s.sink
+LEFT JOIN failed e ON e.message_id = d.message_id AND e.sink = s.sink
+LEFT JOIN noted n ON n.message_id = d.message_id AND n.sink = s.sink
+"""
+
+REDRIVEN_ROWS = f"""
+WITH {DECODED_MESSAGES_CTE},
+given_up AS (SELECT message_id, sink FROM insert_errors WHERE attempt <= 11 AND sink IN ('all', 'individual') GROUP BY ALL
+             HAVING bool_or(attempt = 11) AND NOT bool_or(coalesce(error_reason IN {_PERMANENT}, false)))
+SELECT message_id, CASE sink WHEN 'all' THEN 'ALL_TEST' ELSE 'INDIVIDUAL_TEST_' || {SHARED_KEY} END, id, name,
+       CASE sink WHEN 'all' THEN extra_field END
+FROM given_up g JOIN decoded d USING (message_id)
+WHERE reason IS NULL AND NOT EXISTS (SELECT 1 FROM landed_rows l WHERE l.id = d.id AND {_SINK.replace('dataset', 'l.dataset')} = g.sink)
+"""
+
+ERROR_ONSETS = """
+WITH m AS (SELECT message_id, min(publish_ts) AS publish_ts FROM messages GROUP BY 1),
+o AS (SELECT sink, error_reason, min(attempt_ts) AS first_ts FROM insert_errors GROUP BY ALL),
+c AS (SELECT *, (epoch_us(first_ts) - (SELECT min(epoch_us(publish_ts)) FROM m)) / 1e6 AS elapsed_s,
+             (SELECT count(*) FROM m WHERE m.publish_ts <= o.first_ts) AS n FROM o)
+SELECT sink, error_reason, first_ts, elapsed_s, n, CASE WHEN elapsed_s > 0 THEN n / elapsed_s END FROM c
+"""
+
+RESHARDED_ROWS = f"""
+SELECT 'INDIVIDUAL_TEST_' || {_key('shared', "coalesce(id::VARCHAR, '')", 16)}, commit_id, id, name
+FROM landed_rows WHERE starts_with(upper(dataset), 'INDIVIDUAL_TEST_')
+"""
+
+ROWS_BY_REGION = f"""
+WITH {DECODED_MESSAGES_CTE},
+regions AS (SELECT message_id, arg_min(region, {_ATTEMPT}) AS region
+            FROM (SELECT message_id, delivery_attempt, lower({_attribute('source_region')}) AS region FROM messages)
+            WHERE region IS NOT NULL GROUP BY 1),
+ok AS (SELECT *, replace(region, '-', '_') AS catalog FROM decoded JOIN regions USING (message_id)
+       WHERE reason IS NULL AND region IN ('eu-west', 'eu-central', 'us-east', 'ap-south'))
+SELECT catalog, 'ALL_TEST', id, name, extra_field FROM ok
+UNION ALL SELECT catalog, 'INDIVIDUAL_TEST_' || {SHARED_KEY}, id, name, NULL FROM ok
+"""
+
+TRIPS = f"""
+WITH r AS (SELECT CASE WHEN ordering_key IS NOT NULL THEN regexp_replace(ordering_key, '^\\s+|\\s+$', '', 'g')
+                       ELSE {_attribute('device_id')} END AS tracker, payload, min(publish_ts) AS ts FROM messages GROUP BY 1, 2),
+t AS (SELECT *, CASE WHEN octet_length(payload) > 0 THEN try(decode(payload)) END AS body FROM r WHERE tracker <> ''),
+j AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS doc FROM t),
+p AS (SELECT tracker, payload, ts, (doc->>'$.lat')::DOUBLE AS lat, (doc->>'$.lon')::DOUBLE AS lon,
+             CASE WHEN json_type(doc, '$.speed_kmh') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc->>'$.speed_kmh')::DOUBLE END AS speed
+      FROM j WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      AND json_type(doc, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
+q AS (SELECT *, lag(ts) OVER w AS ts0, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0 FROM p
+      WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 WINDOW w AS (PARTITION BY tracker ORDER BY ts, payload)),
+s AS (SELECT *, ts0 IS NULL OR epoch_us(ts) - epoch_us(ts0) >= 1800000000 AS starts FROM q),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY tracker ORDER BY ts, payload) AS trip FROM s)
+SELECT tracker, min(ts), max(ts), count(*),
+       sum(CASE WHEN starts THEN 0 ELSE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lat0) / 2), 2)
+           + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2)))) END), max(speed)
+FROM n GROUP BY tracker, trip
+"""
+
+WATERMARK_DROPS = """
+WITH a AS (SELECT message_id, publish_ts, row_number() OVER () AS i FROM messages),
+m AS (SELECT message_id, epoch_us(publish_ts) AS t,
+             max(epoch_us(publish_ts)) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM a),
+d AS (SELECT unnest([10, 60, 360, 720, 1440, 2880])::BIGINT AS delay),
+x AS (SELECT delay, message_id, coalesce(t < newest - delay * 60000000, false) AS late,
+             coalesce((t // 300000000 + 1) * 300000000 <= newest - delay * 60000000, false) AS closed FROM m CROSS JOIN d),
+g AS (SELECT delay, message_id, count(*) FILTER (WHERE late) AS n, count(*) FILTER (WHERE closed) AS c, bool_and(late) AS lost FROM x GROUP BY ALL)
+SELECT d.delay, coalesce(sum(n), 0)::BIGINT, count(*) FILTER (WHERE lost), coalesce(sum(c), 0)::BIGINT
+FROM d LEFT JOIN g ON g.delay = d.delay GROUP BY d.delay
+"""

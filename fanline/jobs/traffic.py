@@ -9,6 +9,7 @@ from fanline.functions.keys import DEVICE_SALT, SHARED_SALT, key_number
 from fanline.jobs.common import fresh_warehouse
 from fanline.operators import rows as R
 from fanline.operators import traffic as T
+from fanline.operators import trips
 from fanline.operators.routing import spread_by_load
 from fanline.plans.ingest import commit_id
 from fanline.plans.sinks import CONSOLIDATED, KEYED_TEMPLATE, TABLE
@@ -45,6 +46,16 @@ def late_message_report(spark, data_dir):
     return T.late_message_report(_m(spark, data_dir))
 
 
+def watermark_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What streams with candidate watermark delays would drop, to choose the delay by."""
+    return T.watermark_delay_impact(_m(spark, data_dir))
+
+
+def tracker_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracker's trips with their duration, distance and top speed."""
+    return trips.tracker_trips(_m(spark, data_dir))
+
+
 def top_devices_by_messages(spark, data_dir):
     return T.top_devices(_m(spark, data_dir))
 

@@ -7,6 +7,8 @@ needs no sort of the whole table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,28 @@ def late_message_report(messages: DataFrame, late_after_micros: int = LATE_AFTER
                     F.floor(lag / F.lit(1000)).cast("bigint").alias("lateness_ms")))
 
 
+def watermark_delay_impact(messages: DataFrame, delays: Sequence[int] = (10, 60, 360, 720, 1440, 2880)) -> DataFrame:
+    """Per watermark delay in minutes, what a stream would drop if the messages arrived as they are stored.
+
+    Counts deliveries that de-duplication drops, messages that it loses with all
+    their deliveries, and deliveries whose five-minute window has closed.
+    """
+    behind = F.unix_micros("_prior_max") - F.unix_micros("publish_ts")
+    closed = F.unix_micros("_prior_max") - F.unix_micros(floor_ts(F.col("publish_ts"), FLUSH_MICROS)) - FLUSH_MICROS
+    m = (running_max_before(with_arrival(messages), "publish_ts")
+         .select("message_id", F.coalesce(behind, F.lit(-1)).alias("behind"), F.coalesce(closed, F.lit(-1)).alias("closed")))
+    limits = [int(d) * MINUTE_MICROS for d in delays]
+    per_message = m.groupBy("message_id").agg(F.min("behind").alias("least"), *(
+        F.count_if(c).alias(f"{name}_{i}") for i, d in enumerate(limits)
+        for name, c in (("late", F.col("behind") > d), ("closed", F.col("closed") >= d))))
+    total = per_message.agg(*(n.alias(f"{name}_{i}") for i, d in enumerate(limits) for name, n in (
+        ("late", F.sum(f"late_{i}")), ("lost", F.count_if(F.col("least") > d)), ("closed", F.sum(f"closed_{i}")))))
+    rows = F.array(*(F.struct(F.lit(int(delay)).cast("bigint").alias("delay_minutes"), *(
+        F.coalesce(f"{name}_{i}", F.lit(0)).cast("bigint").alias(out)
+        for name, out in (("late", "n_dropped"), ("lost", "n_lost"), ("closed", "n_window_dropped")))) for i, delay in enumerate(delays)))
+    return total.select(F.inline(rows))
+
+
 def flush_window_counts(messages: DataFrame) -> DataFrame:
     """Rows each destination receives per five-minute window of publish time."""
     ok = (R.decoded(R.distinct_messages(messages, ["publish_ts", "payload"]))

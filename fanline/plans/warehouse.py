@@ -32,7 +32,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -314,12 +314,24 @@ class Warehouse:
         commits until one catalog call shows them the new ones instead.
         """
         self.log.append([Change(d.upper(), t, self.columns_of(d, t).quoted(), added=new, removed=old) for d, t, old, new in changes])
-        for dataset, table, old, new in changes:
-            self.show_without(dataset, table, new)
-            self.register_commits(dataset, table, new)
-            self.show_without(dataset, table, old)
-            self.unregister_commits(dataset, table, old)
-            self.show_without(dataset, table, [])
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda change: self._change_over(*change), changes))
+
+    def _change_over(self, dataset: str, table: str, old: Sequence[str], new: Sequence[str]) -> None:
+        self.show_without(dataset, table, new)
+        self.register_commits(dataset, table, new)
+        self.show_without(dataset, table, old)
+        self.unregister_commits(dataset, table, old)
+        self.show_without(dataset, table, [])
+
+    def follow_log(self) -> None:
+        """Finish steps that were logged but broke off before the catalog showed them in every table."""
+        for table in self.log.current():
+            shown, in_force = set(self.commits(table.dataset, table.table)), set(table.added)
+            if shown != in_force:
+                self._change_over(table.dataset, table.table, sorted(shown - in_force), sorted(in_force - shown))
+            else:
+                self.show_without(table.dataset, table.table, [])
 
     def register_commits(self, dataset: str, table: str, commit_ids: Sequence[str]) -> None:
         """Make commits whose files are complete visible to readers, in one catalog statement."""
@@ -368,6 +380,18 @@ class Warehouse:
         cols = [F.lit(dataset.upper()).alias("dataset"), F.lit(table).alias("table_name")]
         return df.select(*cols, *df.columns)
 
+    def read_stored(self, chosen: Mapping[tuple[str, str], Sequence[str]], schema: TableSchema) -> DataFrame:
+        """Rows of the chosen commits of each (dataset, table): its address, ``schema`` and ``commit_id`` as stored."""
+        out = self.spark.createDataFrame([], f"dataset string, table_name string, {schema.quoted()}, commit_id string")
+        for (dataset, table), commits in chosen.items():
+            if commits:
+                have = {n.lower() for n in self.columns_of(dataset, table).names}
+                rows = self.spark.table(self.stored(dataset, table)).where(F.col("commit_id").isin(*commits))
+                out = out.unionByName(rows.select(
+                    F.lit(dataset.upper()).alias("dataset"), F.lit(table).alias("table_name"), "commit_id",
+                    *((F.col(_quote(n)) if n.lower() in have else F.lit(None)).cast(t).alias(n) for n, t in schema.columns)))
+        return out
+
     def read_many(self, addresses: Iterable[tuple[str, str]], columns: Sequence[str],
                   with_commit: bool = False) -> DataFrame:
         """Union of tables, projected onto ``columns`` (NULL where a table lacks one)."""

@@ -58,6 +58,12 @@ COMMIT_LOG_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()),
 ])
 
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("publish_ts", T.TimestampType()),
+    T.StructField("commit_id", T.StringType()),
+])
+
 INSERT_ERROR_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("sink", T.StringType()),
@@ -83,6 +89,7 @@ SCHEMAS = {
     "destinations": DESTINATION_SCHEMA,
     "landed_rows": LANDED_ROW_SCHEMA,
     "commit_log": COMMIT_LOG_SCHEMA,
+    "dedup_ledger": LEDGER_SCHEMA,
     "insert_errors": INSERT_ERROR_SCHEMA,
     "events": EVENT_SCHEMA,
 }

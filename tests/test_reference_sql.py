@@ -7,10 +7,10 @@ import math
 import duckdb
 import pytest
 
-from fanline.jobs import catalog, ingest, landed, messages, schemas, streams, traffic
+from fanline.jobs import catalog, ingest, landed, messages, schemas, streams, traffic, upkeep
 from fanline.jobs import reference_sql as Q
 
-TABLES = ["messages", "tick_schedules", "destinations", "landed_rows", "commit_log", "insert_errors", "events"]
+TABLES = ["messages", "tick_schedules", "destinations", "landed_rows", "commit_log", "insert_errors", "events", "dedup_ledger"]
 
 CASES = {
     "destination_row_counts": (ingest.destination_row_counts, Q.DESTINATION_ROW_COUNTS),
@@ -90,6 +90,13 @@ CASES = {
     "throughput_anomaly": (traffic.throughput_anomaly, Q.MINUTE_ANOMALIES),
     "load_forecast": (traffic.load_forecast, Q.NEXT_HOUR_FORECAST),
     "commit_size_profile": (landed.commit_size_profile, Q.COMMIT_SIZE_PROFILE),
+    "message_delivery_audit": (landed.message_delivery_audit, Q.MESSAGE_ENDS),
+    "write_error_onset": (landed.write_error_onset, Q.ERROR_ONSETS),
+    "redrive_given_up_rows": (upkeep.redrive_given_up_rows, Q.REDRIVEN_ROWS),
+    "reshard_keyed_tables": (upkeep.reshard_keyed_tables, Q.RESHARDED_ROWS),
+    "regional_catalog_ingest": (upkeep.regional_catalog_ingest, Q.ROWS_BY_REGION),
+    "tracker_trips": (traffic.tracker_trips, Q.TRIPS),
+    "watermark_delay_impact": (traffic.watermark_delay_impact, Q.WATERMARK_DROPS),
 }
 
 

@@ -10,6 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fanline.jobs import landed, traffic
+from fanline.jobs.common import fresh_warehouse
+from fanline.plans import maintenance as M
+from fanline.plans.buckets import merge_by_id
 from fanline.sources import tables as S
 
 
@@ -145,10 +148,14 @@ def test_upsert_merge_is_idempotent(spark):
         [("ALL_TEST", 1, "z", "y", dt.datetime(2026, 3, 2, 1), "m2"),
          ("ALL_TEST", 1, "w", "y", dt.datetime(2026, 3, 2, 1), "m1")],
         "dataset string, id bigint, name string, extra_field string, publish_ts timestamp, message_id string")
-    once = landed.landed_upsert(old, new)
-    twice = landed.landed_upsert(once.drop("table_name"), new)
-    rows = sorted(map(tuple, once.collect()), key=repr)
-    assert rows == sorted(map(tuple, twice.collect()), key=repr)
+    wh = fresh_warehouse(spark, "test_upsert")
+    M.load_rows(wh, old.selectExpr("*", "'gps_test' AS table_name", "'w-0' AS commit_id"))
+    found = []
+    for _ in range(2):
+        merge_by_id(wh, new, "m")
+        found.append(sorted(map(tuple, wh.read("ALL_TEST", "gps_test").collect()), key=repr))
+    rows = found[0]
+    assert rows == found[1]
     assert ("ALL_TEST", "gps_test", 1, "z", "y") in rows and ("ALL_TEST", "gps_test", 2, "c", None) in rows
     assert ("ALL_TEST", "gps_test", None, "n", None) in rows and len(rows) == 3
 
