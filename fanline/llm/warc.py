@@ -1,8 +1,9 @@
 """Write web pages as WARC archives that store each payload once, and read them back.
 
 Pages with the payload of an earlier page become revisit records that refer to
-it.  Payload digests are found from the headers alone (digest, length, id);
-a payload shared by any number of pages is counted before the shuffle.
+it.  Which page refers to which is found from headers alone (id, digest and
+length); payloads are never brought together by their digest, so a payload that
+any number of pages share doesn't gather in one task.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = (pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
              .withColumns({"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}))
-    originals = (pages.filter(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-                 .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    return (pages.join(originals, "payload_digest", "left")
-            .withColumn("refers_to", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))).drop("original"))
+    headers = staged(pages.filter(F.col("payload_bytes") >= min_bytes).select("page_id", "payload_digest"), "headers")
+    originals = staged(headers.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+                       .filter("n > 1 AND refers_to IS NOT NULL").drop("n"), "originals")
+    revisits = staged(headers.join(originals, "payload_digest").filter(~F.col("page_id").eqNullSafe(F.col("refers_to"))).distinct(), "revisits")
+    same = (pages["payload_digest"] == revisits["payload_digest"]) & pages["page_id"].eqNullSafe(revisits["page_id"])
+    return pages.join(revisits, same, "left").select(pages["*"], "refers_to")
 
 
 def header_text(value: str) -> str:

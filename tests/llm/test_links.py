@@ -9,7 +9,7 @@ import pytest
 from fanline.llm.components import components
 from fanline.llm.cover_tree import link_vectors
 from fanline.llm.tool_calls import link_tool_calls
-from fanline.llm.warc import read_archives, write_archives
+from fanline.llm.warc import read_archives, resolve_revisits, write_archives
 
 
 @pytest.mark.parametrize("block", [8192, 40])
@@ -54,6 +54,20 @@ def test_archives_round_trip_and_store_each_payload_once(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/none", write_archives(df.limit(0), f"{tmp_path}/none")).count() == 0
 
 
+def test_revisits_by_brute_force_and_from_headers_alone(spark):
+    rng = np.random.default_rng(3)
+    # Pages made up for the test: a third share one payload; ids repeat and may be null.
+    texts = [f"<p>{i}</p>" * (20 if i else 30) for i in range(12)] + ["short"]
+    pages = [(None if rng.random() < 0.1 else int(rng.integers(0, 150)), "u", texts[0 if rng.random() < 0.33 else rng.integers(0, 13)]) for _ in range(300)]
+    first: dict = {}
+    for i, _, text in pages:
+        if i is not None and len(text) >= 100:
+            first[text] = min(first.get(text, i), i)
+    expected = [(i, text, None if first.get(text) == i else first.get(text)) for i, _, text in pages]
+    resolved = resolve_revisits(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    assert sorted(((r.page_id, r.payload.decode(), r.refers_to) for r in resolved.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_tool_calls(spark):
     # Calls, results and tools made up for the test.
     calls = [(1, 1, "a", "add", '{"y":2, "x":1}', None), (1, 3, "b", "add", '{"x":1,"y":"2"}', "a"), (1, 5, "c", "add", '{"y":1}', "b"),
