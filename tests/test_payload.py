@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fanline.functions import payload as P
 from fanline.operators import rows as R
+from fanline.operators import traffic as T
 from fanline.sources import tables as S
 
 # Made-up message bodies for the test: every rule and its edge.
@@ -98,3 +99,9 @@ def test_only_one_complete_value_and_plain_digits(spark):
     rows = spark.createDataFrame([(bytearray(b), r) for b, r in bodies.items()], "payload binary, want string")
     for row in P.decode_fields(rows).collect():
         assert row.reason == row.want, row
+
+
+@pytest.mark.parametrize("report", [T.dedupe_publisher_retries])
+def test_a_filter_on_decoded_fields_does_not_parse_the_body_again(spark, small, report):
+    plan = report(S.messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(concat(") == 1
