@@ -4,12 +4,17 @@ Vectors are dealt to blocks of bounded size around pivots, and each block gets
 a cover tree: nested levels of nodes whose radii halve.  Two nodes too far apart
 for their covering radii are dropped whole; two so close that all their members
 must link are counted whole.  Only the rest is compared vector by vector.
+
+Each tree is one file of the shared folder, which the tasks that compare it read.
+So what is written grows with the vectors, not with the pairs of blocks.
 """
 
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanline.llm.common import staged
+from fanline.llm.common import file_system, staged
 from fanline.llm.components import components
+from fanline.session import run_dir
 
 #: Distances within this of a bound are settled by comparing the vectors.
 MARGIN = 1e-6
@@ -151,11 +157,31 @@ class Traversal:
             self.parent = unite(self.parent, tree.order[place] + plus, np.repeat(tree.at[node], size) + plus)
 
 
-def vectors(binary: list[bytes], width: int) -> np.ndarray:
-    x = np.frombuffer(b"".join(binary), "<f8").reshape(-1, width)
+def unit(x: np.ndarray) -> np.ndarray:
+    """The rows at length 1, in double precision."""
+    x = x.astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def save_tree(tree: Tree, given: np.ndarray, folder: str) -> str:
+    """Write a tree with its vectors as ``given``, before scaling; the file's name, new in each run of a task."""
+    store, root = file_system(folder)
+    store.create_dir(root, recursive=True)
+    name, tree.x = uuid.uuid4().hex, given
+    with store.open_output_stream(f"{root}/{name}", compression="zstd") as out:
+        out.write(pickle.dumps(tree, protocol=5))
+    return name
+
+
+def load_tree(folder: str, name: str) -> Tree:
+    store, root = file_system(folder)
+    with store.open_input_stream(f"{root}/{name}", compression="zstd") as file:
+        tree = pickle.loads(file.read())
+    tree.x = unit(tree.x)
+    return tree
+
+
 def link_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 8192) -> DataFrame:
     """Per vector (vec_id, embedding): n_links, component_id and kept.
 
@@ -165,7 +191,8 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 8192)
     Rows that repeat a vec_id are vectors of their own, but share their counts'
     sum and component.  ``component_id`` is the smallest vec_id that links reach.
     """
-    spark = embeddings.sparkSession
+    single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind, folder = "<f4" if single else "<f8", run_dir(embeddings.sparkSession, "cover-trees")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("v"))
     sound = rows.filter("vec_id is not null and size(v) > 0 and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(v, x -> x <> 0)")
     n, width = sound.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
@@ -175,21 +202,20 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 8192)
     block = max(block, -(-n // MAX_PIVOTS))
 
     def padded(column: pa.Array) -> np.ndarray:
-        x = np.zeros((len(column), width))
+        x = np.zeros((len(column), width), kind)
         for row, v in zip(x, column.to_pylist()):
             row[:len(v)] = v
-        x /= np.abs(x).max(axis=1, keepdims=True)
         return x
 
     # At most MAX_PIVOTS vectors, chosen by hash.
     first = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(-(-n // block)).select("v").toArrow()["v"].combine_chunks()
-    pivots = padded(first)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = unit(padded(first))
+    reach = float(np.sqrt(2 - 2 * cosine))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = padded(batch["v"])
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array([r.tobytes() for r in x], pa.binary()), pa.array((x @ pivots.T).argmax(axis=1))], ["vec_id", "v", "cell"])
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array([r.tobytes() for r in x], pa.binary()), pa.array((unit(x) @ pivots.T).argmax(axis=1))], ["vec_id", "v", "cell"])
 
     dealt = staged(sound.mapInArrow(assign, "vec_id bigint, v binary, cell bigint"), "vectors")
     sizes = dict(dealt.groupBy("cell").count().collect())
@@ -198,28 +224,40 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 8192)
 
     def grow(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         members = members.sort_values("vec_id")
-        x = vectors(members["v"].tolist(), width)
+        given = np.frombuffer(b"".join(members["v"]), kind).reshape(-1, width)
+        x, own = unit(given), pivots[key[0]]
         tree = Tree(x, members["vec_id"].to_numpy())
-        return pd.DataFrame({"block": [f"{key[0]}-{key[1]}"], "centre": [x[0].tolist()], "radius": [float(tree.radius[0])],
-                             "tree": [pickle.dumps(tree, protocol=5)]})
+        # A vector links into another pivot's cell only if it is within reach of the plane between both pivots.
+        excess = np.full(len(pivots), np.inf)
+        for at in range(0, len(x), 1024):
+            cosines = x[at:at + 1024] @ pivots.T
+            excess = np.minimum(excess, (cosines[:, key[0], None] - cosines).min(axis=0))
+        near = excess <= reach * np.linalg.norm(pivots - own, axis=1) + MARGIN
+        return pd.DataFrame({"cell": [key[0]], "centre": [x[0].tolist()], "radius": [float(tree.radius[0])],
+                             "near": [np.packbits(near).tobytes()], "tree": [save_tree(tree, given, folder)]})
 
     trees = staged(dealt.groupBy("cell", F.pmod(F.xxhash64("vec_id", F.lit(1)), parts).alias("part"))
-                   .applyInPandas(grow, "block string, centre array<double>, radius double, tree binary"), "trees")
-    roots = sorted((r.block, r.centre, r.radius) for r in trees.select("block", "centre", "radius").collect())
-    names, centres, radii = [r[0] for r in roots], np.array([r[1] for r in roots]), np.array([r[2] for r in roots])
-    reach = float(np.sqrt(2 - 2 * cosine))
+                   .applyInPandas(grow, "cell bigint, centre array<double>, radius double, near binary, tree string"), "trees")
+    roots = trees.orderBy("tree").collect()
+    names, cells = [r.tree for r in roots], np.array([r.cell for r in roots])
+    centres, radii = np.array([r.centre for r in roots]), np.array([r.radius for r in roots])
+    near_cells = np.array([np.frombuffer(r.near, np.uint8) for r in roots])
 
     def partners(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place = {name: i for i, name in enumerate(names)}
         for frame in frames:
             for name in frame["a"]:
-                i = names.index(name)
-                near = np.flatnonzero(distance(centres[i:] @ centres[i]) - radii[i:] - radii[i] <= reach + MARGIN) + i
-                yield pd.DataFrame({"a": name, "b": [names[j] for j in near]})
+                i = place[name]
+                near = distance(centres[i:] @ centres[i]) - radii[i:] - radii[i] <= reach + MARGIN
+                near &= np.unpackbits(near_cells[i])[cells[i:]].astype(bool)
+                near &= (near_cells[i:, cells[i] // 8] >> (7 - cells[i] % 8) & 1).astype(bool)
+                yield pd.DataFrame({"a": name, "b": [names[j] for j in np.flatnonzero(near) + i]})
 
     def traverse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        load = lru_cache(maxsize=2)(lambda name: load_tree(folder, name))
         for frame in frames:
             for row in frame.itertuples():
-                a, b = pickle.loads(row.tree_a), pickle.loads(row.tree_b)
+                a, b = load(row.a), load(row.b)
                 found = Traversal(a, b, cosine)
                 # Within a block each ordered pair is met once, and each vector meets itself.
                 counts = [(a.ids, found.a_links - (row.a == row.b))] + ([(b.ids, found.b_links)] if row.a != row.b else [])
@@ -228,10 +266,8 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 8192)
                 edges = found.edges()
                 yield pd.DataFrame({"a": edges[:, 0], "b": edges[:, 1], "n": None})
 
-    pairs = trees.select(F.col("block").alias("a")).mapInPandas(partners, "a string, b string")
-    both = (pairs.join(trees.select(F.col("block").alias("a"), F.col("tree").alias("tree_a")), "a")
-            .join(trees.select(F.col("block").alias("b"), F.col("tree").alias("tree_b")), "b"))
-    found = staged(both.repartition(len(names) * 2, "a", "b").mapInPandas(traverse, "a bigint, b bigint, n bigint"), "links")
+    pairs = trees.select(F.col("tree").alias("a")).mapInPandas(partners, "a string, b string")
+    found = staged(pairs.repartition(len(names) * 2, "a", "b").sortWithinPartitions("a", "b").mapInPandas(traverse, "a bigint, b bigint, n bigint"), "links")
     counts = found.filter("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
     reached = components(found.filter("b is not null").select("a", "b")).withColumnRenamed("id", "vec_id")
     return (every.join(counts, "vec_id", "left").join(reached, "vec_id", "left")

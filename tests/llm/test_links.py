@@ -6,6 +6,8 @@ import json
 import numpy as np
 import pytest
 
+from fanline.llm import cover_tree
+from fanline.llm.common import staged
 from fanline.llm.components import components
 from fanline.llm.cover_tree import link_vectors
 from fanline.llm.tool_calls import link_tool_calls
@@ -98,3 +100,16 @@ def test_repeated_argument_keys_are_refused_whatever_the_session_allows(spark):
         assert [r.error for r in link_tool_calls(calls, results, tools).collect()] == ["arguments are no object"] * 2
         assert spark.conf.get(name) == allowed
     spark.conf.set(name, before)
+
+
+def test_pairs_of_blocks_carry_no_vectors(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return staged(df, name)
+
+    monkeypatch.setattr(cover_tree, "staged", noted)
+    x = np.random.default_rng(5).normal(size=(200, 8))
+    link_vectors(spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id bigint, embedding array<float>"), block=20)
+    assert "MapInPandas" in plans["links"] and "Join" not in plans["links"]
