@@ -7,6 +7,8 @@ import json
 import uuid
 from pathlib import Path
 
+from fanline.jobs import traffic
+from fanline.operators import traffic as T
 from fanline.jobs import streams
 from fanline.plans import ingest as I
 from fanline.plans.sinks import TAGGED
@@ -115,3 +117,18 @@ def test_three_files_one_per_trigger_give_three_commits_and_the_batch_result(spa
     con.execute(f"CREATE VIEW messages AS SELECT * FROM read_parquet('{small}/messages.parquet')")
     want = sorted(map(tuple, con.execute(Q.SHARED_KEY_FANOUT_ROWS).fetchall()), key=repr)
     assert got == want
+
+
+def split_messages(spark, small, n: int) -> str:
+    folder = run_dir(spark, "split_messages")
+    S.messages(spark, small).repartition(n).write.parquet(f"{folder}/messages.parquet")
+    return folder
+
+
+def test_latest_reports_are_merged_in_few_runs(spark, small):
+    assert all(len(traffic.merged_runs(n)) <= n.bit_length() for n in range(1, 300))
+    held = [b for r in traffic.merged_runs(22) for b in range(r & (r - 1), r)]
+    assert sorted(held) == list(range(22))
+    folder = split_messages(spark, small, 5)
+    found = traffic.device_latest_row(spark, folder, bytes_per_batch=1)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, T.device_latest_row(S.messages(spark, small)).collect()))
