@@ -7,13 +7,12 @@ import json
 import uuid
 from pathlib import Path
 
-from fanline.jobs import traffic
+from fanline.jobs import streams, traffic
 from fanline.operators import traffic as T
-from fanline.jobs import streams
 from fanline.plans import ingest as I
 from fanline.plans.sinks import TAGGED
 from fanline.plans.warehouse import Warehouse
-from fanline.session import run_dir
+from fanline.session import run_dir, shared_dir
 from fanline.sources import tables as S
 from fanline.streaming import ingest as G
 
@@ -132,3 +131,10 @@ def test_latest_reports_are_merged_in_few_runs(spark, small):
     folder = split_messages(spark, small, 5)
     found = traffic.device_latest_row(spark, folder, bytes_per_batch=1)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, T.device_latest_row(S.messages(spark, small)).collect()))
+
+
+def test_small_files_share_a_batch_of_the_redelivery_count(spark, small):
+    before = set(Path(shared_dir(spark).removeprefix("file:")).glob("redeliveries-*"))
+    traffic.dedupe_redeliveries(spark, split_messages(spark, small, 4))
+    (made,) = set(Path(shared_dir(spark).removeprefix("file:")).glob("redeliveries-*")) - before
+    assert len(list(made.glob("updates/batch_id=*"))) == 1
