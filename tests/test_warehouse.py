@@ -142,3 +142,12 @@ def test_retries_stop_at_the_cap_and_skip_permanent_errors():
     with pytest.raises(SchemaConflict):
         with_retries(permanent, backoff_s=0)
     assert len(calls) == 1
+
+
+def test_rows_of_many_earlier_commits_load_as_one(spark):
+    wh = _warehouse(spark)
+    # Rows made up for the test.
+    rows = spark.range(60).selectExpr("concat('T', id % 2) AS dataset", "'t' AS table_name", "concat('w-', id) AS commit_id", "id", "'n' AS name", "'x' AS extra_field")
+    tables = M.load_as_one_commit(wh, rows)
+    assert [len(wh.commits(*a)) for a in tables] == [1, 1]
+    assert sorted(r.id for r in wh.read_many(tables, ["id"]).collect()) == list(range(60))
