@@ -107,7 +107,7 @@ def replay_rejects_after_schema_change(spark: SparkSession, data_dir: str) -> Da
 def table_versions_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to the consolidated table twice, rewrite it without repeats, and read all three versions from its files."""
     wh = fresh_warehouse(spark, "versions")
-    M.load_rows(wh, stored_consolidated_rows(spark, data_dir))
+    M.load_as_one_commit(wh, stored_consolidated_rows(spark, data_dir))
     fanout = consolidated(WIDE)
     I.ingest_commit(wh, I.message_elements(S.messages(spark, data_dir), fanout), fanout, "message_id", new_writer_id(), 0, stage=True)
     if wh.exists(CONSOLIDATED, TABLE):
