@@ -106,11 +106,14 @@ def append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "append_once")
     wh.create_table(CONSOLIDATED, TABLE, WIDE)
     only_wide = FanOut("consolidated", (SinkSpec("all", WIDE, dataset=CONSOLIDATED),))
-    elements = I.message_elements(S.messages(spark, data_dir))
+    # Decode the messages once: all three writes store the same rows.
+    decoded = f"{wh.root}/staging/elements"
+    I.message_elements(S.messages(spark, data_dir)).write.parquet(decoded)
+    elements = spark.read.parquet(decoded)
     first, second = new_writer_id(), new_writer_id()
     for writer, batch in ((first, 0), (first, 0), (second, 0)):
         I.ingest_commit(wh, elements, only_wide, "message_id", writer, batch,
-                        write_rejects=False, stage=True)
+                        write_rejects=False, persist=False)
     return wh.read(CONSOLIDATED, TABLE).select("id", "name", "extra_field")
 
 
