@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fanline.functions import payload as P
+from fanline.jobs import landed, traffic
 from fanline.operators import rows as R
 from fanline.operators import traffic as T
 from fanline.sources import tables as S
@@ -105,3 +106,9 @@ def test_only_one_complete_value_and_plain_digits(spark):
 def test_a_filter_on_decoded_fields_does_not_parse_the_body_again(spark, small, report):
     plan = report(S.messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat(") == 1
+
+
+@pytest.mark.parametrize("job, uses", [(landed.ingest_latency_quantiles, 1)])
+def test_jobs_parse_bodies_once_for_each_use_of_the_rows(spark, small, job, uses):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(concat(") == uses
