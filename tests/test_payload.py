@@ -102,7 +102,11 @@ def test_only_one_complete_value_and_plain_digits(spark):
         assert row.reason == row.want, row
 
 
-@pytest.mark.parametrize("report", [T.dedupe_publisher_retries, R.split_rejected, T.flush_window_counts, R.quarantine])
+def fitting_rows(messages):
+    return R.decoded(R.distinct_messages(messages, ["payload"])).where("reason IS NULL")
+
+
+@pytest.mark.parametrize("report", [T.dedupe_publisher_retries, R.split_rejected, T.flush_window_counts, R.quarantine, fitting_rows])
 def test_a_filter_on_decoded_fields_does_not_parse_the_body_again(spark, small, report):
     plan = report(S.messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat(") == 1
