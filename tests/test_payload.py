@@ -112,7 +112,7 @@ def test_a_filter_on_decoded_fields_does_not_parse_the_body_again(spark, small,
     assert plan.count("parseJson(concat(") == 1
 
 
-@pytest.mark.parametrize("job, uses", [(landed.ingest_latency_quantiles, 1), (landed.message_delivery_audit, 2)])
+@pytest.mark.parametrize("job, uses", [(landed.ingest_latency_quantiles, 1), (traffic.writer_shard_autotune, 2), (landed.message_delivery_audit, 2)])
 def test_jobs_parse_bodies_once_for_each_use_of_the_rows(spark, small, job, uses):
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat(") == uses
