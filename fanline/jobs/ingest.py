@@ -120,7 +120,7 @@ def append_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables start with earlier runs' rows; a batch ingest appends under a new commit."""
     wh = fresh_warehouse(spark, "append_existing")
-    M.load_rows(wh, S.read_table(spark, data_dir, "landed_rows"))
+    M.load_as_one_commit(wh, S.read_table(spark, data_dir, "landed_rows"))
     elements = I.message_elements(S.messages(spark, data_dir))
     I.ingest_commit(wh, elements, TAGGED, "message_id", new_writer_id(), 0,
                     write_rejects=False, stage=True)

@@ -25,7 +25,7 @@ REGION_CATALOGS = {"eu-west": "eu_west", "eu-central": "eu_central", "us-east":
 def reshard_keyed_tables(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
     """Store earlier runs' rows, then spread those of the keyed tables over ``n`` tables by record id."""
     wh = fresh_warehouse(spark, "reshard")
-    M.load_rows(wh, S.read_table(spark, data_dir, "landed_rows"))
+    M.load_as_one_commit(wh, S.read_table(spark, data_dir, "landed_rows"))
     tables = B.reshard_keyed_tables(wh, n)
     return wh.read_many(tables, ["id", "name"], with_commit=True).select("dataset", "commit_id", "id", "name")
 
@@ -33,7 +33,7 @@ def reshard_keyed_tables(spark: SparkSession, data_dir: str, n: int = 16) -> Dat
 def redrive_given_up_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the rows given up after ten retries that their sink still lacks; what was appended."""
     wh = fresh_warehouse(spark, "redrive")
-    M.load_rows(wh, S.read_table(spark, data_dir, "landed_rows"))
+    M.load_as_one_commit(wh, S.read_table(spark, data_dir, "landed_rows"))
     rows = D.given_up_rows(S.read_table(spark, data_dir, "insert_errors"), S.messages(spark, data_dir))
     return redrive(wh, rows).select("message_id", F.col("destination_dataset").alias("dataset"), "id", "name", "extra_field")
 

@@ -59,6 +59,16 @@ def test_a_stopped_reshard_is_finished_by_the_next(spark, monkeypatch):
     assert reshard_keyed_tables(wh, 5) == tables and commits == {a: wh.commits(*a) for a in tables}
 
 
+def test_resharded_rows_loaded_together_keep_their_commit_ids(spark):
+    wh = fresh_warehouse(spark, "reshard")
+    # Rows made up for the test, each of a commit of its own.
+    old = rows(spark, range(60), "INDIVIDUAL_TEST_1").selectExpr("*", "concat('w-', id) AS commit_id")
+    M.load_as_one_commit(wh, old)
+    tables = reshard_keyed_tables(wh, 5)
+    assert all(len(wh.commits(*a)) <= 1 for a in tables)
+    assert sorted((r.id, r.commit_id) for r in wh.read_many(tables, ["id"], with_commit=True).collect()) == [(i, f"w-{i}") for i in range(60)]
+
+
 def test_rows_are_redriven_once(spark, monkeypatch):
     wh = fresh_warehouse(spark, "redrive")
     wh.write_commit(rows(spark, [1], "ALL_TEST"), WIDE, "w-0")
