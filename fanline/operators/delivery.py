@@ -25,20 +25,22 @@ def delivery_audit(messages: DataFrame, ledger: DataFrame, commit_log: DataFrame
         return F.lit(STATES.index(name)).alias("state")
 
     both = F.explode(F.array(*map(F.lit, SINKS))).alias("sink")
-    decoded = R.decoded(R.distinct_messages(messages, ["payload"])).select("message_id", "id", F.col("reason").isNotNull().alias("refused"))
-    own = (decoded.select("message_id", both, F.when(F.col("refused"), state("unwritable")).when(F.col("id").isNull(), state("no id"))
-                          .otherwise(state("waiting")).alias("state")))
+    # A row without an id gets a number to join by that spreads such rows; its state doesn't depend on what is stored.
+    decoded = (R.decoded_messages(messages, (), ("fits", "id"))
+               .select("message_id", "id", "fits", F.coalesce("id", F.xxhash64("message_id")).alias("stored_id")))
     finished = finished_commits(commit_log).select("commit_id", "sink")
     ids = (landed.select("id", "commit_id", sink_of(F.col("dataset")).alias("sink")).where("id IS NOT NULL")
-           .join(finished, ["commit_id", "sink"], "left_semi").select("id", "sink").distinct())
-    stored = decoded.where("id IS NOT NULL").join(ids, "id").select("message_id", "sink", state("stored"))
+           .join(finished, ["commit_id", "sink"], "left_semi").groupBy(F.col("id").alias("stored_id")).agg(F.collect_set("sink").alias("sinks")))
+    own = (decoded.join(ids, "stored_id", "left").select("message_id", "id", "fits", "sinks", both)
+           .select("message_id", "sink", F.when(~F.col("fits"), state("unwritable")).when(F.col("id").isNull(), state("no id"))
+                   .when(F.array_contains("sinks", F.col("sink")), state("stored")).otherwise(state("waiting")).alias("state")))
     last = (F.col("attempt") == LAST_TRY) | ((F.col("attempt") < LAST_TRY) & is_permanent(F.col("error_reason")))
     failed = errors.where(last).select("message_id", "sink", state("failed"))
     noted = ledger.join(finished, "commit_id").select("message_id", "sink", state("lost"))
-    known = own.unionByName(stored).unionByName(failed).unionByName(noted).where(F.col("sink").isin(*SINKS))
+    known = own.unionByName(failed).unionByName(noted).where(F.col("sink").isin(*SINKS))
     # A state of its own has every message of the input; errors and the ledger may name others.
     return (known.groupBy("message_id", "sink")
-            .agg(F.min("state").alias("state"), F.max(F.col("state").isin(*(STATES.index(s) for s in ("unwritable", "no id", "waiting")))).alias("known"))
+            .agg(F.min("state").alias("state"), F.max(F.col("state").isin(*(STATES.index(s) for s in ("unwritable", "no id", "stored", "waiting")))).alias("known"))
             .where("known").select("message_id", "sink", F.element_at(F.array(*map(F.lit, STATES)), F.col("state") + 1).alias("state")))
 
 

@@ -112,7 +112,15 @@ def test_a_filter_on_decoded_fields_does_not_parse_the_body_again(spark, small,
     assert plan.count("parseJson(concat(") == 1
 
 
-@pytest.mark.parametrize("job, uses", [(landed.ingest_latency_quantiles, 1), (traffic.writer_shard_autotune, 2), (landed.message_delivery_audit, 2)])
+@pytest.mark.parametrize("job, uses", [(landed.ingest_latency_quantiles, 1), (traffic.writer_shard_autotune, 2), (landed.message_delivery_audit, 1)])
 def test_jobs_parse_bodies_once_for_each_use_of_the_rows(spark, small, job, uses):
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat(") == uses
+
+
+def test_decoding_before_deduplication_picks_the_same_delivery(spark):
+    # Deliveries made up for the test.
+    sent = [("a", None, b'{"id":9}'), ("a", 1, None), ("a", 2, b'{"id":2,"name":"n"}'), ("b", 1, None), ("c", 2, b'{"id":3}'), ("c", 1, b"{")]
+    messages = spark.createDataFrame([(m, n, p and bytearray(p)) for m, n, p in sent], "message_id string, delivery_attempt int, payload binary")
+    found = R.decoded_messages(messages, (), ("reason", "id", "name", "payload"))
+    assert sorted(map(tuple, found.collect())) == [("a", None, 2, "n", None), ("b", "empty", None, None, None), ("c", "not json", None, None, b"{")]
