@@ -112,7 +112,7 @@ def test_a_filter_on_decoded_fields_does_not_parse_the_body_again(spark, small,
     assert plan.count("parseJson(concat(") == 1
 
 
-@pytest.mark.parametrize("job, uses", [(landed.ingest_latency_quantiles, 1), (traffic.writer_shard_autotune, 2), (landed.message_delivery_audit, 1)])
+@pytest.mark.parametrize("job, uses", [(landed.ingest_latency_quantiles, 1), (traffic.writer_shard_autotune, 1), (landed.message_delivery_audit, 1)])
 def test_jobs_parse_bodies_once_for_each_use_of_the_rows(spark, small, job, uses):
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat(") == uses
@@ -124,3 +124,9 @@ def test_decoding_before_deduplication_picks_the_same_delivery(spark):
     messages = spark.createDataFrame([(m, n, p and bytearray(p)) for m, n, p in sent], "message_id string, delivery_attempt int, payload binary")
     found = R.decoded_messages(messages, (), ("reason", "id", "name", "payload"))
     assert sorted(map(tuple, found.collect())) == [("a", None, 2, "n", None), ("b", "empty", None, None, None), ("c", "not json", None, None, b"{")]
+
+
+@pytest.mark.parametrize("report", [T.flush_window_counts])
+def test_bodies_are_decoded_before_the_shuffle(spark, small, report):
+    plan = report(S.messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [message_id") < plan.index("parseJson(concat(")
