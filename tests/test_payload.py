@@ -126,7 +126,7 @@ def test_decoding_before_deduplication_picks_the_same_delivery(spark):
     assert sorted(map(tuple, found.collect())) == [("a", None, 2, "n", None), ("b", "empty", None, None, None), ("c", "not json", None, None, b"{")]
 
 
-@pytest.mark.parametrize("report", [T.flush_window_counts])
+@pytest.mark.parametrize("report", [T.flush_window_counts, R.quarantine])
 def test_bodies_are_decoded_before_the_shuffle(spark, small, report):
     plan = report(S.messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [message_id") < plan.index("parseJson(concat(")
