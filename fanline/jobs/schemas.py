@@ -15,7 +15,7 @@ from fanline.plans import ingest as I
 from fanline.plans import maintenance as M
 from fanline.plans.replay import REPLAYS_TABLE, replay_rejects
 from fanline.plans.sinks import CONSOLIDATED, TABLE, TAGGED, FanOut, SinkSpec
-from fanline.plans.warehouse import NARROW, WIDE, TableSchema, Warehouse
+from fanline.plans.warehouse import NARROW, REWRITTEN, WIDE, TableSchema, Warehouse
 from fanline.session import new_writer_id
 from fanline.sources import tables as S
 
@@ -61,11 +61,14 @@ def ingest_across_schema_change(spark: SparkSession, data_dir: str, changed: dt.
 
 def positions_by_id(messages: DataFrame) -> DataFrame:
     """(id, lat, lon) of the latest message with each record id; a position that is no number is NULL."""
-    parsed = P.with_parsed(R.distinct_messages(messages, ["publish_ts", "payload"]))
+    parsed = P.with_parsed(messages)
     (record, bad_id), (lat, _), (lon, _) = P.integer_field("id"), P.number_field("lat"), P.number_field("lon")
     usable = P.decode_error(F.col("payload"), F.col(P.TEXT), F.col(P.JSON)).isNull() & bad_id.isNull() & record.isNotNull()
     finite = lambda v: F.when(F.abs(v) < float("inf"), v)
-    found = parsed.where(usable).select(record.alias("id"), F.struct("publish_ts", "message_id", finite(lat).alias("lat"), finite(lon).alias("lon")).alias("m"))
+    deliveries = parsed.select("message_id", "delivery_attempt", "publish_ts", F.col("payload").isNull().alias("_empty"),
+                               F.when(usable, record).alias("id"), finite(lat).alias("lat"), finite(lon).alias("lon"))
+    found = (R.distinct_decoded(deliveries, ["publish_ts"], ["id", "lat", "lon"]).where("id IS NOT NULL")
+             .select("id", F.struct("publish_ts", "message_id", "lat", "lon").alias("m")))
     return found.groupBy("id").agg(F.max("m").alias("m")).select("id", "m.lat", "m.lon")
 
 
@@ -76,7 +79,8 @@ def fill_positions(wh: Warehouse, messages: DataFrame) -> None:
     second run writes nothing.
     """
     wh.change_columns(CONSOLIDATED, TABLE, POSITIONS)
-    stored = wh.read(CONSOLIDATED, TABLE, with_commit=True)
+    stored = (wh.read_stored({(CONSOLIDATED, TABLE): wh.commits(CONSOLIDATED, TABLE)}, POSITIONS)
+              .withColumn("commit_id", F.substring_index("commit_id", REWRITTEN, 1)))
     found = positions_by_id(messages).select("id", F.col("lat").alias("new_lat"), F.col("lon").alias("new_lon"))
     staged = f"{wh.root}/staging/positions-{new_writer_id()}"
     (stored.join(found, "id", "left")
@@ -90,7 +94,7 @@ def fill_positions(wh: Warehouse, messages: DataFrame) -> None:
 def backfill_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add lat and lon to a table that holds rows, and fill them from the messages the rows came from."""
     wh = fresh_warehouse(spark, "backfill_columns")
-    M.load_rows(wh, stored_consolidated_rows(spark, data_dir))
+    M.load_as_one_commit(wh, stored_consolidated_rows(spark, data_dir))
     wh.create_table(CONSOLIDATED, TABLE, WIDE)
     fill_positions(wh, S.messages(spark, data_dir))
     return wh.read(CONSOLIDATED, TABLE, with_commit=True).select("commit_id", *POSITIONS.names)
