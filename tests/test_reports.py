@@ -13,6 +13,7 @@ from fanline.jobs import landed, traffic
 from fanline.jobs.common import fresh_warehouse
 from fanline.plans import maintenance as M
 from fanline.plans.buckets import merge_by_id
+from fanline.plans.warehouse import Warehouse
 from fanline.sources import tables as S
 
 
@@ -186,3 +187,19 @@ def test_cleanup_leaves_only_finished_commits(spark, medium):
     for r in rows:
         sink = "all" if r.dataset.upper() == "ALL_TEST" else "individual"
         assert (r.commit_id, sink) in finished
+
+
+def test_all_wrong_commits_of_a_sink_are_mended_in_one_write(spark, tmp_path, monkeypatch):
+    # Tables made up for the test: three commits whose only row was stored twice.
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    tables = {"messages": [], "landed_rows": [("ALL_TEST", "gps_test", f"w-{k}", k, "n", None) for k in (0, 1, 2) for _ in range(2)],
+              "commit_log": [("w", k, "all", f"w-{k}", at, at, 1) for k in (0, 1, 2)]}
+    for name, rows in tables.items():
+        columns = {"landed_rows": "dataset string, table_name string, commit_id string, id bigint, name string, extra_field string",
+                   "commit_log": "writer_id string, batch_id bigint, sink string, commit_id string, started_ts timestamp, finished_ts timestamp, n_rows bigint"}
+        spark.createDataFrame(rows, columns.get(name, S.SCHEMAS[name])).write.parquet(f"{tmp_path}/{name}.parquet")
+    write, writes = Warehouse.write_files, []
+    monkeypatch.setattr(Warehouse, "write_files", lambda self, *args: writes.append(1) or write(self, *args))
+    found = landed.repair_until_reconciled(spark, str(tmp_path)).collect()
+    assert sorted((r.commit_id, r.landed_before, r.landed_after, r.fixed_in_round) for r in found) == [(f"w-{k}", 2, 1, 1) for k in (0, 1, 2)]
+    assert len(writes) == 1
