@@ -130,3 +130,8 @@ def test_decoding_before_deduplication_picks_the_same_delivery(spark):
 def test_bodies_are_decoded_before_the_shuffle(spark, small, report):
     plan = report(S.messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [message_id") < plan.index("parseJson(concat(")
+
+
+def test_flush_counts_neither_sort_nor_shuffle_bodies(spark, small):
+    plan = T.flush_window_counts(S.messages(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan
