@@ -96,6 +96,20 @@ class Codes:
         return out.T.reshape(-1)[:n] if n >= BLOCK else out.T.reshape(-1)
 
 
+def narrow(ids: list[bytes]) -> list[bytes]:
+    """Unsigned 32-bit ids of documents in 16 bits each if they all fit, as those of most vocabularies do."""
+    joined, ends = np.frombuffer(b"".join(ids), "<u4"), np.cumsum([len(x) // 2 for x in ids])
+    if joined.max(initial=0) >= 1 << 16:
+        return ids
+    short = joined.astype("<u2").tobytes()
+    return [short[end - len(x) // 2:end] for x, end in zip(ids, ends.tolist())]
+
+
+def widened(ids: list[bytes], n: list[int]) -> np.ndarray:
+    """All ids of documents with ``n`` ids each, stored by :func:`narrow`."""
+    return np.concatenate([np.frombuffer(x, "<u2" if len(x) == 2 * k else "<u4") for x, k in zip(ids, n)] or [np.empty(0, "<u4")])
+
+
 def codes_of(rows: list) -> Codes:
     return Codes(np.array([r.id for r in rows], np.int64), np.array([r.length for r in rows], np.int64))
 
@@ -113,20 +127,21 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, limit
         encoder = text_encoder(tokenizer)
         for batch in slices(batches):
             ids = [x + end for x in encoder.encode([x or "" for x in batch["text"].to_pylist()])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            n = pa.array([len(x) // 4 for x in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], n, pa.array(narrow(ids), pa.binary())], ["doc_id", "n", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in slices(batches):
-            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"), minlength=len(total))
+            found = np.bincount(widened(batch["ids"].to_pylist(), batch["n"].to_pylist()), minlength=len(total))
             found[:len(total)] += total
             total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
     spark = docs.sparkSession
-    tokens = staged(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, "doc_id bigint, ids binary"), "ids")
-    counts = sorted((r.n, r.id) for r in tokens.select("ids").mapInArrow(count, "id bigint, n bigint")
+    tokens = staged(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, "doc_id bigint, n bigint, ids binary"), "ids")
+    counts = sorted((r.n, r.id) for r in tokens.select("n", "ids").mapInArrow(count, "id bigint, n bigint")
                     .groupBy("id").agg(F.sum("n").alias("n")).collect())
     lengths = code_lengths(np.array([n for n, _ in counts], np.int64), limit)
     rows = [(id_, int(length)) for (_, id_), length in zip(counts, lengths)]
@@ -135,22 +150,23 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, limit
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Codes(*np.array(coded.value, np.int64).reshape(-1, 2).T)
-        shard, first, docs_, parts, n = TaskContext.get().partitionId(), 0, [], [], 0
+        shard, first, docs_, parts, sizes, n = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def record() -> pa.RecordBatch:
-            bits, blocks = table.encode(np.frombuffer(b"".join(parts), "<u4"))
+            bits, blocks = table.encode(widened(parts, sizes))
             ids = pa.array(docs_, pa.int64())
-            row = (shard, first, n, pack_longs(ids), np.array([len(x) // 4 for x in parts], "<i8").tobytes(), bits, blocks.astype("<i8").tobytes())
+            row = (shard, first, n, pack_longs(ids), np.array(sizes, "<i8").tobytes(), bits, blocks.astype("<i8").tobytes())
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, RECORD_TYPES)], RECORD_NAMES)
 
         for batch in slices(batches):
-            for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+            for doc, size, ids in zip(*(batch[name].to_pylist() for name in ("doc_id", "n", "ids"))):
                 docs_.append(doc)
                 parts.append(ids)
-                n += len(ids) // 4
+                sizes.append(size)
+                n += size
                 if n >= RECORD:
                     yield record()
-                    first, docs_, parts, n = first + n, [], [], 0
+                    first, docs_, parts, sizes, n = first + n, [], [], [], 0
         if parts:
             yield record()
 

@@ -8,7 +8,7 @@ import pytest
 from odd_documents import no_documents, odd_documents
 from tokenizers import Tokenizer
 
-from fanline.llm.id_files import Codes, code_lengths, read_ids, write_ids
+from fanline.llm.id_files import Codes, code_lengths, narrow, read_ids, widened, write_ids
 from fanline.llm.packing import cut, fill_sequences, pack_documents
 from fanline.llm.token_ids import tokenizer_file
 from fanline.llm.word_bpe import WordBpe, encode_decode
@@ -69,6 +69,13 @@ def test_codes_round_trip(n):
     assert n == 0 or (codes.decode(bits, blocks, n) == ids).all()
 
 
+def test_ids_take_two_bytes_each_unless_one_needs_more():
+    for ids, width in (([[1, 65535], [7]], 2), ([[1, 65536], [7]], 4)):
+        stored = narrow([np.array(x, "<u4").tobytes() for x in ids])
+        assert [len(x) for x in stored] == [2 * width, width]
+        assert widened(stored, [2, 1]).tolist() == ids[0] + ids[1]
+
+
 def test_id_files_hold_every_document_in_order(spark, tmp_path):
     docs = odd_documents(spark)
     write_ids(docs, BYTES, f"{tmp_path}/ids")
