@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from fanline.llm.id_files import Codes, code_lengths, narrow, read_ids, widened, write_ids
 from fanline.llm.packing import cut, fill_sequences, pack_documents
-from fanline.llm.token_ids import tokenizer_file
+from fanline.llm.token_ids import TextEncoder, tokenizer_file
 from fanline.llm.word_bpe import WordBpe, encode_decode
 
 BYTES, WORDS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
@@ -42,6 +42,23 @@ def test_word_encoder_equals_the_library_on_every_character():
     assert [t for t, x in zip(texts, found) if own.encode(t) != np.array(x.ids, "<u4").tobytes()] == []
 
 
+def test_byte_encoder_equals_the_library_on_random_text():
+    rng, own, library = random.Random(0), TextEncoder(BYTES), Tokenizer.from_file(BYTES)
+    texts = ["".join(rng.choice("aabest'éΣ漢\u0301\u0120²1!?*.,_<     \t\n\u3000") for _ in range(rng.randint(0, 60))) for _ in range(4000)]
+    texts += ["a <|endoftext|> b", "a<|endoftext|> b <|endoftext|>", "", " ", "a ", " a", "a\n b\n"]
+    for at in range(0, len(texts), 500):
+        got = [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts[at:at + 500])]
+        assert got == [library.encode(x, add_special_tokens=False).ids for x in texts[at:at + 500]]
+
+
+def test_new_words_are_encoded_as_one_text(monkeypatch):
+    own, texts = TextEncoder(BYTES), []
+    encode = own._encode
+    monkeypatch.setattr(own, "_encode", lambda pieces: texts.extend(pieces) or encode(pieces))
+    own.encode(["some words, that nobody*** has met before"])
+    assert sorted(texts) == ["***", ",", "some"]
+
+
 def test_word_encoding_of_odd_documents(spark):
     docs = odd_documents(spark)
     assert ids_of(encode_decode(docs, WORDS).collect()) == expected(WORDS, docs)
