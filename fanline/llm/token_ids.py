@@ -70,6 +70,11 @@ class TextEncoder:
         heads = self._encode([words[0] for words in split])
         found = [list(map(known.get, words[1:])) for words in split]
         missing = {word for words, ids in zip(split, found) for word, x in zip(words[1:], ids) if x is None}
+        # A single line break between two other characters starts a new piece too.
+        lines = {word: word.split("\n") for word in missing if "\n" in word and "\n".join(word.split()) == word}
+        after = list({"\n" + line for parts in lines.values() for line in parts[1:]}.difference(known))
+        known.update(zip(after, self._encode(after)))
+        missing = missing.difference(lines).union(parts[0] for parts in lines.values() if parts[0] not in known)
         # Marks after letters are a piece of their own.
         marked = {word: letters for word in missing if (letters := word.rstrip(punctuation)) != word and letters.isalpha()}
         new = {letters for letters in marked.values() if letters not in known}.union(missing.difference(marked))
@@ -83,6 +88,8 @@ class TextEncoder:
             if marks not in self.marks:
                 self.marks[marks] = self._encode([marks])[0]
             known[word] = known[letters] + self.marks[marks]
+        for word, parts in lines.items():
+            known[word] = known[parts[0]] + b"".join([known["\n" + line] for line in parts[1:]])
         return [head + b"".join([known[word] if x is None else x for word, x in zip(words[1:], ids)])
                 for head, words, ids in zip(heads, split, found)]
 
