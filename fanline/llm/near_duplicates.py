@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from fanline.llm.common import WordHashes, slices, staged, texts_of
 from fanline.llm.components import components
 
+#: Bits of the map of wanted documents: 8 MB, in pieces as large as Spark's bitmap functions build.
+MAP_BITS, PIECE_BITS = 1 << 26, 1 << 15
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: equal inputs give equal, others unrelated outputs."""
@@ -116,6 +119,21 @@ def links_between(texts: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray
     return found
 
 
+def texts_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each of its doc_ids that ``ids`` (doc_id) names; ids may repeat.
+
+    Texts are long and few of them are named, so a bitmap of hashed ids, whose size
+    does not depend on their number, drops most others before texts are shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    piece, bit = F.floor(place / PIECE_BITS), (place % PIECE_BITS).cast("int")
+    pieces = ids.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("map"))
+    byte = F.conv(F.hex(F.substring("map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.withColumn("piece", piece).join(F.broadcast(pieces), "piece").filter(F.getbit(byte, bit % 8) == 1)
+    # An inner join, as a semi join would be moved before the bitmap.
+    return likely.select(docs.columns).join(ids.distinct(), "doc_id").dropDuplicates(["doc_id"])
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, bands: int = 24, rows: int = 5,
                     turns: int = 3, pivots: int = 4, block: int = 512, block_shingles: int = 1 << 19) -> DataFrame:
     """Per document (doc_id, text): ``group_id``, the smallest doc_id of its near duplicates, and ``kept``.
@@ -184,7 +202,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     members = staged(members.join(central, "a").select("a", "band", "crowd", F.col("a").alias("group")), "bands")
     tried = links = None
     orders_of = [[-F.col("crowd")], *([F.xxhash64("a", F.lit(turn), F.lit(i)) for i in range(pivots)] for turn in range(1, turns))]
-    for orders in orders_of:
+    for turn, orders in enumerate(orders_of, 1):
         chosen = (members.groupBy("band").agg(
             F.min("group").alias("least"), F.max("group").alias("most"),
             F.array_distinct(F.array(*(F.min(F.struct(order.alias("o"), "a", "group")).dropFields("o") for order in orders))).alias("p"))
@@ -195,15 +213,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
         if tried is not None:
             pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs")
-        named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = staged(docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+        texts = staged(texts_named(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "texts")
         both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
         found = staged(both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint, close boolean"), "compared")
         tried = found if tried is None else tried.unionAll(found)
         new = found.filter("close").select("a", "b")
         links = new if links is None else links.unionAll(new)
-        groups = components(links)
+        # Before the last turn, groups only spare comparisons, and one pass joins most of them.
+        groups = components(links, None if turn == len(orders_of) else 1)
+        if turn == len(orders_of):
+            groups = staged(groups, "groups")
         members = staged(members.drop("group").join(groups.select(F.col("id").alias("a"), F.col("component").alias("group")), "a", "left")
                          .withColumn("group", F.coalesce("group", "a")), "bands")
     # Where all but one document were pivots, every pair has been compared.
@@ -211,7 +231,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
     open_bands = (members.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count(F.lit(1)).alias("n"), F.size(met).alias("met"))
                   .filter("least <> most and met < n - 1").select("band"))
     rest = staged(members.join(open_bands, "band").select("a", "band", "group"), "open-bands")
-    texts = staged(docs.join(rest.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = staged(texts_named(docs, rest.select(F.col("a").alias("doc_id")))
                    .mapInArrow(shingle, "a bigint, size bigint, elements binary, weights binary"), "shingles")
     # Pairs inside a group are settled.  So those outside a band's largest group meet the whole band, block by block.
     largest = rest.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
@@ -231,7 +251,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, band
               .select("a", "group", "outside", "elements", "weights", "band", F.when(F.col("outside"), F.col("own")).otherwise(F.col("other")).alias("x"),
                       F.when(F.col("outside"), F.col("other")).otherwise(F.col("own")).alias("y")))
     settled = staged(blocks.groupBy("band", "x", "y").applyInArrow(settle, "a bigint, b bigint"), "settled")
-    groups = components(links.unionAll(settled))
+    groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(settled))
     groups = groups.select(F.col("id").alias("first_id"), "component")
     return (classed.select("doc_id", "first_id").join(groups, "first_id", "left")
             .select("doc_id", F.coalesce("component", "first_id").alias("group_id"))

@@ -6,10 +6,12 @@ import json
 import numpy as np
 import pytest
 
+from fanline.llm import components as linking
 from fanline.llm import cover_tree
 from fanline.llm.common import staged
 from fanline.llm.components import components
 from fanline.llm.cover_tree import link_vectors
+from fanline.llm.near_duplicates import texts_named
 from fanline.llm.tool_calls import link_tool_calls
 from fanline.llm.warc import read_archives, resolve_revisits, write_archives
 
@@ -42,6 +44,31 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), **dict.fromkeys((200, 201, 202), 200)}
 
 
+def test_components_that_are_stars_take_no_pass(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(linking, "staged", lambda df, name: written.append(name) or staged(df, name))
+    links = spark.createDataFrame([(i, 1) for i in range(2, 30)] + [(50, 60)], "a bigint, b bigint")
+    assert dict(components(links).collect()) == {**dict.fromkeys(range(1, 30), 1), 50: 50, 60: 50}
+    assert len(written) == 1
+
+
+def test_components_cut_short_never_join_what_is_apart(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(99, 100)], "a bigint, b bigint")
+    found = dict(components(links, passes=1).collect())
+    assert found.keys() == {*range(41), *range(99, 130)}
+    assert all((i < 50) == (component < 50) for i, component in found.items())
+
+
+def test_texts_that_no_pair_names_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i % 900, f"text {i % 900}") for i in range(1000)] + [(None, "x"), (-5, None)], "doc_id bigint, text string")
+    ids = spark.createDataFrame([(i,) for i in (3, 3, 40, 899, -5, 5000, None)], "doc_id bigint")
+    found = texts_named(docs, ids)
+    assert sorted(found.collect()) == [(-5, None), (3, "text 3"), (40, "text 40"), (899, "text 899")]
+    # The bitmap is tested below the join by doc_id, which shuffles what it gets.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner, (doc_id") < plan.index("getbit")
+
+
 def test_archives_round_trip_and_store_each_payload_once(spark, tmp_path):
     long, split = "<p>é</p>" * 50, "head\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(3, "http://a/x y", long), (1, None, long), (2, "http://b", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u\r\nX: 1", split), (None, "u", split)]
